@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollwise.session import BROADCAST_ROW_LIMIT
+from rollwise.session import BROADCAST_ROW_LIMIT, shared_root
 
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``df`` to the shared folder and return it with its row count."""
+    shared_root(df.sparkSession)
     saved = df.checkpoint(eager=True)
     return saved, saved.count()
 

@@ -3,6 +3,7 @@ large a DataFrame may be before it is no longer broadcast."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,17 +18,23 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` or, failing that, from the folder set
-    with ``SparkContext.setCheckpointDir``.  Jobs keep their staged tables
-    under it, so every executor and a restarted driver can reach them.
+    with ``SparkContext.setCheckpointDir``.  Jobs keep checkpoints and staged
+    tables under it, so every executor and a restarted driver can reach them.
+    A cluster session must name one.  A ``local`` session, whose executors
+    share the driver's disk, gets a fresh temporary folder when it names none.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running a job that writes."
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) before running a job that writes."
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rollwise-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

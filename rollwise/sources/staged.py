@@ -13,7 +13,9 @@ has written its ``_SUCCESS`` marker.  An entry is named
 * ``nonce`` makes every name new, so no write ever touches an older entry.
 
 The table's rows are the latest committed base plus every committed append
-after it.  Readers keep seeing the old rows until a replacement is complete,
+after it.  An entry may carry *sidecars*, small tables kept in ``_<name>``
+subfolders (which Spark's readers skip), such as the landing batches already
+applied; they are written before the entry's rows, so they commit with them.  Readers keep seeing the old rows until a replacement is complete,
 and a job that dies part-way leaves an uncommitted entry that readers ignore.
 Older entries stay on storage until the owner's retention policy removes them.
 One writer per table is assumed.
@@ -97,13 +99,12 @@ def read(spark: SparkSession, path: str, schema: T.StructType | None = None) ->
     return reader.parquet(*[e.path for e in live])
 
 
-def _write(df: DataFrame, path: str, kind: str, tag: str) -> Entry:
+def _write(df: DataFrame, path: str, kind: str, tag: str, sidecars: dict | None = None) -> Entry:
     spark = df.sparkSession
     if not re.fullmatch(r"[A-Za-z0-9_.=]+", tag):
         raise ValueError(f"bad tag {tag!r}")
-    entries = _committed(spark, path)
-    seq = (entries[-1].seq + 1) if entries else 0
-    fs, root, jvm = _fs(spark, path)
+    seq = 0
+    fs, root, _ = _fs(spark, path)
     if fs.exists(root):
         # Entries that never committed still hold their sequence number.
         for status in fs.listStatus(root):
@@ -112,13 +113,17 @@ def _write(df: DataFrame, path: str, kind: str, tag: str) -> Entry:
                 seq = max(seq, int(m.group(1)) + 1)
     name = f"{seq:010d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
     target = f"{path.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(target)
+    for side, rows in (sidecars or {}).items():
+        rows.write.mode("errorifexists").parquet(f"{target}/_{side}")
+    # The folder is new (its name is unique); "append" only lets the rows
+    # join the sidecars already written there.
+    df.write.mode("append" if sidecars else "errorifexists").parquet(target)
     return Entry(seq, kind, tag, target)
 
 
-def replace(df: DataFrame, path: str, tag: str = "replace") -> Entry:
+def replace(df: DataFrame, path: str, tag: str = "replace", sidecars: dict | None = None) -> Entry:
     """Make ``df`` the table's whole content once it is fully written."""
-    return _write(df, path, "base", tag)
+    return _write(df, path, "base", tag, sidecars)
 
 
 def append(df: DataFrame, path: str, tag: str = "append") -> Entry:
@@ -126,6 +131,16 @@ def append(df: DataFrame, path: str, tag: str = "append") -> Entry:
     return _write(df, path, "append", tag)
 
 
+def read_sidecar(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    """The named sidecar of the newest committed entry that has one."""
+    fs, _, jvm = _fs(spark, path)
+    for entry in reversed(_committed(spark, path)):
+        side = f"{entry.path}/_{name}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(side + "/_SUCCESS")):
+            return spark.read.parquet(side)
+    return None
+
+
 def run_once(spark: SparkSession, path: str, tag: str, build, kind: str = "base") -> DataFrame:
     """Write ``build()`` to the table unless a step tagged ``tag`` already
     committed there, then return the table's rows.  A restarted job calls this
