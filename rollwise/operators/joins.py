@@ -29,14 +29,19 @@ def join_derived(
     on: list[str],
     how: str,
     limit: int = BROADCAST_ROW_LIMIT,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """``large.join(derived, on, how)`` with the broadcast decided by a count.
 
     ``how`` must keep ``large`` as the streamed side: inner, left, left_semi or
-    left_anti.
+    left_anti.  When ``derived`` is already materialized and its row count is
+    known, pass ``known_rows`` to skip the checkpoint.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    saved, rows = materialize(derived)
+    if known_rows is None:
+        saved, rows = materialize(derived)
+    else:
+        saved, rows = derived, known_rows
     side = F.broadcast(saved) if rows <= limit else saved
     return large.join(side, on, how)

@@ -31,12 +31,16 @@ def _integral(df: DataFrame, value: str) -> bool:
     return isinstance(df.schema[value].dataType, T.IntegralType)
 
 
-def _limb_sums(value: str) -> list[Column]:
+def _limb_sums(value: str, keep: Column | None = None) -> list[Column]:
+    """Aggregates whose recombination gives the exact sum and sum of squares
+    of ``value`` over the rows where ``keep`` holds (all rows when None)."""
     v = F.col(value).cast("long")
+    if keep is not None:
+        v = F.when(keep, v)
     sq = v * v
     parts = [
         F.sum(F.shiftright(v, 16)).alias("_s1"),
-        F.sum(F.col(value).cast("long").bitwiseAND(F.lit(_LIMB))).alias("_s0"),
+        F.sum(v.bitwiseAND(F.lit(_LIMB))).alias("_s0"),
     ]
     for k in range(4):
         limb = F.shiftrightunsigned(sq, 16 * k).bitwiseAND(F.lit(_LIMB))
@@ -44,6 +48,15 @@ def _limb_sums(value: str) -> list[Column]:
     return parts
 
 
+def moment_aggregates(value: str = "value", keep: Column | None = None) -> list[Column]:
+    """Aggregate expressions behind ``group_statistics`` for integer readings,
+    restricted to rows where ``keep`` holds.  Use with other aggregates in the
+    same ``agg`` and finish with ``statistics_from_moments``."""
+    rows = F.count(F.lit(1)) if keep is None else F.count_if(keep)
+    vals = F.count(value) if keep is None else F.count(F.when(keep, F.col(value)))
+    return [rows.alias("rows"), vals.alias("values"), *_limb_sums(value, keep)]
+
+
 def _exact_moments() -> tuple[Column, Column]:
     """Recombine limb sums into the exact sum and ``values * sumsq - sum^2``."""
     def dec(name: str) -> Column:
@@ -57,6 +70,18 @@ def _exact_moments() -> tuple[Column, Column]:
     return total, spread
 
 
+def statistics_from_moments(agg: DataFrame, by: list[str]) -> DataFrame:
+    """``rows``, ``values``, ``mean`` and ``stddev_pop`` from moment aggregates."""
+    total, spread = _exact_moments()
+    return agg.select(
+        *by,
+        "rows",
+        "values",
+        F.when(F.col("values") > 0, total.cast("double") / F.col("values")).alias("mean"),
+        F.when(F.col("values") > 0, F.sqrt(spread.cast("double")) / F.col("values")).alias("stddev_pop"),
+    )
+
+
 def group_statistics(df: DataFrame, by: list[str], value: str = "value") -> DataFrame:
     """Per group: ``rows``, ``values`` (non-NULL), ``mean`` and ``stddev_pop``.
 
@@ -65,21 +90,7 @@ def group_statistics(df: DataFrame, by: list[str], value: str = "value") -> Data
     holding most of the rows costs one row per task in the exchange.
     """
     if _integral(df, value):
-        agg = df.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(value).alias("values"),
-            *_limb_sums(value),
-        )
-        total, spread = _exact_moments()
-        stats = agg.select(
-            *by,
-            "rows",
-            "values",
-            F.when(F.col("values") > 0, total.cast("double") / F.col("values")).alias("mean"),
-            F.when(
-                F.col("values") > 0, F.sqrt(spread.cast("double")) / F.col("values")
-            ).alias("stddev_pop"),
-        )
+        stats = statistics_from_moments(df.groupBy(*by).agg(*moment_aggregates(value)), by)
     else:
         v = F.when(~F.isnan(F.col(value)), F.col(value).cast("double"))
         stats = df.groupBy(*by).agg(
@@ -91,7 +102,7 @@ def group_statistics(df: DataFrame, by: list[str], value: str = "value") -> Data
     return stats
 
 
-def _scoring(stats: DataFrame, by: list[str], nulls: str) -> DataFrame:
+def scoring(stats: DataFrame, by: list[str], nulls: str = "propagate") -> DataFrame:
     """Mean and deviation per group, NULL for a group that is not scored."""
     if nulls not in NULL_MODES:
         raise ValueError(f"nulls must be one of {NULL_MODES}")
@@ -105,7 +116,8 @@ def _scoring(stats: DataFrame, by: list[str], nulls: str) -> DataFrame:
     )
 
 
-def _z(value: str) -> Column:
+def z_column(value: str = "value") -> Column:
+    """The score of ``value`` against joined ``scoring`` columns."""
     return (F.col(value).cast("double") - F.col("_mean")) / F.col("_sd")
 
 
@@ -115,9 +127,9 @@ def zscore_global(df: DataFrame, nulls: str = "propagate", value: str = "value")
     The statistics are exactly one row, so they are broadcast: the table is
     read twice and never shuffled.
     """
-    stats = _scoring(group_statistics(df, [], value), [], nulls)
+    stats = scoring(group_statistics(df, [], value), [], nulls)
     scored = df.crossJoin(F.broadcast(stats))
-    return scored.select(*df.columns, _z(value).alias("z_score"))
+    return scored.select(*df.columns, z_column(value).alias("z_score"))
 
 
 def zscore_by_series(
@@ -130,6 +142,14 @@ def zscore_by_series(
     are far fewer than readings), so the readings are not shuffled by series
     and a series holding a third of the rows costs nothing extra.
     """
-    stats = _scoring(group_statistics(df.filter(F.col(series).isNotNull()), [series], value), [series], nulls)
-    joined = join_derived(df, stats, [series], "left")
-    return joined.select(*df.columns, _z(value).alias("z_score"))
+    stats = scoring(group_statistics(df.filter(F.col(series).isNotNull()), [series], value), [series], nulls)
+    return score_against(df, stats, value, series)
+
+
+def score_against(
+    df: DataFrame, scores: DataFrame, value: str = "value", series: str = "series", known_rows: int | None = None
+) -> DataFrame:
+    """Add ``z_score`` from per-series ``scoring`` rows computed elsewhere
+    (``known_rows``: their count, when they are already materialized)."""
+    joined = join_derived(df, scores, [series], "left", known_rows=known_rows)
+    return joined.select(*df.columns, z_column(value).alias("z_score"))

@@ -89,14 +89,20 @@ def outlier_share_by_series(spark: SparkSession, data_dir: str, threshold: float
 def _clean_and_write(
     spark: SparkSession, data_dir: str, scope: str, threshold: float, nulls: str, job: str, work_dir: str | None
 ) -> DataFrame:
+    """Clean, report the flagged rows and write the cleaned samples.
+
+    The per-series report is computed once and checkpointed; the total comes
+    from it rather than from another pass over the readings.
+    """
     work = work_folder(spark, job, work_dir)
     cleaning = ops.remove_outliers(src.landed_samples(spark, data_dir), scope, threshold, nulls)
-    flagged = cleaning.flagged_count()
+    report = cleaning.flagged.groupBy("series").agg(F.count(F.lit(1)).alias("flagged")).checkpoint(eager=True)
+    flagged = report.agg(F.sum("flagged")).first()[0] or 0
     log.info("%s: %d rows flagged at threshold %s", job, flagged, threshold)
     if scope == "series":
-        report = cleaning.flagged_by_series()
-        staged.replace(report, f"{work}/flagged_by_series", tag="report")
-        for row in report.limit(50).collect():
+        ordered = report.orderBy(F.desc("flagged"), F.asc_nulls_last("series"))
+        staged.replace(ordered, f"{work}/flagged_by_series", tag="report")
+        for row in ordered.limit(50).collect():
             log.info("%s: series %s has %d flagged rows", job, row["series"], row["flagged"])
     staged.replace(
         spark.createDataFrame([(scope, float(threshold), flagged)], "scope string, threshold double, flagged long"),

@@ -114,7 +114,7 @@ def clean_rollup_upsert(spark: SparkSession, data_dir: str, work_dir: str | None
     once, and the upsert gives the same table however often it runs.
     """
     work = work_folder(spark, "clean_rollup_upsert", work_dir)
-    return _clean_rollup_upsert(spark, data_dir, work, threshold=2)
+    return _clean_rollup_upsert(spark, data_dir, work, threshold=2, copy_samples=False)
 
 
 def restart_safe_deployed_chain(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -126,11 +126,15 @@ def restart_safe_deployed_chain(spark: SparkSession, data_dir: str, work_dir: st
     uncommitted stage; the samples are never loaded twice.
     """
     work = work_folder(spark, "restart_safe_deployed_chain", work_dir)
-    return _clean_rollup_upsert(spark, data_dir, work, threshold=2)
+    return _clean_rollup_upsert(spark, data_dir, work, threshold=2, copy_samples=True)
 
 
-def _clean_rollup_upsert(spark: SparkSession, data_dir: str, work: str, threshold: float) -> DataFrame:
-    samples = staged.run_once(spark, f"{work}/samples", "load", lambda: src.landed_samples(spark, data_dir))
+def _clean_rollup_upsert(
+    spark: SparkSession, data_dir: str, work: str, threshold: float, copy_samples: bool
+) -> DataFrame:
+    samples = src.landed_samples(spark, data_dir)
+    if copy_samples:
+        samples = staged.run_once(spark, f"{work}/samples", "load", lambda: samples)
 
     def clean() -> DataFrame:
         cleaning = outliers.remove_outliers_global(samples, threshold)

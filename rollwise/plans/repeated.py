@@ -1,10 +1,13 @@
 """Repeated per-series outlier removal until nothing more goes.
 
 Each round scores the rows left by the previous one, with statistics
-recomputed, and deletes every row sharing a flagged key.  The remaining rows
-are written to the shared checkpoint folder after every round, which cuts the
-lineage: a lost executor recomputes one round, not all of them, and the plan
-does not grow with the number of rounds.
+recomputed, and deletes every row sharing a flagged key.  A round's rows, with
+their flag and deletion marks, are written as Parquet to the job's folder in
+the shared checkpoint location: that cuts the lineage, so a lost executor
+recomputes one round rather than all of them, and the plan does not grow with
+the number of rounds.  One aggregate over the written round gives both the
+round's report and the next round's statistics, so each round reads the
+readings three times: to find flagged keys, to mark rows, to aggregate.
 
 A round may flag only rows that cannot be deleted, because their time is
 NULL and they share no key; such rows would be flagged again forever.  The
@@ -23,8 +26,9 @@ from pyspark.sql import functions as F
 from rollwise.functions.measures import flag_exceeds
 from rollwise.operators import outliers as ops
 from rollwise.operators.joins import join_derived
-from rollwise.plans.common import log
-from rollwise.session import shared_root
+from rollwise.operators.zscore import group_statistics, moment_aggregates, score_against, scoring
+from rollwise.operators.zscore import statistics_from_moments
+from rollwise.plans.common import log, work_folder
 from rollwise.sources import samples as src
 
 
@@ -34,7 +38,9 @@ class RepeatedCleaning:
     rounds: DataFrame
 
 
-def repeated_removal(samples: DataFrame, threshold: float = 1, max_rounds: int | None = None) -> RepeatedCleaning:
+def repeated_removal(
+    samples: DataFrame, threshold: float = 1, work_dir: str | None = None, max_rounds: int | None = None
+) -> RepeatedCleaning:
     """Per-series removal at ``threshold``, repeated until a round removes no
     row.  Returns the rows left and, per round and series that lost rows, the
     rows flagged and removed.
@@ -43,44 +49,61 @@ def repeated_removal(samples: DataFrame, threshold: float = 1, max_rounds: int |
     stops the loop early, a warning says so.
     """
     spark = samples.sparkSession
-    shared_root(spark)
-    current = samples.select("series", "ts", "value").checkpoint(eager=True)
+    work = work_folder(spark, "repeated_removal", work_dir)
+    current = samples.select("series", "ts", "value")
+    stats = group_statistics(current.filter(F.col("series").isNotNull()), ["series"])
     reports = []
+    groups = None
     round_no = 0
     while max_rounds is None or round_no < max_rounds:
         round_no += 1
-        scored = ops.score(current, "series").withColumn("_flag", flag_exceeds("z_score", threshold))
+        scored = score_against(current, scoring(stats, ["series"]), known_rows=groups).withColumn(
+            "_flag", flag_exceeds("z_score", threshold)
+        )
         keys = ops.flagged_keys(scored.filter("_flag")).withColumn("_hit", F.lit(True))
-        marked = join_derived(scored, keys, ops.KEY, "left").checkpoint(eager=True)
-        report = (
+        marked = join_derived(scored, keys, ops.KEY, "left").select(
+            "series", "ts", "value", "_flag", F.col("_hit").isNotNull().alias("_hit")
+        )
+        path = f"{work}/round_{round_no:05d}"
+        marked.write.parquet(path)
+        marked = spark.read.parquet(path)
+        summary = (
             marked.filter(F.col("series").isNotNull())
             .groupBy("series")
-            .agg(F.count_if("_flag").alias("flagged"), F.count_if(F.col("_hit").isNotNull()).alias("removed"))
-            .filter(F.col("removed") > 0)
-            .select(F.lit(round_no).alias("round"), "series", "flagged", "removed")
+            .agg(
+                F.count_if("_flag").alias("flagged"),
+                F.count_if("_hit").alias("removed"),
+                *moment_aggregates("value", keep=~F.col("_hit")),
+            )
+            .checkpoint(eager=True)
         )
-        removed = report.agg(F.sum("removed")).first()[0] or 0
+        removed, groups = summary.agg(F.sum("removed"), F.count(F.lit(1))).first()
+        removed = removed or 0
         log.info("round %d removed %d rows", round_no, removed)
+        current = marked.filter(~F.col("_hit")).select("series", "ts", "value")
         if removed == 0:
             break
-        reports.append(report)
-        current = marked.filter(F.col("_hit").isNull()).select("series", "ts", "value")
+        reports.append(
+            summary.filter(F.col("removed") > 0).select(
+                F.lit(round_no).alias("round"), "series", "flagged", "removed"
+            )
+        )
+        stats = statistics_from_moments(summary, ["series"])
     else:
         log.warning("stopped after %d rounds with rows still flagged", round_no)
-    schema = "round int, series int, flagged long, removed long"
-    rounds = spark.createDataFrame([], schema)
+    rounds = spark.createDataFrame([], "round int, series int, flagged long, removed long")
     for r in reports:
         rounds = rounds.unionByName(r)
     return RepeatedCleaning(remaining=current, rounds=rounds)
 
 
-def outlier_removal_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_removal_fixpoint(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The landed samples left once repeated per-series cleaning at threshold 1
     removes nothing more; running it on its own output removes nothing."""
-    return repeated_removal(src.landed_samples(spark, data_dir), 1).remaining
+    return repeated_removal(src.landed_samples(spark, data_dir), 1, work_dir).remaining
 
 
-def outlier_round_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_round_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rows flagged and removed per round and series of repeated per-series
     cleaning at threshold 1."""
-    return repeated_removal(src.landed_samples(spark, data_dir), 1).rounds
+    return repeated_removal(src.landed_samples(spark, data_dir), 1, work_dir).rounds
