@@ -231,3 +231,37 @@ def validate_batch_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
         "series", "ts", F.lit("already_stored").alias("reason"), "row_count"
     )
     return null_rows.unionByName(repeated).unionByName(already)
+
+
+# Lateness bands of landed rows: up to 90 seconds after the reading, up to an
+# hour, up to a day, later; rows stamped after they landed and rows without a
+# time get their own bands.
+LATENESS_BANDS = (("on_time", 90), ("minutes", 3600), ("hours", 86400))
+
+
+def late_arrival_report(landed: DataFrame) -> DataFrame:
+    """Per series and lateness band (``received_at - ts``), the number of
+    landed rows.  Lateness is measured on the wall clock, so it does not
+    depend on the session zone."""
+    late = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
+    band = F.when(F.col("ts").isNull(), F.lit("no_time")).when(late < 0, F.lit("clock_ahead"))
+    for name, seconds in LATENESS_BANDS:
+        band = band.when(late <= F.lit(seconds * 1_000_000), F.lit(name))
+    band = band.otherwise(F.lit("days"))
+    return landed.groupBy("series", band.alias("band")).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def keyed_store_gap_report(stored: DataFrame, step_seconds: int = 300) -> DataFrame:
+    """Per series of a keyed store on a fixed grid: first and last time, the
+    ticks the grid expects between them, the ticks present and the ticks
+    missing.  Keys are unique, so present ticks are a plain count."""
+    first, last = F.min("ts"), F.max("ts")
+    agg = stored.filter(F.col("ts").isNotNull()).groupBy("series").agg(
+        first.alias("first_ts"), last.alias("last_ts"), F.count_distinct("ts").alias("present")
+    )
+    span = F.timestamp_diff("SECOND", F.col("first_ts"), F.col("last_ts"))
+    expected = (F.floor(span / F.lit(step_seconds)) + 1).cast("long")
+    return agg.select(
+        "series", "first_ts", "last_ts", expected.alias("expected"), F.col("present").cast("long").alias("present"),
+        (expected - F.col("present")).cast("long").alias("missing"),
+    )

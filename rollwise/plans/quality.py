@@ -132,3 +132,13 @@ def hour_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_bucket_report(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = rollup.hourly_rollup(src.landed_samples(spark, data_dir))
     return audit.stale_bucket_report(src.stored_hourly(spark, data_dir), fresh)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late landed rows arrive, per server and lateness band."""
+    return audit.late_arrival_report(src.landed_samples(spark, data_dir, extra=("received_at",)))
+
+
+def keyed_store_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing 5-minute ticks per server in the keyed store."""
+    return audit.keyed_store_gap_report(src.keyed_samples(spark, data_dir), 300)
