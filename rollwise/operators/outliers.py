@@ -75,10 +75,16 @@ class Cleaning:
     def flagged_by_series(self) -> DataFrame:
         """Flagged rows per series, largest count first; series without
         flags are absent."""
-        return count_by_series(self.flagged)
+        return count_outliers_by_series(self.flagged)
 
 
-def count_by_series(flagged: DataFrame) -> DataFrame:
+def count_outliers(flagged: DataFrame) -> int:
+    """Number of flagged rows, repeats counted each time."""
+    return flagged.count()
+
+
+def count_outliers_by_series(flagged: DataFrame) -> DataFrame:
+    """Flagged rows per series, largest count first."""
     return (
         flagged.groupBy("series")
         .agg(F.count(F.lit(1)).alias("flagged"))

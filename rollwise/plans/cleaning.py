@@ -68,7 +68,7 @@ def count_outliers(spark: SparkSession, data_dir: str, threshold: float = 1) ->
 
 def count_outliers_by_series(spark: SparkSession, data_dir: str, threshold: float = 1) -> DataFrame:
     """Flagged rows per series under the per-series test, largest first."""
-    return ops.count_by_series(ops.outliers_by_series(src.landed_samples(spark, data_dir), threshold))
+    return ops.count_outliers_by_series(ops.outliers_by_series(src.landed_samples(spark, data_dir), threshold))
 
 
 def outlier_share_by_series(spark: SparkSession, data_dir: str, threshold: float = 1) -> DataFrame:

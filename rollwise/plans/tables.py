@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollwise.operators import audit, outliers, rollup
 from rollwise.plans.common import database_name, log, work_folder
@@ -16,18 +17,18 @@ from rollwise.sources import samples as src
 from rollwise.sources import staged
 
 # Keyless samples table in the reference's column order.
-SAMPLES_TABLE_SCHEMA = src.T.StructType(
+SAMPLES_TABLE_SCHEMA = T.StructType(
     [
-        src.T.StructField("series", src.T.IntegerType()),
-        src.T.StructField("value", src.T.IntegerType()),
-        src.T.StructField("ts", src.T.TimestampNTZType()),
+        T.StructField("series", T.IntegerType()),
+        T.StructField("value", T.IntegerType()),
+        T.StructField("ts", T.TimestampNTZType()),
     ]
 )
-PROFILE_SCHEMA = src.T.StructType(
+PROFILE_SCHEMA = T.StructType(
     [
-        src.T.StructField("hour_of_day", src.T.IntegerType()),
-        src.T.StructField("average_value", src.T.DoubleType()),
-        src.T.StructField("series", src.T.IntegerType()),
+        T.StructField("hour_of_day", T.IntegerType()),
+        T.StructField("average_value", T.DoubleType()),
+        T.StructField("series", T.IntegerType()),
     ]
 )
 

@@ -10,8 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollwise.operators.joins import join_derived, materialize
+
 
 def quote(name: str) -> str:
     """Quote a possibly database-qualified table name."""
@@ -43,6 +46,29 @@ def append_rows(df: DataFrame, name: str) -> None:
     df.select(*target.columns).write.insertInto(name)
 
 
+def append_unique(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Append ``df`` to ``name`` under a primary key on ``keys``.
+
+    The batch is checked against itself and the table first; any NULL,
+    repeated or already stored key rejects the whole batch and nothing is
+    written.  Returns the violations (one row per offending key and reason,
+    with how many batch rows hold it); no rows means the batch was appended.
+    """
+    spark = df.sparkSession
+    stored = spark.table(name).select(*keys)
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    nulls = df.filter(any_null).select(*keys, F.lit("null_key").alias("reason"), F.lit(1).cast("long").alias("row_count"))
+    counted = df.filter(~any_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+    repeated = counted.filter(F.col("row_count") > 1).select(*keys, F.lit("repeated_in_batch").alias("reason"), "row_count")
+    already = join_derived(stored, counted, keys, "inner").select(*keys, F.lit("already_stored").alias("reason"), "row_count")
+    violations, found = materialize(nulls.unionByName(repeated).unionByName(already))
+    if found == 0:
+        append_rows(df, name)
+    return violations
+
+
 def replace_table(df: DataFrame, name: str) -> None:
     """Make ``df`` the whole content of ``name``, creating it if absent.
 

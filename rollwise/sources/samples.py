@@ -85,6 +85,12 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
+def scan_table(spark: SparkSession, source: str) -> DataFrame:
+    """A whole table by catalog name, or by Parquet path when ``source``
+    contains a slash."""
+    return spark.read.parquet(source) if "/" in source else spark.table(source)
+
+
 def project_samples(df: DataFrame, series: str, time: str, value: str) -> DataFrame:
     """Pick the series, time and value columns by configured name and give them
     their role names.  Names are matched exactly as given."""

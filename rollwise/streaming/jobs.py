@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollwise.functions.measures import mean_or_null, out_of_band
 from rollwise.functions.time import hour_bucket
@@ -133,12 +134,12 @@ def out_of_band_counts(spark: SparkSession, landing: str, table: str, checkpoint
     schema = "series int, out_of_band long"
 
     def upsert(batch: DataFrame, epoch: int) -> DataFrame:
-        current = staged.read(batch.sparkSession, table, src.T.StructType.fromDDL(schema))
+        current = staged.read(batch.sparkSession, table, T.StructType.fromDDL(schema))
         kept = current.join(batch.select("series"), "series", "left_anti")
         return kept.unionByName(batch)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(_once_per_epoch(table, upsert)), checkpoint)
-    return staged.read(spark, table, src.T.StructType.fromDDL(schema))
+    return staged.read(spark, table, T.StructType.fromDDL(schema))
 
 
 def rollup_with_watermark(
