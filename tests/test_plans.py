@@ -36,3 +36,45 @@ def test_statistics_are_broadcast_not_shuffled(spark, data_root):
 def test_rollup_aggregates_before_the_shuffle(spark, data_root):
     text = plan(hourly.hourly_rollup(spark, f"{data_root}/sf0.001"))
     assert text.count("HashAggregate") >= 2 and "partial_" in text
+
+
+def test_hot_key_is_split_when_keys_are_too_many_to_broadcast(spark):
+    """A third of the rows share one key (an unset clock stamps 1970-01-01);
+    with the key list over the broadcast limit, the anti join's hot
+    partition is split across tasks."""
+    from pyspark.sql import functions as F
+
+    from rollwise.operators.joins import join_derived
+
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1MB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1MB",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        hot = F.col("id") % 3 == 0
+        rows = spark.range(1_500_000, numPartitions=16).select(
+            F.when(hot, F.lit(1)).otherwise((F.col("id") % 1000).cast("int")).alias("series"),
+            F.when(hot, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+            .otherwise(F.timestamp_add("SECOND", F.col("id"), F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")))
+            .alias("ts"),
+            F.pmod(F.xxhash64("id"), F.lit(1_000_000)).cast("int").alias("value"),
+            F.sha2(F.col("id").cast("string"), 256).alias("pad"),
+        )
+        keys = rows.filter("value % 50 = 0").select("series", "ts").distinct()
+        kept = join_derived(rows, keys, ["series", "ts"], "left_anti", limit=0)
+        qe = kept._jdf.queryExecution()
+        assert qe.toRdd().count() > 0
+        assert "SortMergeJoin(skew=true)" in qe.executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
