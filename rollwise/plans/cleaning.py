@@ -102,6 +102,7 @@ def _clean_and_write(
     if scope == "series":
         ordered = report.orderBy(F.desc("flagged"), F.asc_nulls_last("series"))
         staged.replace(ordered, f"{work}/flagged_by_series", tag="report")
+        # The whole report is the table just written; the log shows its head.
         for row in ordered.limit(50).collect():
             log.info("%s: series %s has %d flagged rows", job, row["series"], row["flagged"])
     staged.replace(

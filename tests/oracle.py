@@ -44,11 +44,11 @@ def _norm(v):
     return (1, str(v))
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, str) and pd.isna(x)) else x) for x in rec))
-    return sorted(out)
+def _normalized(df: pd.DataFrame) -> list[tuple]:
+    def cell(x):
+        return _norm(None if (not isinstance(x, str) and pd.isna(x)) else x)
+
+    return [tuple(cell(x) for x in rec) for rec in df.itertuples(index=False, name=None)]
 
 
 def spark_rows(df) -> pd.DataFrame:
@@ -60,8 +60,7 @@ def assert_same(spark_df, data_dir: str, sql: str, ordered: bool = False) -> int
     got = spark_rows(spark_df)
     want = duckdb_rows(data_dir, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g = [tuple(_norm(None if (not isinstance(x, str) and pd.isna(x)) else x) for x in r) for r in got.itertuples(index=False, name=None)]
-    w = [tuple(_norm(None if (not isinstance(x, str) and pd.isna(x)) else x) for x in r) for r in want.itertuples(index=False, name=None)]
+    g, w = _normalized(got), _normalized(want)
     if not ordered:
         g, w = sorted(g), sorted(w)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
