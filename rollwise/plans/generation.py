@@ -84,8 +84,8 @@ def deployed_clean_rollup(spark: SparkSession, data_dir: str, work_dir: str | No
     stored = spark.table(samples_table).select("series", "ts", "value")
     cleaning = outliers.remove_outliers_global(stored, 2)
     log.info("deployed_clean_rollup: %d rows flagged", cleaning.flagged_count())
-    catalog.replace_table(cleaning.cleaned.select("series", "value", "ts"), samples_table)
+    catalog.overwrite_table(cleaning.cleaned.select("series", "value", "ts"), samples_table)
     catalog.create_table_if_absent(spark, hourly_table, src.ROLLUP_SCHEMA)
     batch = rollup.hourly_rollup(spark.table(samples_table))
-    catalog.replace_table(merge.upsert_replace(spark.table(hourly_table), batch), hourly_table)
+    catalog.overwrite_table(merge.upsert_replace(spark.table(hourly_table), batch), hourly_table)
     return spark.table(hourly_table)

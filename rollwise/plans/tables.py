@@ -130,6 +130,6 @@ def snapshot_clean_profile(spark: SparkSession, data_dir: str, work_dir: str | N
     catalog.snapshot_table(src.landed_samples(spark, data_dir), original, cleaned_name)
     cleaning = outliers.remove_outliers_by_series(spark.table(cleaned_name), 1)
     log.info("snapshot_clean_profile: %d rows flagged", cleaning.flagged_count())
-    catalog.replace_table(cleaning.cleaned, cleaned_name)
-    catalog.replace_table(rollup.hourly_rollup(spark.table(cleaned_name)), f"{db}.hourly")
+    catalog.overwrite_table(cleaning.cleaned, cleaned_name)
+    catalog.overwrite_table(rollup.hourly_rollup(spark.table(cleaned_name)), f"{db}.hourly")
     return refresh_profile_table(spark, f"{db}.profile", spark.table(f"{db}.hourly"))

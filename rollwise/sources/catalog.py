@@ -69,7 +69,7 @@ def append_unique(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
     return violations
 
 
-def replace_table(df: DataFrame, name: str) -> None:
+def overwrite_table(df: DataFrame, name: str) -> None:
     """Make ``df`` the whole content of ``name``, creating it if absent.
 
     ``df`` may read ``name`` itself: the rows are fully written to a staging
@@ -90,7 +90,7 @@ def snapshot_table(source: DataFrame, *targets: str) -> None:
     leave the others as they were (a view would not be independent).
     """
     for target in targets:
-        replace_table(source, target)
+        overwrite_table(source, target)
 
 
 def truncate_table(spark: SparkSession, name: str) -> None:

@@ -50,9 +50,9 @@ def test_append_unique_is_all_or_nothing(spark, db):
 
 def test_replace_truncate_drop(spark, db):
     table = f"{db}.s"
-    catalog.replace_table(spark.createDataFrame([(1, T0, 5)], SCHEMA), table)
+    catalog.overwrite_table(spark.createDataFrame([(1, T0, 5)], SCHEMA), table)
     # Replacing a table from itself stages the rows first.
-    catalog.replace_table(spark.table(table).selectExpr("series", "ts", "value + 1 AS value"), table)
+    catalog.overwrite_table(spark.table(table).selectExpr("series", "ts", "value + 1 AS value"), table)
     assert rows(spark, table) == [(1, T0, 6)]
     copy = f"{db}.copy"
     catalog.snapshot_table(spark.table(table), copy)
