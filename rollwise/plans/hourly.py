@@ -1,9 +1,10 @@
 """Hourly rollups, merges into the stored hourly table, and profiles.
 
-The stored hourly table of a job lives in a staged table folder
-(``rollwise.sources.staged``) under the job's work folder, in rollup layout
-(double averages, 64-bit totals and counts).  It starts as a copy of
-``compact_hourly`` when the folder holds no table yet.
+The stored hourly table of a job lives in a staged table folder under the
+job's work folder, partitioned by period (``rollwise.plans.hourly_store``), in
+rollup layout (double averages, 64-bit totals and counts).  It starts as a
+copy of ``compact_hourly`` when the folder holds no table yet; merges rewrite
+only the periods they touch.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollwise.operators import audit, merge, outliers, rollup
 from rollwise.plans.common import log, work_folder
+from rollwise.plans.hourly_store import merge_into_hourly, read_hourly, replace_hourly, seed_hourly
 from rollwise.sources import samples as src
 from rollwise.sources import staged
 
@@ -52,20 +54,19 @@ def accumulate_merge_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_table(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """The job's hourly table, created from ``compact_hourly`` if absent."""
-    path = f"{work}/hourly"
-    return staged.run_once(spark, path, "seed", lambda: src.stored_hourly(spark, data_dir))
+    return seed_hourly(spark, f"{work}/hourly", lambda: src.stored_hourly(spark, data_dir))
 
 
 def upsert_into_hourly(spark: SparkSession, data_dir: str, work: str, batch: DataFrame, tag: str) -> DataFrame:
     """Upsert ``batch`` into the job's hourly table by (series, bucket).
 
-    The merged rows are staged as a new table version before they replace the
-    old one.  Upserting the same batch again leaves the same table, so a
-    rerun after a stop is safe.
+    Only the periods the batch touches are read and rewritten, as one committed
+    patch.  Upserting the same batch again leaves the same table, so a rerun
+    after a stop is safe.
     """
-    stored = hourly_table(spark, data_dir, work)
-    staged.replace(merge.upsert_replace(stored, batch), f"{work}/hourly", tag=tag)
-    return staged.read(spark, f"{work}/hourly")
+    hourly_table(spark, data_dir, work)
+    merge_into_hourly(spark, f"{work}/hourly", batch, merge.upsert_replace, tag)
+    return read_hourly(spark, f"{work}/hourly")
 
 
 def hourly_rollup_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -82,11 +83,12 @@ def hourly_rollup_accumulate(spark: SparkSession, data_dir: str, work_dir: str |
     table and a rerun with the same ``work_dir`` does not apply it again.
     """
     work = work_folder(spark, "hourly_rollup_accumulate", work_dir)
-    stored = hourly_table(spark, data_dir, work)
-    batch = rollup.hourly_rollup(src.landed_samples(spark, data_dir))
-    return staged.run_once(
-        spark, f"{work}/hourly", "accumulate", lambda: merge.upsert_accumulate(stored, batch, "replace")
-    )
+    path = f"{work}/hourly"
+    hourly_table(spark, data_dir, work)
+    if "accumulate" not in staged.committed_tags(spark, path):
+        batch = rollup.hourly_rollup(src.landed_samples(spark, data_dir))
+        merge_into_hourly(spark, path, batch, lambda s, b: merge.upsert_accumulate(s, b, "replace"), "accumulate")
+    return read_hourly(spark, path)
 
 
 def rollup_full_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -96,8 +98,8 @@ def rollup_full_refresh(spark: SparkSession, data_dir: str, work_dir: str | None
     work = work_folder(spark, "rollup_full_refresh", work_dir)
     hourly_table(spark, data_dir, work)
     fresh = rollup.hourly_rollup(src.landed_samples(spark, data_dir))
-    staged.replace(fresh, f"{work}/hourly", tag="refresh")
-    return staged.read(spark, f"{work}/hourly")
+    replace_hourly(fresh, f"{work}/hourly", tag="refresh")
+    return read_hourly(spark, f"{work}/hourly")
 
 
 def rollup_with_preview(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -146,4 +148,4 @@ def _clean_rollup_upsert(
     hourly_table(spark, data_dir, work)
     if "upsert" not in staged.committed_tags(spark, f"{work}/hourly"):
         upsert_into_hourly(spark, data_dir, work, batch, "upsert")
-    return staged.read(spark, f"{work}/hourly")
+    return read_hourly(spark, f"{work}/hourly")

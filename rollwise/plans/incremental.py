@@ -16,6 +16,7 @@ from rollwise.operators import merge, rollup
 from rollwise.operators.joins import join_derived
 from rollwise.plans.common import log, work_folder
 from rollwise.plans.hourly import hourly_table
+from rollwise.plans.hourly_store import merge_into_hourly, read_hourly
 from rollwise.sources import samples as src
 from rollwise.sources import staged
 
@@ -65,7 +66,7 @@ def incremental_batch_accumulate(spark: SparkSession, data_dir: str, work_dir: s
     additive job does.  The applied batch ids commit with the table."""
     work = work_folder(spark, "incremental_batch_accumulate", work_dir)
     path = f"{work}/hourly"
-    stored = hourly_table(spark, data_dir, work)
+    hourly_table(spark, data_dir, work)
     landed = src.landed_samples(spark, data_dir, extra=("batch_id",))
     pending, done = _pending(spark, landed, path)
     new_ids = pending.select("batch_id").distinct()
@@ -73,9 +74,11 @@ def incremental_batch_accumulate(spark: SparkSession, data_dir: str, work_dir: s
     count = fresh_ids.count()
     log.info("incremental_batch_accumulate: %d new batches", count)
     if count:
-        merged = merge.upsert_accumulate(stored, batch_rollup(pending), extremes="replace")
-        staged.replace(merged, path, tag="accumulate", sidecars={APPLIED: done.unionByName(fresh_ids)})
-    return staged.read(spark, path)
+        merge_into_hourly(
+            spark, path, batch_rollup(pending), lambda s, b: merge.upsert_accumulate(s, b, extremes="replace"),
+            tag="accumulate", sidecars={APPLIED: done.unionByName(fresh_ids)},
+        )
+    return read_hourly(spark, path)
 
 
 def incremental_rollup_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -84,7 +87,7 @@ def incremental_rollup_refresh(spark: SparkSession, data_dir: str, work_dir: str
     with the table, so a restart reprocesses nothing already committed."""
     work = work_folder(spark, "incremental_rollup_refresh", work_dir)
     path = f"{work}/hourly"
-    stored = hourly_table(spark, data_dir, work)
+    hourly_table(spark, data_dir, work)
     landed = src.landed_samples(spark, data_dir, extra=("batch_id",))
     pending, done = _pending(spark, landed, path)
     fresh_ids = pending.select("batch_id").distinct().checkpoint(eager=True)
@@ -98,7 +101,7 @@ def incremental_rollup_refresh(spark: SparkSession, data_dir: str, work_dir: str
         )
         in_touched = join_derived(landed.withColumn("bucket", hour_bucket("ts")), touched, ["series", "bucket"], "left_semi")
         fresh = rollup.hourly_rollup(in_touched.drop("bucket"))
-        staged.replace(
-            merge.upsert_replace(stored, fresh), path, tag="refresh", sidecars={APPLIED: done.unionByName(fresh_ids)}
+        merge_into_hourly(
+            spark, path, fresh, merge.upsert_replace, tag="refresh", sidecars={APPLIED: done.unionByName(fresh_ids)}
         )
-    return staged.read(spark, path)
+    return read_hourly(spark, path)

@@ -6,14 +6,18 @@ write goes to a brand-new entry and becomes visible only once Spark's commit
 has written its ``_SUCCESS`` marker.  An entry is named
 ``<seq>-<kind>-<tag>-<nonce>``:
 
-* ``kind`` is ``base`` (a full copy that replaces what came before) or
-  ``append`` (rows added to the latest base);
+* ``kind`` is ``base`` (a full copy that replaces what came before),
+  ``append`` (rows added to the latest base) or ``patch`` (complete new
+  contents for some partitions of a partitioned table);
 * ``tag`` names the step that wrote it, so a restarted job can see that the
   step already committed and skip it;
 * ``nonce`` makes every name new, so no write ever touches an older entry.
 
 The table's rows are the latest committed base plus every committed append
-after it.  An entry may carry *sidecars*, small tables kept in ``_<name>``
+after it.  A table written with ``partition_by`` keeps one folder per partition
+value (for the hourly rollup: one per day); a patch replaces only the
+partitions it holds, so an upsert that touches two days rewrites two days, not
+the table, and each partition is read from the newest entry that holds it.  An entry may carry *sidecars*, small tables kept in ``_<name>``
 subfolders (which Spark's readers skip), such as the landing batches already
 applied; they are written before the entry's rows, so they commit with them.  Readers keep seeing the old rows until a replacement is complete,
 and a job that dies part-way leaves an uncommitted entry that readers ignore.
@@ -30,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_ENTRY = re.compile(r"^(\d{10})-(base|append)-([A-Za-z0-9_.=]+)-([0-9a-f]{8})$")
+_ENTRY = re.compile(r"^(\d{10})-(base|append|patch)-([A-Za-z0-9_.=]+)-([0-9a-f]{8})$")
 
 
 @dataclass(frozen=True)
@@ -78,6 +82,34 @@ def _live(entries: list[Entry]) -> list[Entry]:
     return entries[bases[-1]:]
 
 
+def _partitions(spark: SparkSession, entry: Entry) -> dict[str, str]:
+    """Partition value -> folder, for an entry written with ``partition_by``."""
+    fs, root, _ = _fs(spark, entry.path)
+    found = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and "=" in name and not name.startswith(("_", ".")):
+            found[name.split("=", 1)[1]] = f"{entry.path}/{name}"
+    return found
+
+
+def _live_paths(spark: SparkSession, path: str, partitions: set[str] | None) -> list[str]:
+    live = _live(_committed(spark, path))
+    if not live or live[0].kind != "base":
+        return [e.path for e in live]
+    base_parts = _partitions(spark, live[0])
+    if not base_parts and not any(e.kind == "patch" for e in live):
+        return [e.path for e in live]
+    newest = dict(base_parts)
+    for e in live[1:]:
+        if e.kind == "patch":
+            newest.update(_partitions(spark, e))
+        else:
+            raise ValueError(f"{path}: appends to a partitioned table are not supported")
+    keys = sorted(newest) if partitions is None else sorted(set(newest) & partitions)
+    return [newest[k] for k in keys]
+
+
 def has_table(spark: SparkSession, path: str) -> bool:
     return bool(_committed(spark, path))
 
@@ -87,19 +119,31 @@ def committed_tags(spark: SparkSession, path: str) -> set[str]:
     return {e.tag for e in _committed(spark, path)}
 
 
-def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, partitions: set[str] | None = None
+) -> DataFrame | None:
     """The table's current rows, or None when nothing was ever committed.
 
     With ``schema`` an empty table reads as an empty DataFrame of that schema.
+    ``partitions`` limits a partitioned table to those partition values (as
+    folder names spell them, e.g. ``'2024-01-31'``); partition columns are not
+    part of the rows read.
     """
-    live = _live(_committed(spark, path))
-    if not live:
-        return spark.createDataFrame([], schema) if schema is not None else None
+    paths = _live_paths(spark, path, partitions)
+    if not paths:
+        if schema is None and not _committed(spark, path):
+            return None
+        if schema is None:
+            raise ValueError(f"{path}: no rows to infer a schema from")
+        return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*[e.path for e in live])
+    return reader.parquet(*paths)
 
 
-def _write(df: DataFrame, path: str, kind: str, tag: str, sidecars: dict | None = None) -> Entry:
+def _write(
+    df: DataFrame, path: str, kind: str, tag: str, sidecars: dict | None = None, partition_by: str | None = None,
+    cluster_by: tuple[str, ...] = (),
+) -> Entry:
     spark = df.sparkSession
     if not re.fullmatch(r"[A-Za-z0-9_.=]+", tag):
         raise ValueError(f"bad tag {tag!r}")
@@ -117,13 +161,34 @@ def _write(df: DataFrame, path: str, kind: str, tag: str, sidecars: dict | None
         rows.write.mode("errorifexists").parquet(f"{target}/_{side}")
     # The folder is new (its name is unique); "append" only lets the rows
     # join the sidecars already written there.
-    df.write.mode("append" if sidecars else "errorifexists").parquet(target)
+    if partition_by:
+        # Range-partition so each task writes a contiguous run of partitions:
+        # a few files per partition rather than one per task and partition,
+        # while a large partition still spreads over tasks by ``cluster_by``.
+        df = df.repartitionByRange(partition_by, *cluster_by)
+    writer = df.write.mode("append" if sidecars else "errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(target)
     return Entry(seq, kind, tag, target)
 
 
-def replace(df: DataFrame, path: str, tag: str = "replace", sidecars: dict | None = None) -> Entry:
+def replace(
+    df: DataFrame, path: str, tag: str = "replace", sidecars: dict | None = None, partition_by: str | None = None,
+    cluster_by: tuple[str, ...] = (),
+) -> Entry:
     """Make ``df`` the table's whole content once it is fully written."""
-    return _write(df, path, "base", tag, sidecars)
+    return _write(df, path, "base", tag, sidecars, partition_by, cluster_by)
+
+
+def patch(
+    df: DataFrame, path: str, partition_by: str, tag: str = "patch", sidecars: dict | None = None,
+    cluster_by: tuple[str, ...] = (),
+) -> Entry:
+    """Replace the partitions ``df`` holds, whole, with ``df``'s rows; other
+    partitions keep their rows.  The table must have been written with the
+    same ``partition_by``."""
+    return _write(df, path, "patch", tag, sidecars, partition_by, cluster_by)
 
 
 def append(df: DataFrame, path: str, tag: str = "append") -> Entry:
@@ -141,10 +206,13 @@ def read_sidecar(spark: SparkSession, path: str, name: str) -> DataFrame | None:
     return None
 
 
-def run_once(spark: SparkSession, path: str, tag: str, build, kind: str = "base") -> DataFrame:
+def run_once(
+    spark: SparkSession, path: str, tag: str, build, kind: str = "base",
+    partition_by: str | None = None, schema: T.StructType | None = None,
+) -> DataFrame:
     """Write ``build()`` to the table unless a step tagged ``tag`` already
     committed there, then return the table's rows.  A restarted job calls this
     again and gets the same rows without redoing the step."""
     if tag not in committed_tags(spark, path):
-        _write(build(), path, kind, tag)
-    return read(spark, path)
+        _write(build(), path, kind, tag, partition_by=partition_by)
+    return read(spark, path, schema)

@@ -4,7 +4,8 @@ Two sink patterns keep restarts from losing or doubling rows:
 
 * the Parquet file sink, whose commit log admits each micro-batch once;
 * ``foreachBatch`` into a staged table (``rollwise.sources.staged``), where the
-  entry written for micro-batch ``k`` is tagged ``epoch<k>``.  A micro-batch
+  entry written for micro-batch ``k`` is tagged ``epoch<k>``; hourly tables are
+  partitioned by period and a micro-batch rewrites only the periods it touches.  A micro-batch
   replayed after a restart finds its tag committed and is skipped, so even the
   additive merge is applied once.
 
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from rollwise.functions.measures import mean_or_null, out_of_band
 from rollwise.functions.time import hour_bucket
 from rollwise.operators import merge, rollup
+from rollwise.plans.hourly_store import merge_into_hourly, read_hourly, seed_hourly
 from rollwise.sources import samples as src
 from rollwise.sources import staged
 
@@ -68,6 +70,20 @@ def _once_per_epoch(path: str, apply: Callable[[DataFrame, int], DataFrame]) ->
     return handle
 
 
+def _merge_once_per_epoch(path: str, combine) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that merges the micro-batch's rollup rows
+    into the period-partitioned hourly table at ``path``, once per epoch."""
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        tag = f"epoch{epoch}"
+        if tag in staged.committed_tags(spark, path):
+            return
+        merge_into_hourly(spark, path, batch, combine, tag)
+
+    return handle
+
+
 def sample_append(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
     """Append landed readings to the keyless samples table at ``table`` through
     the file sink.  Every source row lands exactly once across restarts."""
@@ -93,12 +109,9 @@ def hourly_rollup(spark: SparkSession, landing: str, table: str, checkpoint: str
         .select(*src.ROLLUP_COLUMNS)
     )
 
-    def upsert(batch: DataFrame, epoch: int) -> DataFrame:
-        current = staged.read(batch.sparkSession, table, src.ROLLUP_SCHEMA)
-        return merge.upsert_replace(current, batch)
-
-    _run(buckets.writeStream.outputMode("update").foreachBatch(_once_per_epoch(table, upsert)), checkpoint)
-    return staged.read(spark, table, src.ROLLUP_SCHEMA)
+    sink = _merge_once_per_epoch(table, merge.upsert_replace)
+    _run(buckets.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    return read_hourly(spark, table)
 
 
 def accumulate(
@@ -111,15 +124,15 @@ def accumulate(
     and maximum from the latest micro-batch, as the reference's additive job
     does.
     """
-    staged.run_once(spark, table, "seed", lambda: stored.select(*src.ROLLUP_COLUMNS))
+    seed_hourly(spark, table, lambda: stored.select(*src.ROLLUP_COLUMNS))
     stream = landed_stream(spark, landing)
+    merge_batch = _merge_once_per_epoch(table, lambda s, b: merge.upsert_accumulate(s, b, extremes))
 
-    def add(batch: DataFrame, epoch: int) -> DataFrame:
-        current = staged.read(batch.sparkSession, table)
-        return merge.upsert_accumulate(current, rollup.hourly_rollup(batch), extremes)
+    def add(batch: DataFrame, epoch: int) -> None:
+        merge_batch(rollup.hourly_rollup(batch), epoch)
 
-    _run(stream.writeStream.foreachBatch(_once_per_epoch(table, add)), checkpoint)
-    return staged.read(spark, table)
+    _run(stream.writeStream.foreachBatch(add), checkpoint)
+    return read_hourly(spark, table)
 
 
 def out_of_band_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,

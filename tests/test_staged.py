@@ -50,3 +50,14 @@ def test_run_once_and_sidecars(spark, work_dir):
                    sidecars={"done": spark.createDataFrame([(7,)], "b long")})
     assert rows(staged.read(spark, path)) == [(4,)]
     assert rows(staged.read_sidecar(spark, path, "done")) == [(7,)]
+
+
+def test_patch_replaces_only_the_partitions_it_holds(spark, work_dir):
+    path = f"{work_dir}/t"
+    base = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], "p string, x int")
+    staged.replace(base, path, tag="seed", partition_by="p")
+    staged.patch(spark.createDataFrame([("b", 30), ("b", 31), ("d", 5)], "p string, x int"), path, "p")
+    assert rows(staged.read(spark, path)) == [(1,), (2,), (4,), (5,), (30,), (31,)]
+    assert rows(staged.read(spark, path, partitions={"b"})) == [(30,), (31,)]
+    staged.patch(spark.createDataFrame([("a", 10)], "p string, x int"), path, "p")
+    assert rows(staged.read(spark, path)) == [(4,), (5,), (10,), (30,), (31,)]
