@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The reference band for a healthy reading: 30 to 50, both ends inside.
+# The band of a healthy reading: 30 to 50, both ends inside.
 BAND_LOW = 30
 BAND_HIGH = 50
 

@@ -15,7 +15,7 @@ from rollwise.functions.measures import mean_or_null, out_of_band
 from rollwise.functions.time import hour_bucket, hour_of_day
 from rollwise.sources.samples import ROLLUP_COLUMNS
 
-# Output names the reference's configuration gives the rollup columns, in order.
+# Output names of the configured hourly-table layout, in column order.
 CONFIGURED_ROLLUP_NAMES = {
     "series": "Server",
     "bucket": "Time",

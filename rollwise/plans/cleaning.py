@@ -1,7 +1,7 @@
 """Outlier scoring, reports and removal over the landed samples.
 
-The reference cleaners use threshold 1 (per series or whole table); the
-packaged container cleaner uses threshold 2 on the whole table.
+The interactive cleaners use threshold 1 (per series or whole table); the
+packaged, scheduled cleaner uses threshold 2 on the whole table.
 """
 
 from __future__ import annotations

@@ -77,7 +77,8 @@ def hourly_rollup_upsert(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def hourly_rollup_accumulate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the landed rollup onto the stored buckets of the same hour, with
-    minimum and maximum taken from the new rollup as the reference does.
+    minimum and maximum taken from the new rollup alone (the classic additive
+    rule).
 
     Accumulating twice would double totals, so the step is recorded with the
     table and a rerun with the same ``work_dir`` does not apply it again.

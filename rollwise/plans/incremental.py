@@ -62,8 +62,8 @@ def _pending(spark: SparkSession, landed: DataFrame, path: str) -> tuple[DataFra
 
 def incremental_batch_accumulate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add every landing batch not yet applied onto the hourly table, in batch
-    order, with minimum and maximum replaced by the batch's as the reference's
-    additive job does.  The applied batch ids commit with the table."""
+    order, with minimum and maximum replaced by the batch's (the classic
+    additive rule).  The applied batch ids commit with the table."""
     work = work_folder(spark, "incremental_batch_accumulate", work_dir)
     path = f"{work}/hourly"
     hourly_table(spark, data_dir, work)

@@ -1,7 +1,7 @@
 """Slices, counts and data-quality reports over the landed samples.
 
-The slice parameters default to the reference's audit queries: server 1, the
-first hour of 2024 and the 30-50 band.
+The slice parameters default to the standard audit checks: server 1, the
+first hours of 2024 and the 30-50 band.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from rollwise.sources import catalog
 from rollwise.sources import samples as src
 from rollwise.sources import staged
 
-# Keyless samples table in the reference's column order.
+# Keyless samples table, columns in the order the load scripts use.
 SAMPLES_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("series", T.IntegerType()),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollwise.functions.time import wall_clock
 
-# Defaults of the reference generator: servers 1-3, every 5 minutes of 2024,
+# Defaults of the standard load test: servers 1-3, every 5 minutes of 2024,
 # a band reading (30-50) with probability 0.8 and otherwise a 0-100 reading.
 DEFAULT_SERIES = (1, 3)
 DEFAULT_START = "2024-01-01 00:00:00"
@@ -92,5 +92,5 @@ def generate_samples(
 
 
 def generate_year(spark: SparkSession, seed: int = 42, **grid_options) -> DataFrame:
-    """The reference workload: one reading per server every 5 minutes of 2024."""
+    """The standard load test: one reading per server every 5 minutes of 2024."""
     return generate_samples(generate_time_grid(spark, **grid_options), seed=seed)

@@ -121,8 +121,7 @@ def accumulate(
 
     The table starts as ``stored``.  With ``extremes='merge'`` the result does
     not depend on how rows fall into micro-batches; ``'replace'`` takes minimum
-    and maximum from the latest micro-batch, as the reference's additive job
-    does.
+    and maximum from the latest micro-batch, the classic additive rule.
     """
     seed_hourly(spark, table, lambda: stored.select(*src.ROLLUP_COLUMNS))
     stream = landed_stream(spark, landing)

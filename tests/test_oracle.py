@@ -1,5 +1,5 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running
-that SQL over the same tables."""
+"""Every job with SQL stating its result returns the same rows as DuckDB
+running that SQL over the same tables."""
 
 import inspect
 from importlib import resources
