@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.functions.measures import flag_exceeds
-from rollwise.operators.joins import join_derived
+from rollwise.operators.joins import join_derived, materialize
 from rollwise.operators.zscore import zscore_by_series, zscore_global
 
 KEY = ["series", "ts"]
@@ -64,18 +64,28 @@ def delete_by_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
 
 @dataclass
 class Cleaning:
-    """Outcome of one removal pass."""
+    """Outcome of one removal pass.
+
+    ``flagged_keys`` holds one row per key of flagged rows with their number
+    (``rows``), NULL keys included; it is already written to the checkpoint
+    folder, so the reports below cost no further pass over the readings.
+    """
 
     cleaned: DataFrame
     flagged: DataFrame
+    flagged_keys: DataFrame
 
     def flagged_count(self) -> int:
-        return self.flagged.count()
+        return self.flagged_keys.agg(F.sum("rows")).first()[0] or 0
 
     def flagged_by_series(self) -> DataFrame:
         """Flagged rows per series, largest count first; series without
         flags are absent."""
-        return count_outliers_by_series(self.flagged)
+        return (
+            self.flagged_keys.groupBy("series")
+            .agg(F.sum("rows").cast("long").alias("flagged"))
+            .orderBy(F.desc("flagged"), F.asc_nulls_last("series"))
+        )
 
 
 def count_outliers(flagged: DataFrame) -> int:
@@ -98,13 +108,17 @@ def remove_outliers(
     """Score ``df``, flag at ``threshold`` and delete every row sharing a
     flagged key.  With no flagged rows the samples come back unchanged.
 
-    The scored rows are checkpointed once and feed both the flagged list and
-    the report, so the statistics pass is not repeated.
+    Only the role columns are scored; any other columns of ``df`` ride along
+    to the cleaned rows.  The flagged rows are counted per key in one pass and
+    checkpointed; the key list for the delete and the flag reports both come
+    from that.
     """
     scored = score(df.select("series", "ts", "value"), scope, nulls)
     flagged = outliers(scored, threshold)
-    cleaned = delete_by_keys(df, flagged_keys(flagged))
-    return Cleaning(cleaned=cleaned, flagged=flagged)
+    per_key, _ = materialize(flagged.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows")))
+    keys = per_key.filter(F.col("series").isNotNull() & F.col("ts").isNotNull()).select(*KEY)
+    cleaned = join_derived(df, keys, KEY, "left_anti", known_rows=keys.count())
+    return Cleaning(cleaned=cleaned, flagged=flagged, flagged_keys=per_key)
 
 
 def remove_outliers_global(df: DataFrame, threshold: float = 1, nulls: str = "propagate") -> Cleaning:

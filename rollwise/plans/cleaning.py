@@ -91,16 +91,15 @@ def _clean_and_write(
 ) -> DataFrame:
     """Clean, report the flagged rows and write the cleaned samples.
 
-    The per-series report is computed once and checkpointed; the total comes
-    from it rather than from another pass over the readings.
+    The reports come from the flagged rows counted per key, which the cleaning
+    already checkpointed, rather than from another pass over the readings.
     """
     work = work_folder(spark, job, work_dir)
     cleaning = ops.remove_outliers(src.landed_samples(spark, data_dir), scope, threshold, nulls)
-    report = cleaning.flagged.groupBy("series").agg(F.count(F.lit(1)).alias("flagged")).checkpoint(eager=True)
-    flagged = report.agg(F.sum("flagged")).first()[0] or 0
+    flagged = cleaning.flagged_count()
     log.info("%s: %d rows flagged at threshold %s", job, flagged, threshold)
     if scope == "series":
-        ordered = report.orderBy(F.desc("flagged"), F.asc_nulls_last("series"))
+        ordered = cleaning.flagged_by_series()
         staged.replace(ordered, f"{work}/flagged_by_series", tag="report")
         # The whole report is the table just written; the log shows its head.
         for row in ordered.limit(50).collect():
