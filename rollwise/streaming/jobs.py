@@ -33,6 +33,21 @@ from rollwise.sources import staged
 FILES_PER_TRIGGER = 1
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session for one stream, sharing the cluster and catalog.
+
+    A new stream fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts; every micro-batch
+    then touches all of them.  The child session sets it to
+    ``state_partitions`` (default: the cluster's parallelism) without
+    changing the caller's session.  A restarted stream keeps the number its
+    checkpoint recorded.
+    """
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    return child
+
+
 def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The landing folder as a stream of samples with their landing columns."""
     raw = (
@@ -87,7 +102,7 @@ def _merge_once_per_epoch(path: str, combine) -> Callable[[DataFrame, int], None
 def sample_append(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
     """Append landed readings to the keyless samples table at ``table`` through
     the file sink.  Every source row lands exactly once across restarts."""
-    rows = landed_stream(spark, landing).select("series", "ts", "value")
+    rows = landed_stream(stream_session(spark), landing).select("series", "ts", "value")
     _run(rows.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
     return spark.read.parquet(table)
 
@@ -95,7 +110,7 @@ def sample_append(spark: SparkSession, landing: str, table: str, checkpoint: str
 def hourly_rollup(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
     """Keep the hourly rollup current: each micro-batch emits the buckets it
     changed, whole, and they replace their rows in the table."""
-    stream = landed_stream(spark, landing)
+    stream = landed_stream(stream_session(spark), landing)
     buckets = (
         stream.filter(F.col("series").isNotNull() & F.col("ts").isNotNull())
         .groupBy("series", hour_bucket("ts").alias("bucket"))
@@ -124,7 +139,7 @@ def accumulate(
     and maximum from the latest micro-batch, the classic additive rule.
     """
     seed_hourly(spark, table, lambda: stored.select(*src.ROLLUP_COLUMNS))
-    stream = landed_stream(spark, landing)
+    stream = landed_stream(stream_session(spark), landing)
     merge_batch = _merge_once_per_epoch(table, lambda s, b: merge.upsert_accumulate(s, b, extremes))
 
     def add(batch: DataFrame, epoch: int) -> None:
@@ -138,7 +153,7 @@ def out_of_band_counts(spark: SparkSession, landing: str, table: str, checkpoint
                        low: float = 30, high: float = 50) -> DataFrame:
     """Running count per series of readings outside the band."""
     counts = (
-        landed_stream(spark, landing)
+        landed_stream(stream_session(spark), landing)
         .filter(F.col("series").isNotNull())
         .groupBy("series")
         .agg(F.count_if(out_of_band("value", low, high)).alias("out_of_band"))
@@ -165,7 +180,9 @@ def rollup_with_watermark(
     time, so the wall-clock time is read as UTC for it; buckets themselves are
     computed on the wall clock.
     """
-    stream = landed_stream(spark, landing).filter(F.col("series").isNotNull() & F.col("ts").isNotNull())
+    stream = landed_stream(stream_session(spark), landing).filter(
+        F.col("series").isNotNull() & F.col("ts").isNotNull()
+    )
     event = F.make_timestamp(
         F.year("ts"), F.month("ts"), F.dayofmonth("ts"), F.hour("ts"), F.minute("ts"),
         F.date_part(F.lit("SECOND"), F.col("ts")), F.lit("UTC"),
