@@ -23,10 +23,14 @@ KEY = ["series", "bucket"]
 EXTREMES = ("replace", "merge")
 
 
-def upsert_replace(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_replace(stored: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Every batch bucket with its batch measures, plus every stored bucket the
-    batch lacks.  Nothing is deleted; stale buckets keep their old rows."""
-    kept = join_derived(stored.select(*ROLLUP_COLUMNS), batch.select(*KEY), KEY, "left_anti")
+    batch lacks.  Nothing is deleted; stale buckets keep their old rows.
+
+    ``batch_rows``: the batch's row count when it is already materialized,
+    which spares counting its keys again before choosing the join.
+    """
+    kept = join_derived(stored.select(*ROLLUP_COLUMNS), batch.select(*KEY), KEY, "left_anti", known_rows=batch_rows)
     return kept.unionByName(batch.select(*ROLLUP_COLUMNS))
 
 

@@ -65,7 +65,7 @@ def upsert_into_hourly(spark: SparkSession, data_dir: str, work: str, batch: Dat
     after a stop is safe.
     """
     hourly_table(spark, data_dir, work)
-    merge_into_hourly(spark, f"{work}/hourly", batch, merge.upsert_replace, tag)
+    merge_into_hourly(spark, f"{work}/hourly", batch, "replace", tag)
     return read_hourly(spark, f"{work}/hourly")
 
 
@@ -88,7 +88,7 @@ def hourly_rollup_accumulate(spark: SparkSession, data_dir: str, work_dir: str |
     hourly_table(spark, data_dir, work)
     if "accumulate" not in staged.committed_tags(spark, path):
         batch = rollup.hourly_rollup(src.landed_samples(spark, data_dir))
-        merge_into_hourly(spark, path, batch, lambda s, b: merge.upsert_accumulate(s, b, "replace"), "accumulate")
+        merge_into_hourly(spark, path, batch, "accumulate", "accumulate", extremes="replace")
     return read_hourly(spark, path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.functions.time import hour_bucket
-from rollwise.operators import merge, rollup
+from rollwise.operators import rollup
 from rollwise.operators.joins import join_derived
 from rollwise.plans.common import log, work_folder
 from rollwise.plans.hourly import hourly_table
@@ -75,8 +75,8 @@ def incremental_batch_accumulate(spark: SparkSession, data_dir: str, work_dir: s
     log.info("incremental_batch_accumulate: %d new batches", count)
     if count:
         merge_into_hourly(
-            spark, path, batch_rollup(pending), lambda s, b: merge.upsert_accumulate(s, b, extremes="replace"),
-            tag="accumulate", sidecars={APPLIED: done.unionByName(fresh_ids)},
+            spark, path, batch_rollup(pending), "accumulate", tag="accumulate",
+            sidecars={APPLIED: done.unionByName(fresh_ids)}, extremes="replace",
         )
     return read_hourly(spark, path)
 
@@ -102,6 +102,6 @@ def incremental_rollup_refresh(spark: SparkSession, data_dir: str, work_dir: str
         in_touched = join_derived(landed.withColumn("bucket", hour_bucket("ts")), touched, ["series", "bucket"], "left_semi")
         fresh = rollup.hourly_rollup(in_touched.drop("bucket"))
         merge_into_hourly(
-            spark, path, fresh, merge.upsert_replace, tag="refresh", sidecars={APPLIED: done.unionByName(fresh_ids)}
+            spark, path, fresh, "replace", tag="refresh", sidecars={APPLIED: done.unionByName(fresh_ids)}
         )
     return read_hourly(spark, path)

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from rollwise.functions.measures import mean_or_null, out_of_band
 from rollwise.functions.time import hour_bucket
-from rollwise.operators import merge, rollup
+from rollwise.operators import rollup
 from rollwise.plans.hourly_store import merge_into_hourly, read_hourly, seed_hourly
 from rollwise.sources import samples as src
 from rollwise.sources import staged
@@ -85,7 +85,7 @@ def _once_per_epoch(path: str, apply: Callable[[DataFrame, int], DataFrame]) ->
     return handle
 
 
-def _merge_once_per_epoch(path: str, combine) -> Callable[[DataFrame, int], None]:
+def _merge_once_per_epoch(path: str, how: str, extremes: str = "replace") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges the micro-batch's rollup rows
     into the period-partitioned hourly table at ``path``, once per epoch."""
 
@@ -94,7 +94,7 @@ def _merge_once_per_epoch(path: str, combine) -> Callable[[DataFrame, int], None
         tag = f"epoch{epoch}"
         if tag in staged.committed_tags(spark, path):
             return
-        merge_into_hourly(spark, path, batch, combine, tag)
+        merge_into_hourly(spark, path, batch, how, tag, extremes=extremes)
 
     return handle
 
@@ -124,7 +124,7 @@ def hourly_rollup(spark: SparkSession, landing: str, table: str, checkpoint: str
         .select(*src.ROLLUP_COLUMNS)
     )
 
-    sink = _merge_once_per_epoch(table, merge.upsert_replace)
+    sink = _merge_once_per_epoch(table, "replace")
     _run(buckets.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     return read_hourly(spark, table)
 
@@ -140,7 +140,7 @@ def accumulate(
     """
     seed_hourly(spark, table, lambda: stored.select(*src.ROLLUP_COLUMNS))
     stream = landed_stream(stream_session(spark), landing)
-    merge_batch = _merge_once_per_epoch(table, lambda s, b: merge.upsert_accumulate(s, b, extremes))
+    merge_batch = _merge_once_per_epoch(table, "accumulate", extremes)
 
     def add(batch: DataFrame, epoch: int) -> None:
         merge_batch(rollup.hourly_rollup(batch), epoch)
