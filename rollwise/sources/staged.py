@@ -57,20 +57,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def _committed(spark: SparkSession, path: str) -> list[Entry]:
+    """Committed entries, oldest first: one glob for every commit marker, so a
+    long history costs one listing call, not one call per entry."""
     fs, root, jvm = _fs(spark, path)
     if not fs.exists(root):
         return []
+    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/_SUCCESS")) or []
     entries = []
-    for status in fs.listStatus(root):
-        if not status.isDirectory():
-            continue
-        name = status.getPath().getName()
+    for status in markers:
+        name = status.getPath().getParent().getName()
         m = _ENTRY.match(name)
-        if not m:
-            continue
-        child = f"{path.rstrip('/')}/{name}"
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(child + "/_SUCCESS")):
-            entries.append(Entry(int(m.group(1)), m.group(2), m.group(3), child))
+        if m:
+            entries.append(Entry(int(m.group(1)), m.group(2), m.group(3), f"{path.rstrip('/')}/{name}"))
     entries.sort(key=lambda e: (e.seq, e.path))
     return entries
 
@@ -82,14 +80,17 @@ def _live(entries: list[Entry]) -> list[Entry]:
     return entries[bases[-1]:]
 
 
-def _partitions(spark: SparkSession, entry: Entry) -> dict[str, str]:
-    """Partition value -> folder, for an entry written with ``partition_by``."""
-    fs, root, _ = _fs(spark, entry.path)
-    found = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and "=" in name and not name.startswith(("_", ".")):
-            found[name.split("=", 1)[1]] = f"{entry.path}/{name}"
+def _partition_folders(spark: SparkSession, path: str) -> dict[str, dict[str, str]]:
+    """Entry name -> {partition value -> folder}, from one glob over the table."""
+    fs, _, jvm = _fs(spark, path)
+    found: dict[str, dict[str, str]] = {}
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/*=*")) or []:
+        if not status.isDirectory():
+            continue
+        folder = status.getPath()
+        name = folder.getName()
+        entry = folder.getParent().getName()
+        found.setdefault(entry, {})[name.split("=", 1)[1]] = f"{path.rstrip('/')}/{entry}/{name}"
     return found
 
 
@@ -97,13 +98,18 @@ def _live_paths(spark: SparkSession, path: str, partitions: set[str] | None) ->
     live = _live(_committed(spark, path))
     if not live or live[0].kind != "base":
         return [e.path for e in live]
-    base_parts = _partitions(spark, live[0])
+    folders = _partition_folders(spark, path)
+
+    def name(e: Entry) -> str:
+        return e.path.rsplit("/", 1)[-1]
+
+    base_parts = folders.get(name(live[0]), {})
     if not base_parts and not any(e.kind == "patch" for e in live):
         return [e.path for e in live]
     newest = dict(base_parts)
     for e in live[1:]:
         if e.kind == "patch":
-            newest.update(_partitions(spark, e))
+            newest.update(folders.get(name(e), {}))
         else:
             raise ValueError(f"{path}: appends to a partitioned table are not supported")
     keys = sorted(newest) if partitions is None else sorted(set(newest) & partitions)
