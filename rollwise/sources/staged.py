@@ -51,11 +51,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def _committed(spark: SparkSession, path: str) -> list[Entry]:
     """Committed entries, oldest first: one glob for every commit marker, so a
     long history costs one listing call, not one call per entry."""

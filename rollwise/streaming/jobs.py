@@ -172,25 +172,31 @@ def out_of_band_counts(spark: SparkSession, landing: str, table: str, checkpoint
 def rollup_with_watermark(
     spark: SparkSession, landing: str, table: str, checkpoint: str, lateness: str = "1 hour"
 ) -> DataFrame:
-    """Hourly rollup that closes a bucket once the stream's event time has
-    passed its end by ``lateness``; rows arriving after that are dropped.
-
-    State stays bounded: only open buckets are kept.  Buckets are emitted once,
-    when closed, through the file sink.  The watermark needs a zoned event
-    time, so the wall-clock time is read as UTC for it; buckets themselves are
-    computed on the wall clock.
+    """Hourly rollup that closes a bucket ``lateness`` after its end and drops
+    rows that land later than that.
+
+    A row counts when it landed (``received_at``) no later than its bucket's
+    end plus ``lateness``; this rule depends only on the row, not on how rows
+    fall into micro-batches.  The event-time watermark, with the same
+    allowance, closes buckets: each is emitted once, through the file sink,
+    and its state is dropped, so state stays bounded.  The watermark needs a
+    zoned event time, so the wall-clock time is read as UTC for it; buckets
+    themselves are computed on the wall clock.
     """
+    allowance = F.expr(f"INTERVAL {lateness}")
     stream = landed_stream(stream_session(spark), landing).filter(
         F.col("series").isNotNull() & F.col("ts").isNotNull()
     )
+    bucket = hour_bucket("ts")
+    on_time = stream.filter(F.col("received_at") <= bucket + F.expr("INTERVAL 1 HOUR") + allowance)
     event = F.make_timestamp(
         F.year("ts"), F.month("ts"), F.dayofmonth("ts"), F.hour("ts"), F.minute("ts"),
         F.date_part(F.lit("SECOND"), F.col("ts")), F.lit("UTC"),
     )
     closed = (
-        stream.withColumn("event_time", event)
+        on_time.withColumn("event_time", event)
         .withWatermark("event_time", lateness)
-        .groupBy("series", F.window("event_time", "1 hour"), hour_bucket("ts").alias("bucket"))
+        .groupBy("series", F.window("event_time", "1 hour"), bucket.alias("bucket"))
         .agg(
             F.min("value").alias("minimum"),
             F.max("value").alias("maximum"),

@@ -15,8 +15,17 @@ def landed_rows(batch, n=6, start=0):
 
 
 def land(spark, folder, batch, rows):
+    """Write one landing file; files get increasing modification times, the
+    order in which a file stream picks them up."""
+    import glob
+    import os
+
+    before = set(glob.glob(f"{folder}/*.parquet"))
     df = spark.createDataFrame(rows, "server_id int, samplevalue int, sampletime timestamp_ntz, received_at timestamp_ntz, batch_id long")
     df.coalesce(1).write.mode("append").parquet(folder)
+    for path in set(glob.glob(f"{folder}/*.parquet")) - before:
+        stamp = 1_700_000_000 + 60 * batch
+        os.utime(path, (stamp, stamp))
 
 
 def table(df, cols):
@@ -56,3 +65,41 @@ def test_accumulate_applies_each_batch_once(spark, tmp_path):
     expected = rollup.hourly_rollup(samples(spark, [(s, t, v) for s, v, t, _, _ in all_rows]))
     cols = ["series", "bucket", "minimum", "maximum", "total", "n"]
     assert table(out, cols) == table(expected, cols)
+
+
+def test_accumulate_with_replaced_extremes_applies_batches_in_turn(spark, tmp_path):
+    from rollwise.operators import merge
+
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    empty = spark.createDataFrame([], "series int, bucket timestamp_ntz, minimum int, maximum int, average double, total long, n long")
+    batches = [landed_rows(b, start=b) for b in range(3)]
+    for b, rows in enumerate(batches):
+        land(spark, landing, b, rows)
+    out = jobs.accumulate(spark, landing, empty, f"{work}/hourly", f"{work}/cp", "replace")
+    expected = empty
+    for rows in batches:
+        part = rollup.hourly_rollup(samples(spark, [(s, t, v) for s, v, t, _, _ in rows]))
+        expected = merge.upsert_accumulate(expected, part, "replace")
+    cols = ["series", "bucket", "minimum", "maximum", "average", "total", "n"]
+    assert table(out, cols) == table(expected, cols)
+
+
+def test_watermark_closes_buckets_and_drops_late_rows(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    hour = timedelta(hours=1)
+
+    def reading(t, v, landed=None):
+        return (1, v, t, landed or t, 0)
+
+    # Hours 0-5 land on time; a reading for hour 0 lands at 09:00, long after
+    # its bucket closed, and one for 00:20 lands just within the allowance.
+    on_time = [reading(T0 + k * hour + timedelta(minutes=m), 10 * k + m) for k in range(6) for m in (0, 30)]
+    land(spark, landing, 0, on_time + [reading(T0 + timedelta(minutes=20), 5, T0 + 2 * hour)])
+    land(spark, landing, 1, [reading(T0 + timedelta(minutes=10), 999, T0 + 9 * hour)])
+    land(spark, landing, 2, [reading(T0 + 9 * hour, 1)])
+    out = jobs.rollup_with_watermark(spark, landing, f"{work}/hourly", f"{work}/cp", lateness="1 hour")
+    got = {r["bucket"]: (r["n"], r["total"]) for r in out.collect()}
+    # Closed hours hold exactly their on-time readings; the late 999 is dropped.
+    assert got[T0] == (3, 0 + 30 + 5)
+    assert all(got[T0 + k * hour] == (2, 2 * 10 * k + 30) for k in range(1, 6) if T0 + k * hour in got)
+    assert 999 not in {r["maximum"] for r in out.collect()}
