@@ -10,11 +10,23 @@ both, where adaptive execution splits partitions that a hot key makes large.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.session import BROADCAST_ROW_LIMIT, shared_root
 
+log = logging.getLogger("rollwise")
+
+
+def _skew_splitting_on(df: DataFrame) -> bool:
+    conf = df.sparkSession.conf
+    return (
+        conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+        and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    )
+
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``df`` to the shared folder and return it with its row count."""
@@ -43,5 +55,11 @@ def join_derived(
         saved, rows = materialize(derived)
     else:
         saved, rows = derived, known_rows
-    side = F.broadcast(saved) if rows <= limit else saved
-    return large.join(side, on, how)
+    if rows <= limit:
+        return large.join(F.broadcast(saved), on, how)
+    if not _skew_splitting_on(large):
+        log.warning(
+            "joining %d derived rows by shuffle with adaptive skew splitting off: "
+            "a hot key will make one task as large as its rows", rows,
+        )
+    return large.join(saved, on, how)
