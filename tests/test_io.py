@@ -40,3 +40,10 @@ def test_declared_schema_is_enforced(spark, tmp_path):
     spark.createDataFrame([(1, 2)], "server_id int, samplevalue long").write.parquet(path)
     with pytest.raises(ValueError, match="samplevalue"):
         src.read_declared(spark, path, src.LANDED_SCHEMA)
+
+
+def test_missing_declared_column_fails(spark, tmp_path):
+    path = str(tmp_path / "short.parquet")
+    spark.createDataFrame([(1, 2)], "server_id int, samplevalue int").write.parquet(path)
+    with pytest.raises(ValueError, match="missing column sampletime"):
+        src.read_declared(spark, path, src.LANDED_SCHEMA)

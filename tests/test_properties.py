@@ -63,3 +63,17 @@ def test_batch_rollup_equals_applying_batches_in_turn(spark, rows, batches):
         in_turn = merge.upsert_accumulate(in_turn, rollup.hourly_rollup(part), "replace")
     at_once = merge.upsert_accumulate(stored, batch_rollup(landed), "replace")
     assert table(at_once) == table(in_turn)
+
+
+def test_scores_do_not_depend_on_partitioning(spark, data_root):
+    from rollwise.operators.zscore import group_statistics, zscore_by_series
+    from rollwise.sources import samples as src
+
+    landed = src.landed_samples(spark, f"{data_root}/sf0.01")
+    one = zscore_by_series(landed.repartition(1))
+    many = zscore_by_series(landed.repartition(13, "ts"))
+    key = ["series", "ts", "value", "z_score"]
+    assert sorted(map(tuple, one.select(key).collect()), key=repr) == sorted(map(tuple, many.select(key).collect()), key=repr)
+    a = group_statistics(landed.repartition(3), ["series"]).collect()
+    b = group_statistics(landed.repartition(17, "value"), ["series"]).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
