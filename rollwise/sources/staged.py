@@ -1,4 +1,4 @@
-"""Staged table folders: replace and append Parquet tables safely.
+"""Staged table folders: replace, append and patch Parquet tables safely.
 
 Parquet files cannot be changed in place, and overwriting a folder while a job
 reads it destroys the data.  A staged table is a folder of *entries*; every
@@ -14,14 +14,18 @@ has written its ``_SUCCESS`` marker.  An entry is named
 * ``nonce`` makes every name new, so no write ever touches an older entry.
 
 The table's rows are the latest committed base plus every committed append
-after it.  A table written with ``partition_by`` keeps one folder per partition
-value (for the hourly rollup: one per day); a patch replaces only the
-partitions it holds, so an upsert that touches two days rewrites two days, not
-the table, and each partition is read from the newest entry that holds it.  An entry may carry *sidecars*, small tables kept in ``_<name>``
-subfolders (which Spark's readers skip), such as the landing batches already
-applied; they are written before the entry's rows, so they commit with them.  Readers keep seeing the old rows until a replacement is complete,
-and a job that dies part-way leaves an uncommitted entry that readers ignore.
-Older entries stay on storage until the owner's retention policy removes them.
+after it.  A table written with ``partition_by`` keeps one folder per
+partition value; a patch replaces only the partitions it holds, so a merge
+that touches one month rewrites that month, not the table, and each partition
+is read from the newest entry that holds it.
+
+An entry may carry *sidecars*, small tables in ``_<name>`` subfolders (which
+Spark's readers skip), such as the landing batches already applied; they are
+written before the entry's rows, so they commit with them.
+
+Readers keep seeing the old rows until a replacement is complete, and a job
+that dies part-way leaves an uncommitted entry that readers ignore.  Older
+entries stay on storage until the owner's retention policy removes them.
 One writer per table is assumed.
 """
 
