@@ -99,7 +99,8 @@ def incremental_rollup_refresh(spark: SparkSession, data_dir: str, work_dir: str
             .select("series", hour_bucket("ts").alias("bucket"))
             .distinct()
         )
-        in_touched = join_derived(landed.withColumn("bucket", hour_bucket("ts")), touched, ["series", "bucket"], "left_semi")
+        with_bucket = landed.withColumn("bucket", hour_bucket("ts"))
+        in_touched = join_derived(with_bucket, touched, ["series", "bucket"], "left_semi")
         fresh = rollup.hourly_rollup(in_touched.drop("bucket"))
         merge_into_hourly(
             spark, path, fresh, "replace", tag="refresh", sidecars={APPLIED: done.unionByName(fresh_ids)}

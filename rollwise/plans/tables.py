@@ -99,7 +99,10 @@ def snapshot_table(spark: SparkSession, data_dir: str, work_dir: str | None = No
     work = work_folder(spark, "snapshot_table", work_dir)
     db = job_database(spark, work)
     catalog.snapshot_table(src.landed_table(spark, data_dir), f"{db}.original_data", f"{db}.cleaned_data")
-    parts = [spark.table(f"{db}.{name}").select(F.lit(name).alias("tag"), "*") for name in ("cleaned_data", "original_data")]
+    parts = [
+        spark.table(f"{db}.{name}").select(F.lit(name).alias("tag"), "*")
+        for name in ("cleaned_data", "original_data")
+    ]
     return parts[0].unionByName(parts[1])
 
 

@@ -59,10 +59,13 @@ def append_unique(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    nulls = df.filter(any_null).select(*keys, F.lit("null_key").alias("reason"), F.lit(1).cast("long").alias("row_count"))
+    def reason(text: str):
+        return F.lit(text).alias("reason")
+
+    nulls = df.filter(any_null).select(*keys, reason("null_key"), F.lit(1).cast("long").alias("row_count"))
     counted = df.filter(~any_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
-    repeated = counted.filter(F.col("row_count") > 1).select(*keys, F.lit("repeated_in_batch").alias("reason"), "row_count")
-    already = join_derived(stored, counted, keys, "inner").select(*keys, F.lit("already_stored").alias("reason"), "row_count")
+    repeated = counted.filter(F.col("row_count") > 1).select(*keys, reason("repeated_in_batch"), "row_count")
+    already = join_derived(stored, counted, keys, "inner").select(*keys, reason("already_stored"), "row_count")
     violations, found = materialize(nulls.unionByName(repeated).unionByName(already))
     if found == 0:
         append_rows(df, name)
