@@ -31,27 +31,42 @@ def _integral(df: DataFrame, value: str) -> bool:
     return isinstance(df.schema[value].dataType, T.IntegralType)
 
 
-def _limb_sums(value: str, keep: Column | None = None) -> list[Column]:
+def _limb_sums(value: str, keep: Column | None = None, weight: str | None = None) -> list[Column]:
     """Aggregates whose recombination gives the exact sum and sum of squares
-    of ``value`` over the rows where ``keep`` holds (all rows when None)."""
+    of ``value`` over the rows where ``keep`` holds (all rows when None), each
+    row counted ``weight`` times when given."""
     v = F.col(value).cast("long")
     if keep is not None:
         v = F.when(keep, v)
     sq = v * v
+    w = F.col(weight).cast("long") if weight else None
+
+    def total(limb: Column) -> Column:
+        return F.sum(limb * w if w is not None else limb)
+
     parts = [
-        F.sum(F.shiftright(v, 16)).alias("_s1"),
-        F.sum(v.bitwiseAND(F.lit(_LIMB))).alias("_s0"),
+        total(F.shiftright(v, 16)).alias("_s1"),
+        total(v.bitwiseAND(F.lit(_LIMB))).alias("_s0"),
     ]
     for k in range(4):
-        limb = F.shiftrightunsigned(sq, 16 * k).bitwiseAND(F.lit(_LIMB))
-        parts.append(F.sum(limb).alias(f"_q{k}"))
+        parts.append(total(F.shiftrightunsigned(sq, 16 * k).bitwiseAND(F.lit(_LIMB))).alias(f"_q{k}"))
     return parts
 
 
-def moment_aggregates(value: str = "value", keep: Column | None = None) -> list[Column]:
+def moment_aggregates(value: str = "value", keep: Column | None = None, weight: str | None = None) -> list[Column]:
     """Aggregate expressions behind ``group_statistics`` for integer readings,
-    restricted to rows where ``keep`` holds.  Use with other aggregates in the
-    same ``agg`` and finish with ``statistics_from_moments``."""
+    restricted to rows where ``keep`` holds; with ``weight``, each input row
+    stands for that many readings (a histogram).  Use with other aggregates in
+    the same ``agg`` and finish with ``statistics_from_moments``."""
+    if weight is not None:
+        w = F.col(weight)
+        rows = F.sum(w if keep is None else F.when(keep, w))
+        vals = F.sum(F.when(F.col(value).isNotNull() if keep is None else keep & F.col(value).isNotNull(), w))
+        return [
+            F.coalesce(rows, F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(vals, F.lit(0)).cast("long").alias("values"),
+            *_limb_sums(value, keep, weight),
+        ]
     rows = F.count(F.lit(1)) if keep is None else F.count_if(keep)
     vals = F.count(value) if keep is None else F.count(F.when(keep, F.col(value)))
     return [rows.alias("rows"), vals.alias("values"), *_limb_sums(value, keep)]

@@ -1,13 +1,9 @@
 """Repeated per-series outlier removal until nothing more goes.
 
 Each round scores the rows left by the previous one, with statistics
-recomputed, and deletes every row sharing a flagged key.  A round's rows, with
-their flag and deletion marks, are written as Parquet to the job's folder in
-the shared checkpoint location: that cuts the lineage, so a lost executor
-recomputes one round rather than all of them, and the plan does not grow with
-the number of rounds.  One aggregate over the written round gives both the
-round's report and the next round's statistics, so each round reads the
-readings three times: to find flagged keys, to mark rows, to aggregate.
+recomputed, and deletes every row sharing a flagged key.  The rounds run on
+small count tables rather than on the readings (see ``repeated_removal``), so
+the readings are read a fixed number of times however many rounds it takes.
 
 A round may flag only rows that cannot be deleted, because their time is
 NULL and they share no key; such rows would be flagged again forever.  The
@@ -19,15 +15,15 @@ row, so the loop ends.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.functions.measures import flag_exceeds
 from rollwise.operators import outliers as ops
-from rollwise.operators.joins import join_derived
-from rollwise.operators.zscore import group_statistics, moment_aggregates, score_against, scoring
-from rollwise.operators.zscore import statistics_from_moments
+from rollwise.operators.joins import join_derived, materialize
+from rollwise.operators.zscore import moment_aggregates, scoring, statistics_from_moments
 from rollwise.plans.common import log, work_folder
 from rollwise.sources import samples as src
 
@@ -45,56 +41,113 @@ def repeated_removal(
     row.  Returns the rows left and, per round and series that lost rows, the
     rows flagged and removed.
 
-    ``max_rounds`` bounds the loop for callers that need a deadline; when it
-    stops the loop early, a warning says so.
+    A flag depends only on a reading's series and value, so the rounds run on
+    counts rather than rows:
+
+    * keys whose rows all hold one value (nearly all keys) become a histogram
+      of (series, value) -> rows: deleting such a key is deleting a flagged
+      value, wherever it occurs;
+    * keys holding different values (conflicting resends) keep their
+      (series, ts, value) -> rows, since one flagged value deletes the key;
+    * rows without a time are scored every round but never deleted, so they
+      are a fixed histogram.
+
+    The readings are read three times in all, whatever the number of rounds:
+    to summarize keys, to extract the few rows that need key-level handling,
+    and to drop dead values and keys at the end.  The small tables are
+    checkpointed every round, so each round's plan starts from them.  ``max_rounds`` bounds the loop for callers that
+    need a deadline; when it stops the loop early, a warning says so.
     """
     spark = samples.sparkSession
     work = work_folder(spark, "repeated_removal", work_dir)
-    current = samples.select("series", "ts", "value")
-    stats = group_statistics(current.filter(F.col("series").isNotNull()), ["series"])
+    rows = samples.select("series", "ts", "value")
+    scorable = rows.filter(F.col("series").isNotNull())
+    keyed = scorable.filter(F.col("ts").isNotNull())
+    per_key = keyed.groupBy("series", "ts").agg(
+        F.count(F.lit(1)).alias("n"), F.count("value").alias("nv"),
+        F.min("value").alias("lo"), F.max("value").alias("hi"),
+    )
+    per_key.write.parquet(f"{work}/keys")
+    per_key = spark.read.parquet(f"{work}/keys")
+    single = (F.col("nv") == 0) | ((F.col("nv") == F.col("n")) & (F.col("lo") == F.col("hi")))
+    values = per_key.filter(single).groupBy("series", F.col("lo").alias("value")).agg(F.sum("n").alias("rows"))
+    values, _ = materialize(values)
+    mixed, mixed_count = materialize(per_key.filter(~single).select(*ops.KEY))
+    conflicted, _ = materialize(
+        join_derived(keyed, mixed, ops.KEY, "left_semi", known_rows=mixed_count)
+        .groupBy("series", "ts", "value").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    timeless, _ = materialize(
+        scorable.filter(F.col("ts").isNull()).groupBy("series", "value").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    # Series only drop out across rounds, so this count bounds every round's
+    # statistics table and decides how it is joined.
+    series_count = (
+        values.select("series").unionByName(conflicted.select("series")).unionByName(timeless.select("series"))
+        .distinct().count()
+    )
+    cached = []
+    dead_values = [spark.createDataFrame([], "series int, value int")]
+    dead_keys = [spark.createDataFrame([], "series int, ts timestamp_ntz")]
     reports = []
-    groups = None
     round_no = 0
     while max_rounds is None or round_no < max_rounds:
         round_no += 1
-        scored = score_against(current, scoring(stats, ["series"]), known_rows=groups).withColumn(
-            "_flag", flag_exceeds("z_score", threshold)
-        )
-        keys = ops.flagged_keys(scored.filter("_flag")).withColumn("_hit", F.lit(True))
-        marked = join_derived(scored, keys, ops.KEY, "left").select(
-            "series", "ts", "value", "_flag", F.col("_hit").isNotNull().alias("_hit")
+        counts = values.unionByName(conflicted.groupBy("series", "value").agg(F.sum("rows").alias("rows")))
+        counts = counts.unionByName(timeless)
+        stats = statistics_from_moments(
+            counts.groupBy("series").agg(*moment_aggregates("value", weight="rows")), ["series"]
         )
-        path = f"{work}/round_{round_no:05d}"
-        marked.write.parquet(path)
-        marked = spark.read.parquet(path)
+        # The round's small tables are cached: they feed the report, the next
+        # round's tables and the final delete.  Lost blocks are recomputed
+        # from the checkpointed tables they derive from.
+        scores = scoring(stats, ["series"]).cache()
+
+        def flagged(table: DataFrame) -> DataFrame:
+            z = (F.col("value").cast("double") - F.col("_mean")) / F.col("_sd")
+            joined = join_derived(table, scores, ["series"], "inner", known_rows=series_count)
+            return joined.filter(flag_exceeds(z, threshold)).drop("_mean", "_sd")
+
+        hit_values = flagged(values).cache()
+        hit_rows = flagged(conflicted).cache()
+        hit_keys = hit_rows.select(*ops.KEY).distinct().cache()
+        cached += [scores, hit_values, hit_rows, hit_keys]
+        gone = conflicted.join(hit_keys, ops.KEY, "left_semi")
         summary = (
-            marked.filter(F.col("series").isNotNull())
+            hit_values.select("series", F.col("rows").alias("flag"), F.col("rows").alias("gone"))
+            .unionByName(hit_rows.select("series", F.col("rows").alias("flag"), F.lit(0).cast("long").alias("gone")))
+            .unionByName(gone.select("series", F.lit(0).cast("long").alias("flag"), F.col("rows").alias("gone")))
+            .unionByName(flagged(timeless).select("series", F.col("rows").alias("flag"), F.lit(0).cast("long").alias("gone")))
             .groupBy("series")
-            .agg(
-                F.count_if("_flag").alias("flagged"),
-                F.count_if("_hit").alias("removed"),
-                *moment_aggregates("value", keep=~F.col("_hit")),
-            )
-            .checkpoint(eager=True)
+            .agg(F.sum("flag").cast("long").alias("flagged"), F.sum("gone").cast("long").alias("removed"))
         )
-        removed, groups = summary.agg(F.sum("removed"), F.count(F.lit(1))).first()
-        removed = removed or 0
+        removed = summary.agg(F.sum("removed")).first()[0] or 0
         log.info("round %d removed %d rows", round_no, removed)
-        current = marked.filter(~F.col("_hit")).select("series", "ts", "value")
         if removed == 0:
             break
-        reports.append(
-            summary.filter(F.col("removed") > 0).select(
-                F.lit(round_no).alias("round"), "series", "flagged", "removed"
-            )
-        )
-        stats = statistics_from_moments(summary, ["series"])
+        reports.append(summary.filter(F.col("removed") > 0).select(
+            F.lit(round_no).alias("round"), "series", "flagged", "removed"
+        ))
+        dead_values += [hit_values.select("series", "value"), hit_rows.select("series", "value")]
+        dead_keys.append(hit_keys)
+        # The tables carried to the next round are written to the shared
+        # folder, so each round's plan starts from them.
+        values = values.join(hit_values.select("series", "value"), ["series", "value"], "left_anti").checkpoint(eager=True)
+        conflicted = conflicted.join(hit_keys, ops.KEY, "left_anti").checkpoint(eager=True)
     else:
         log.warning("stopped after %d rounds with rows still flagged", round_no)
+    dead_values, n_values = materialize(reduce(DataFrame.unionByName, dead_values).distinct())
+    dead_keys, n_keys = materialize(reduce(DataFrame.unionByName, dead_keys).distinct())
+    for df in cached:
+        df.unpersist()
+    timed = rows.filter(F.col("ts").isNotNull())
+    kept = join_derived(timed, dead_values, ["series", "value"], "left_anti", known_rows=n_values)
+    kept = join_derived(kept, dead_keys, ops.KEY, "left_anti", known_rows=n_keys)
+    remaining = kept.unionByName(rows.filter(F.col("ts").isNull()))
     rounds = spark.createDataFrame([], "round int, series int, flagged long, removed long")
     for r in reports:
         rounds = rounds.unionByName(r)
-    return RepeatedCleaning(remaining=current, rounds=rounds)
+    return RepeatedCleaning(remaining=remaining, rounds=rounds)
 
 
 def outlier_removal_fixpoint(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
