@@ -75,7 +75,7 @@ def count_out_of_band_by_series(df: DataFrame, low: float = 30, high: float = 50
 
 def sum_values(df: DataFrame) -> DataFrame:
     """One row: ``total``, NULL when no reading qualifies."""
-    return df.agg(F.sum("value").cast("long").alias("total"))
+    return df.agg(F.sum("value").alias("total"))
 
 
 def sum_before(df: DataFrame, key, end: str) -> DataFrame:

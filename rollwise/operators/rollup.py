@@ -35,14 +35,15 @@ def with_bucket(df: DataFrame, ts: str = "ts") -> DataFrame:
 def hourly_rollup(samples: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
     """Minimum, maximum, average, total and count per series and clock hour.
 
-    Rows with a NULL series or time are left out.  ``names`` renames output
-    columns, e.g. ``CONFIGURED_ROLLUP_NAMES``.
+    Rows with a NULL series or time are left out.  Totals keep Spark's sum
+    type: 64-bit for integer readings, decimal for decimal ones.  ``names``
+    renames output columns, e.g. ``CONFIGURED_ROLLUP_NAMES``.
     """
     rows = samples.filter(F.col("series").isNotNull() & F.col("ts").isNotNull())
     agg = rows.groupBy("series", hour_bucket("ts").alias("bucket")).agg(
         F.min("value").alias("minimum"),
         F.max("value").alias("maximum"),
-        F.sum("value").cast("long").alias("total"),
+        F.sum("value").alias("total"),
         F.count("value").alias("n"),
     )
     out = agg.withColumn("average", mean_or_null("total", "n")).select(*ROLLUP_COLUMNS)
