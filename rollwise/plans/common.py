@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,9 @@ def work_folder(spark: SparkSession, job: str, work_dir: str | None) -> str:
 
 
 def database_name(work: str) -> str:
-    """A database name unique to one work folder."""
-    tail = work.rstrip("/").rsplit("/", 1)[-1]
-    return "rollwise_" + "".join(ch if ch.isalnum() else "_" for ch in tail)[:40]
+    """A database name unique to one work folder: its last part, readable,
+    plus a hash of the whole path, so folders with the same last part do not
+    share a database."""
+    path = work.rstrip("/")
+    tail = "".join(ch if ch.isalnum() else "_" for ch in path.rsplit("/", 1)[-1])[:32]
+    return f"rollwise_{tail}_{hashlib.sha1(path.encode()).hexdigest()[:10]}"
