@@ -23,6 +23,7 @@ MODULES = ("quality", "cleaning", "hourly", "tables", "generation", "repeated",
 
 
 def find_job(name: str):
+    """The ``rollwise.plans`` function named ``name`` that takes ``(spark, data_dir)``."""
     for module_name in MODULES:
         module = importlib.import_module(f"rollwise.plans.{module_name}")
         fn = getattr(module, name, None)
@@ -34,6 +35,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m rollwise", description=__doc__.split("\n\n")[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")

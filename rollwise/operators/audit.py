@@ -57,10 +57,12 @@ def preview_rollup(rollup: DataFrame, n: int = 10) -> DataFrame:
 # Counts ---------------------------------------------------------------------
 
 def count_rows(df: DataFrame) -> DataFrame:
+    """One row: the number of rows, repeats and NULLs included."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def count_out_of_band(df: DataFrame, low: float = 30, high: float = 50) -> DataFrame:
+    """One row: readings strictly outside ``[low, high]``; NULL readings are neither."""
     return df.agg(F.count_if(out_of_band("value", low, high)).alias("out_of_band"))
 
 
@@ -79,14 +81,17 @@ def sum_values(df: DataFrame) -> DataFrame:
 
 
 def sum_before(df: DataFrame, key, end: str) -> DataFrame:
+    """One row: the sum of one series' readings strictly before ``end``."""
     return sum_values(filter_before(df, key, end))
 
 
 def sum_time_range(df: DataFrame, key, start: str, end: str) -> DataFrame:
+    """One row: the sum of one series' readings with ``start <= ts <= end``."""
     return sum_values(filter_time_range(df, key, start, end))
 
 
 def distinct_series(df: DataFrame) -> DataFrame:
+    """Each series present once, NULL included when present."""
     return df.select("series").distinct()
 
 

@@ -37,10 +37,12 @@ def outliers(scored: DataFrame, threshold: float = 1) -> DataFrame:
 
 
 def outliers_global(df: DataFrame, threshold: float = 1, nulls: str = "propagate") -> DataFrame:
+    """Rows whose whole-table z-score exceeds ``threshold``, with ``z_score``."""
     return outliers(zscore_global(df, nulls), threshold)
 
 
 def outliers_by_series(df: DataFrame, threshold: float = 1, nulls: str = "propagate") -> DataFrame:
+    """Rows whose per-series z-score exceeds ``threshold``, with ``z_score``."""
     return outliers(zscore_by_series(df, nulls), threshold)
 
 
@@ -122,8 +124,10 @@ def remove_outliers(
 
 
 def remove_outliers_global(df: DataFrame, threshold: float = 1, nulls: str = "propagate") -> Cleaning:
+    """One keyed-delete pass against whole-table statistics."""
     return remove_outliers(df, "global", threshold, nulls)
 
 
 def remove_outliers_by_series(df: DataFrame, threshold: float = 1, nulls: str = "propagate") -> Cleaning:
+    """One keyed-delete pass against each series' own statistics."""
     return remove_outliers(df, "series", threshold, nulls)

@@ -21,10 +21,12 @@ from rollwise.sources import staged
 
 
 def zscore_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed sample with its z-score against the whole table."""
     return _zscore_global(src.landed_samples(spark, data_dir))
 
 
 def zscore_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed sample with its z-score against its own server."""
     return _zscore_by_series(src.landed_samples(spark, data_dir))
 
 
@@ -43,14 +45,17 @@ def series_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outliers_global(spark: SparkSession, data_dir: str, threshold: float = 1) -> DataFrame:
+    """Landed samples flagged by the whole-table test."""
     return ops.outliers_global(src.landed_samples(spark, data_dir), threshold)
 
 
 def outliers_by_series(spark: SparkSession, data_dir: str, threshold: float = 1) -> DataFrame:
+    """Landed samples flagged by the per-server test."""
     return ops.outliers_by_series(src.landed_samples(spark, data_dir), threshold)
 
 
 def outliers_by_series_omit_nulls(spark: SparkSession, data_dir: str, threshold: float = 1) -> DataFrame:
+    """Per-server outliers with NULL readings left out of the statistics."""
     return ops.outliers_by_series(src.landed_samples(spark, data_dir), threshold, nulls="omit")
 
 

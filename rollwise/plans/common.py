@@ -13,6 +13,7 @@ log = logging.getLogger("rollwise")
 
 
 def work_folder(spark: SparkSession, job: str, work_dir: str | None) -> str:
+    """``work_dir`` when given, else a fresh folder for ``job`` in the shared root."""
     return work_dir.rstrip("/") if work_dir else new_work_dir(spark, job)
 
 

@@ -41,12 +41,14 @@ def generate_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generated_year(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The generated year typed like the landed samples' role columns."""
     types = _sample_types(spark, data_dir)
     rows = gen.generate_samples(gen.generate_time_grid(spark), seed=seed)
     return rows.select(*[F.col(c).cast(types[c]).alias(c) for c in ("series", "ts", "value")])
 
 
 def generate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings for the standard load-test grid, seed 42."""
     return generated_year(spark, data_dir)
 
 

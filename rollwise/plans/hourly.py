@@ -19,10 +19,12 @@ from rollwise.sources import staged
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rollup of the landed samples."""
     return rollup.hourly_rollup(src.landed_samples(spark, data_dir))
 
 
 def profile_from_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-of-day profile straight from the landed samples."""
     return rollup.profile_from_samples(src.landed_samples(spark, data_dir))
 
 
@@ -70,6 +72,7 @@ def upsert_into_hourly(spark: SparkSession, data_dir: str, work: str, batch: Dat
 
 
 def hourly_rollup_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Upsert the landed rollup into the job's hourly table; reruns leave the same table."""
     work = work_folder(spark, "hourly_rollup_upsert", work_dir)
     batch = rollup.hourly_rollup(src.landed_samples(spark, data_dir))
     return upsert_into_hourly(spark, data_dir, work, batch, "upsert")

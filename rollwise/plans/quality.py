@@ -32,38 +32,46 @@ def project_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_series(spark: SparkSession, data_dir: str, series=SERIES) -> DataFrame:
+    """Landed samples of one server, repeats and NULL readings kept."""
     return audit.filter_series(src.landed_samples(spark, data_dir), series)
 
 
 def filter_out_of_band(spark: SparkSession, data_dir: str, low: float = 30, high: float = 50) -> DataFrame:
+    """Landed samples whose reading lies strictly outside the band."""
     return audit.filter_out_of_band(src.landed_samples(spark, data_dir), low, high)
 
 
 def filter_before(spark: SparkSession, data_dir: str, series=SERIES, end: str = FIRST_HOUR_END) -> DataFrame:
+    """One server's landed samples strictly before ``end``."""
     return audit.filter_before(src.landed_samples(spark, data_dir), series, end)
 
 
 def filter_time_range(
     spark: SparkSession, data_dir: str, series=SERIES, start: str = SECOND_HOUR[0], end: str = SECOND_HOUR[1]
 ) -> DataFrame:
+    """One server's landed samples in a range closed at both ends."""
     return audit.filter_time_range(src.landed_samples(spark, data_dir), series, start, end)
 
 
 def sum_before(spark: SparkSession, data_dir: str, series=SERIES, end: str = FIRST_HOUR_END) -> DataFrame:
+    """Sum of one server's readings strictly before ``end``."""
     return audit.sum_before(src.landed_samples(spark, data_dir), series, end)
 
 
 def sum_time_range(
     spark: SparkSession, data_dir: str, series=SERIES, start: str = SECOND_HOUR[0], end: str = SECOND_HOUR[1]
 ) -> DataFrame:
+    """Sum of one server's readings in a closed range."""
     return audit.sum_time_range(src.landed_samples(spark, data_dir), series, start, end)
 
 
 def lookup_bucket(spark: SparkSession, data_dir: str, series=SERIES, bucket: str = LOOKUP_BUCKET) -> DataFrame:
+    """Stored total and count of one server's hourly bucket: zero or one row."""
     return audit.lookup_bucket(src.stored_hourly(spark, data_dir), series, bucket)
 
 
 def preview_rollup(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` stored buckets by server, then hour."""
     return audit.preview_rollup(src.stored_hourly(spark, data_dir), n)
 
 
@@ -86,31 +94,38 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_out_of_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed readings outside the band, every row counted."""
     return audit.count_out_of_band(src.landed_samples(spark, data_dir))
 
 
 def count_out_of_band_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-band readings per server; clean servers report 0."""
     return audit.count_out_of_band_by_series(src.landed_samples(spark, data_dir))
 
 
 def distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Servers present in the landed samples."""
     return audit.distinct_series(src.landed_samples(spark, data_dir))
 
 
 def data_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server: rows, NULL readings and times, repeats, out-of-band and pre-2024 rows."""
     landed = src.landed_samples(spark, data_dir, extra=("received_at", "batch_id"))
     return audit.data_quality_counts(landed)
 
 
 def duplicate_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Server-and-time keys held by several landed rows, with their distinct readings."""
     return audit.duplicate_sample_keys(src.landed_samples(spark, data_dir))
 
 
 def out_of_band_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and out-of-band readings per server and clock hour."""
     return rollup.out_of_band_hourly_counts(src.landed_samples(spark, data_dir))
 
 
 def keyed_store_vs_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server: keys in both tables, only stored, only landed, and disagreeing readings."""
     return audit.keyed_store_vs_landed(src.landed_samples(spark, data_dir), src.keyed_samples(spark, data_dir))
 
 
@@ -121,15 +136,18 @@ def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key violations the waiting batch would cause in the keyed store."""
     batch = src.keyed_samples(spark, data_dir, "sample_batch")
     return audit.validate_batch_keys(batch, src.keyed_samples(spark, data_dir))
 
 
 def hour_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed sample with the start of its clock hour."""
     return src.landed_samples(spark, data_dir).withColumn("bucket", bucket_of("ts"))
 
 
 def stale_bucket_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored buckets missing from, absent in or differing from a fresh rollup."""
     fresh = rollup.hourly_rollup(src.landed_samples(spark, data_dir))
     return audit.stale_bucket_report(src.stored_hourly(spark, data_dir), fresh)
 

@@ -113,11 +113,15 @@ def repeated_removal(
         hit_keys = hit_rows.select(*ops.KEY).distinct().cache()
         cached += [scores, hit_values, hit_rows, hit_keys]
         gone = conflicted.join(hit_keys, ops.KEY, "left_semi")
+        def part(table: DataFrame, flag, gone) -> DataFrame:
+            return table.select("series", flag.cast("long").alias("flag"), gone.cast("long").alias("gone"))
+
+        zero = F.lit(0)
         summary = (
-            hit_values.select("series", F.col("rows").alias("flag"), F.col("rows").alias("gone"))
-            .unionByName(hit_rows.select("series", F.col("rows").alias("flag"), F.lit(0).cast("long").alias("gone")))
-            .unionByName(gone.select("series", F.lit(0).cast("long").alias("flag"), F.col("rows").alias("gone")))
-            .unionByName(flagged(timeless).select("series", F.col("rows").alias("flag"), F.lit(0).cast("long").alias("gone")))
+            part(hit_values, F.col("rows"), F.col("rows"))
+            .unionByName(part(hit_rows, F.col("rows"), zero))
+            .unionByName(part(gone, zero, F.col("rows")))
+            .unionByName(part(flagged(timeless), F.col("rows"), zero))
             .groupBy("series")
             .agg(F.sum("flag").cast("long").alias("flagged"), F.sum("gone").cast("long").alias("removed"))
         )
@@ -132,7 +136,8 @@ def repeated_removal(
         dead_keys.append(hit_keys)
         # The tables carried to the next round are written to the shared
         # folder, so each round's plan starts from them.
-        values = values.join(hit_values.select("series", "value"), ["series", "value"], "left_anti").checkpoint(eager=True)
+        values = values.join(hit_values.select("series", "value"), ["series", "value"], "left_anti")
+        values = values.checkpoint(eager=True)
         conflicted = conflicted.join(hit_keys, ops.KEY, "left_anti").checkpoint(eager=True)
     else:
         log.warning("stopped after %d rounds with rows still flagged", round_no)

@@ -34,6 +34,7 @@ PROFILE_SCHEMA = T.StructType(
 
 
 def job_database(spark: SparkSession, work: str) -> str:
+    """The job's catalog database, kept in its work folder."""
     db = database_name(work)
     catalog.ensure_database(spark, db, f"{work}/warehouse")
     return db
@@ -117,6 +118,7 @@ def refresh_profile_table(spark: SparkSession, table: str, hourly: DataFrame) ->
 
 
 def hour_of_day_profile_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rebuild the profile table from the stored hourly table."""
     work = work_folder(spark, "hour_of_day_profile_refresh", work_dir)
     db = job_database(spark, work)
     return refresh_profile_table(spark, f"{db}.profile", src.stored_hourly(spark, data_dir))

@@ -22,11 +22,13 @@ def quote(name: str) -> str:
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the database (at ``location`` when given) unless it exists."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows ``name``."""
     return spark.catalog.tableExists(name)
 
 
@@ -107,4 +109,5 @@ def drop_table(spark: SparkSession, name: str, if_exists: bool = False) -> None:
 
 
 def column_names(spark: SparkSession, name: str) -> str:
+    """The table's column names, comma-separated, in order."""
     return ",".join(spark.table(name).columns)

@@ -63,6 +63,7 @@ SAMPLE_SCHEMA = T.StructType(
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -121,6 +122,7 @@ def landed_samples(spark: SparkSession, data_dir: str, extra: tuple[str, ...] =
 
 
 def keyed_table(spark: SparkSession, data_dir: str, name: str = "keyed_samples") -> DataFrame:
+    """The keyed store (or a batch for it) with its declared schema."""
     return read_declared(spark, table_path(data_dir, name), KEYED_SCHEMA)
 
 
@@ -149,6 +151,7 @@ def stored_rollup(hourly: DataFrame) -> DataFrame:
 
 
 def stored_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``compact_hourly`` in rollup roles."""
     return stored_rollup(hourly_table(spark, data_dir))
 
 

@@ -116,6 +116,7 @@ def _live_paths(spark: SparkSession, path: str, partitions: set[str] | None) ->
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether anything was ever committed at ``path``."""
     return bool(_committed(spark, path))
 
 
