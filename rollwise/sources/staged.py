@@ -115,6 +115,11 @@ def _live_paths(spark: SparkSession, path: str, partitions: set[str] | None) ->
     return [newest[k] for k in keys]
 
 
+def live_patches(spark: SparkSession, path: str) -> int:
+    """Patches committed since the latest base: what a reader must layer."""
+    return sum(1 for e in _live(_committed(spark, path)) if e.kind == "patch")
+
+
 def has_table(spark: SparkSession, path: str) -> bool:
     """Whether anything was ever committed at ``path``."""
     return bool(_committed(spark, path))

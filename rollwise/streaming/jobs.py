@@ -26,11 +26,14 @@ from pyspark.sql import types as T
 from rollwise.functions.measures import mean_or_null, out_of_band
 from rollwise.functions.time import hour_bucket
 from rollwise.operators import rollup
-from rollwise.plans.hourly_store import merge_into_hourly, read_hourly, seed_hourly
+from rollwise.plans.hourly_store import compact_hourly, merge_into_hourly, read_hourly, seed_hourly
 from rollwise.sources import samples as src
 from rollwise.sources import staged
 
 FILES_PER_TRIGGER = 1
+# Patches a stream lets pile up on its hourly table before folding them into
+# a new base, which keeps the listing each reader does short.
+COMPACT_AFTER = 100
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
@@ -85,9 +88,14 @@ def _once_per_epoch(path: str, apply: Callable[[DataFrame, int], DataFrame]) ->
     return handle
 
 
-def _merge_once_per_epoch(path: str, how: str, extremes: str = "replace") -> Callable[[DataFrame, int], None]:
+def _merge_once_per_epoch(
+    path: str, how: str, extremes: str = "replace", compact_after: int = COMPACT_AFTER
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges the micro-batch's rollup rows
-    into the period-partitioned hourly table at ``path``, once per epoch."""
+    into the period-partitioned hourly table at ``path``, once per epoch, and
+    compacts the table once ``compact_after`` patches have piled up.
+    Compaction leaves the rows unchanged, so a replayed epoch is still
+    recognised by its tag and skipped."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -95,6 +103,8 @@ def _merge_once_per_epoch(path: str, how: str, extremes: str = "replace") -> Cal
         if tag in staged.committed_tags(spark, path):
             return
         merge_into_hourly(spark, path, batch, how, tag, extremes=extremes)
+        if staged.live_patches(spark, path) >= compact_after:
+            compact_hourly(spark, path, tag=f"compact.epoch{epoch}")
 
     return handle
 
@@ -107,7 +117,9 @@ def sample_append(spark: SparkSession, landing: str, table: str, checkpoint: str
     return spark.read.parquet(table)
 
 
-def hourly_rollup(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+def hourly_rollup(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, compact_after: int = COMPACT_AFTER
+) -> DataFrame:
     """Keep the hourly rollup current: each micro-batch emits the buckets it
     changed, whole, and they replace their rows in the table."""
     stream = landed_stream(stream_session(spark), landing)
@@ -124,13 +136,14 @@ def hourly_rollup(spark: SparkSession, landing: str, table: str, checkpoint: str
         .select(*src.ROLLUP_COLUMNS)
     )
 
-    sink = _merge_once_per_epoch(table, "replace")
+    sink = _merge_once_per_epoch(table, "replace", compact_after=compact_after)
     _run(buckets.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     return read_hourly(spark, table)
 
 
 def accumulate(
-    spark: SparkSession, landing: str, stored: DataFrame, table: str, checkpoint: str, extremes: str = "merge"
+    spark: SparkSession, landing: str, stored: DataFrame, table: str, checkpoint: str, extremes: str = "merge",
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Add each micro-batch's hourly rollup onto the stored hourly table.
 
@@ -140,7 +153,7 @@ def accumulate(
     """
     seed_hourly(spark, table, lambda: stored.select(*src.ROLLUP_COLUMNS))
     stream = landed_stream(stream_session(spark), landing)
-    merge_batch = _merge_once_per_epoch(table, "accumulate", extremes)
+    merge_batch = _merge_once_per_epoch(table, "accumulate", extremes, compact_after)
 
     def add(batch: DataFrame, epoch: int) -> None:
         merge_batch(rollup.hourly_rollup(batch), epoch)

@@ -61,7 +61,8 @@ def test_accumulate_applies_each_batch_once(spark, tmp_path):
         rows = landed_rows(batch, start=batch * 2)
         all_rows += rows
         land(spark, landing, batch, rows)
-        out = jobs.accumulate(spark, landing, empty, f"{work}/hourly", f"{work}/cp", "merge")
+        # Compacting after every second patch must not change the result.
+        out = jobs.accumulate(spark, landing, empty, f"{work}/hourly", f"{work}/cp", "merge", compact_after=2)
     expected = rollup.hourly_rollup(samples(spark, [(s, t, v) for s, v, t, _, _ in all_rows]))
     cols = ["series", "bucket", "minimum", "maximum", "total", "n"]
     assert table(out, cols) == table(expected, cols)
