@@ -28,8 +28,10 @@ def find_job(name: str):
         module = importlib.import_module(f"rollwise.plans.{module_name}")
         fn = getattr(module, name, None)
         if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            # A job needs nothing beyond the session and the data folder.
+            if names[:2] == ["spark", "data_dir"] and all(p.default is not p.empty for p in params[2:]):
                 return fn
     raise SystemExit(f"unknown job {name!r}")
 

@@ -18,3 +18,6 @@ def test_resumes_in_a_work_dir(spark, data_root, tmp_path):
 def test_unknown_job():
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+    # A helper that needs more than the data folder is not a job.
+    with pytest.raises(SystemExit):
+        find_job("upsert_into_hourly")
