@@ -153,15 +153,29 @@ def _sequences(seen: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
             yield seen[starts[i:i + 4096, None] + np.arange(size)]
 
 
-def baum_welch(train: DataFrame, model: Model) -> Model:
+def encode_texts(train: DataFrame, model: Model) -> DataFrame:
+    """The symbols of each text, so that training rounds need not read words."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, seen, first = _encode(model, batch.column(0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(seen.astype(np.int32)))],
+                names=["symbols"])
+
+    return train.select("text").mapInArrow(encode, "symbols array<int>")
+
+
+def baum_welch(encoded: DataFrame, model: Model) -> Model:
     """One round: expected counts from every text, added up by Spark."""
     states = len(model.start)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.zeros(states), np.zeros((states, states)), np.zeros_like(model.emit)]
         for batch in batches:
-            _, seen, first = _encode(model, batch.column(0))
-            for block in _sequences(seen, first):
+            texts = batch.column(0)
+            first = np.concatenate([[0], np.cumsum(np.asarray(texts.value_lengths()))])
+            for block in _sequences(np.asarray(texts.flatten()), first):
                 for total, part in zip(sums, expected_counts(model, block), strict=True):
                     total += part
         table = np.vstack([sums[0], sums[1], sums[2]])
@@ -172,7 +186,7 @@ def baum_welch(train: DataFrame, model: Model) -> Model:
 
     columns = [f"s{s}" for s in range(states)]
     schema = ", ".join(["row int", *(f"{c} double" for c in columns)])
-    added = train.select("text").mapInArrow(expect, schema).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns))
+    added = encoded.mapInArrow(expect, schema).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns))
     found = added.toArrow()
     table = np.zeros((1 + states + len(model.emit), states))
     if found.num_rows:
@@ -222,8 +236,9 @@ def score_texts(
     if rest.num_rows:
         of_class[np.asarray(rest["kind"])] += np.asarray(rest["n"]) + SMOOTHING * np.asarray(rest["v"])
     model = first_model(words[order], np.concatenate([of_class, np.asarray(head["n"])[order]]), states)
+    encoded = materialise(encode_texts(train, model), "symbols")
     for _ in range(rounds if n_train else 0):
-        model = baum_welch(train, model)
+        model = baum_welch(encoded, model)
 
     base = np.concatenate([np.zeros(CLASSES), np.log10(model.counts[CLASSES:] + SMOOTHING)])
     within = np.concatenate([np.log10(of_class), np.zeros(len(words))])
