@@ -137,13 +137,16 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED
         "windows",
     )
     place = F.struct("doc_id", "at")
-    first = (
+    first = materialise(
         windows.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where(F.col("first") != F.col("last")).select("content", "first")
+        .where(F.col("first") != F.col("last")).select("content", "first"),
+        "first_windows",
     )
-    partly = windows.join(first, "content").where(place != F.col("first")).select("doc_id", "at", F.lit(window).alias("size"))
+    partly = windows.join(first, "content").where(place != F.col("first")).select(
+        "doc_id", "at", F.lit(window).alias("size"))
     packed = F.shiftleft(F.col("at").cast("bigint"), 16) + F.col("size")
-    return later.unionByName(partly).groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
+    return materialise(
+        later.unionByName(partly).groupBy("doc_id").agg(F.collect_list(packed).alias("spans")), "spans")
 
 
 def merge_spans(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,17 +7,26 @@ from pyspark.sql import functions as F
 
 from rollwise.session import new_work_dir
 
+# Lets Spark delete a query's shuffle files as soon as the query has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and reread it.
 
     What follows starts from files that every executor can read, so a lost
     executor costs no more than its running tasks, and nothing upstream is
-    computed twice.
+    computed twice.  The shuffle files behind the table are no longer needed
+    once it is written, so they do not add up over the steps of a job.
     """
     spark = df.sparkSession
     path = f"{new_work_dir(spark, 'llm')}/{name}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
