@@ -49,9 +49,11 @@ def repeated_lines(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
     """(doc_id, starts): the windows of each document that came up earlier."""
     windows = materialise(line_windows(docs, lines), "line_windows")
     place = F.struct("doc_id", "line")
-    first = (
+    # Written before the join, so that Spark can split a very common window.
+    first = materialise(
         windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where(F.col("first") != F.col("last")).select("window", "first")
+        .where(F.col("first") != F.col("last")).select("window", "first"),
+        "first_windows",
     )
     return (
         windows.join(first, "window").where(place != F.col("first"))

@@ -67,7 +67,8 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     and a class with too many of them has no partner.
     """
     values = classes.select("id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    rare = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    # Written before the join, so that Spark can split a very common value.
+    rare = materialise(values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"), "shared_values")
     needed = F.ceil(F.col("size") * LEAST_SHARED)
     own = F.col("size") - F.size("shared")
     lists = materialise(
@@ -79,9 +80,10 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
         .select("id", "n_shared", F.col("entry.value").alias("value")),
         "lists",
     )
-    leader = lists.groupBy("value").agg(F.max(F.struct("n_shared", -F.col("id"))).alias("top"))
+    top = F.max(F.struct("n_shared", -F.col("id"))).alias("top")
+    leader = lists.groupBy("value").agg(top).select("value", (-F.col("top.col2")).alias("leader"))
     return (
-        lists.join(leader.select("value", (-F.col("top.col2")).alias("leader")), "value")
+        lists.join(materialise(leader, "leaders"), "value")
         .where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     )
 

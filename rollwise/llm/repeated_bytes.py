@@ -118,7 +118,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     runs = seed_runs(docs, window, seed)
-    again = runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    # Written before the join, so that Spark can split a seed with very many runs.
+    again = materialise(runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "seeds")
     runs = materialise(runs.join(again, "seed"), "runs")
     place = F.struct("doc_id", "at", "size")
     classes = materialise(
