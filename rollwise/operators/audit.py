@@ -262,7 +262,7 @@ def keyed_store_gap_report(stored: DataFrame, step_seconds: int = 300) -> DataFr
     missing.  Keys are unique, so present ticks are a plain count."""
     first, last = F.min("ts"), F.max("ts")
     agg = stored.filter(F.col("ts").isNotNull()).groupBy("series").agg(
-        first.alias("first_ts"), last.alias("last_ts"), F.count_distinct("ts").alias("present")
+        first.alias("first_ts"), last.alias("last_ts"), F.count("ts").alias("present")
     )
     span = F.timestamp_diff("SECOND", F.col("first_ts"), F.col("last_ts"))
     expected = (F.floor(span / F.lit(step_seconds)) + 1).cast("long")

@@ -84,14 +84,16 @@ def hourly_rollup_accumulate(spark: SparkSession, data_dir: str, work_dir: str |
     rule).
 
     Accumulating twice would double totals, so the step is recorded with the
-    table and a rerun with the same ``work_dir`` does not apply it again.
+    table under the landing's id: a rerun with the same ``work_dir`` does not
+    apply a landing again, and a new one is added.
     """
     work = work_folder(spark, "hourly_rollup_accumulate", work_dir)
     path = f"{work}/hourly"
     hourly_table(spark, data_dir, work)
-    if "accumulate" not in staged.committed_tags(spark, path):
+    tag = f"accumulate.{src.landing_id(spark, data_dir, 'qos_samples')}"
+    if tag not in staged.committed_tags(spark, path):
         batch = rollup.hourly_rollup(src.landed_samples(spark, data_dir))
-        merge_into_hourly(spark, path, batch, "accumulate", "accumulate", extremes="replace")
+        merge_into_hourly(spark, path, batch, "accumulate", tag, extremes="replace")
     return read_hourly(spark, path)
 
 
@@ -138,18 +140,20 @@ def restart_safe_deployed_chain(spark: SparkSession, data_dir: str, work_dir: st
 def _clean_rollup_upsert(
     spark: SparkSession, data_dir: str, work: str, threshold: float, copy_samples: bool
 ) -> DataFrame:
-    samples = src.landed_samples(spark, data_dir)
+    landed, landing = src.landed_samples(spark, data_dir), src.landing_id(spark, data_dir, "qos_samples")
+    samples = landed
     if copy_samples:
-        samples = staged.run_once(spark, f"{work}/samples", "load", lambda: samples)
+        samples = staged.run_once(spark, f"{work}/samples", f"load.{landing}", lambda: landed)
 
     def clean() -> DataFrame:
         cleaning = outliers.remove_outliers_global(samples, threshold)
         log.info("clean: %d rows flagged at threshold %s", cleaning.flagged_count(), threshold)
         return cleaning.cleaned
 
-    cleaned = staged.run_once(spark, f"{work}/cleaned_samples", "clean", clean)
-    batch = staged.run_once(spark, f"{work}/rollup", "rollup", lambda: rollup.hourly_rollup(cleaned))
+    cleaned = staged.run_once(spark, f"{work}/cleaned_samples", f"clean.{landing}", clean)
+    batch = staged.run_once(spark, f"{work}/rollup", f"rollup.{landing}",
+                            lambda: rollup.hourly_rollup(cleaned))
     hourly_table(spark, data_dir, work)
-    if "upsert" not in staged.committed_tags(spark, f"{work}/hourly"):
-        upsert_into_hourly(spark, data_dir, work, batch, "upsert")
+    if f"upsert.{landing}" not in staged.committed_tags(spark, f"{work}/hourly"):
+        upsert_into_hourly(spark, data_dir, work, batch, f"upsert.{landing}")
     return read_hourly(spark, f"{work}/hourly")

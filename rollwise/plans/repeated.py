@@ -14,6 +14,7 @@ row, so the loop ends.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,7 +36,7 @@ class RepeatedCleaning:
 
 
 def repeated_removal(
-    samples: DataFrame, threshold: float = 1, work_dir: str | None = None, max_rounds: int | None = None
+    samples: DataFrame, threshold: float = 1, work_dir: str | None = None
 ) -> RepeatedCleaning:
     """Per-series removal at ``threshold``, repeated until a round removes no
     row.  Returns the rows left and, per round and series that lost rows, the
@@ -55,8 +56,7 @@ def repeated_removal(
     The readings are read three times in all, whatever the number of rounds:
     to summarize keys, to extract the few rows that need key-level handling,
     and to drop dead values and keys at the end.  The small tables are
-    checkpointed every round, so each round's plan starts from them.  ``max_rounds`` bounds the loop for callers that
-    need a deadline; when it stops the loop early, a warning says so.
+    checkpointed every round, so each round's plan starts from them.
     """
     spark = samples.sparkSession
     work = work_folder(spark, "repeated_removal", work_dir)
@@ -67,8 +67,9 @@ def repeated_removal(
         F.count(F.lit(1)).alias("n"), F.count("value").alias("nv"),
         F.min("value").alias("lo"), F.max("value").alias("hi"),
     )
-    per_key.write.parquet(f"{work}/keys")
-    per_key = spark.read.parquet(f"{work}/keys")
+    keys = f"{work}/keys-{uuid.uuid4().hex}"  # a rerun starts afresh
+    per_key.write.parquet(keys)
+    per_key = spark.read.parquet(keys)
     single = (F.col("nv") == 0) | ((F.col("nv") == F.col("n")) & (F.col("lo") == F.col("hi")))
     values = per_key.filter(single).groupBy("series", F.col("lo").alias("value")).agg(F.sum("n").alias("rows"))
     values, _ = materialize(values)
@@ -91,7 +92,7 @@ def repeated_removal(
     dead_keys = [spark.createDataFrame([], "series int, ts timestamp_ntz")]
     reports = []
     round_no = 0
-    while max_rounds is None or round_no < max_rounds:
+    while True:
         round_no += 1
         counts = values.unionByName(conflicted.groupBy("series", "value").agg(F.sum("rows").alias("rows")))
         counts = counts.unionByName(timeless)
@@ -139,8 +140,6 @@ def repeated_removal(
         values = values.join(hit_values.select("series", "value"), ["series", "value"], "left_anti")
         values = values.checkpoint(eager=True)
         conflicted = conflicted.join(hit_keys, ops.KEY, "left_anti").checkpoint(eager=True)
-    else:
-        log.warning("stopped after %d rounds with rows still flagged", round_no)
     dead_values, n_values = materialize(reduce(DataFrame.unionByName, dead_values).distinct())
     dead_keys, n_keys = materialize(reduce(DataFrame.unionByName, dead_keys).distinct())
     for df in cached:

@@ -81,16 +81,19 @@ def append_keyed_samples(spark: SparkSession, data_dir: str, work_dir: str | Non
     store = f"{work}/keyed_store"
     stored = staged.run_once(spark, store, "seed", lambda: src.keyed_samples(spark, data_dir))
     batch = src.keyed_samples(spark, data_dir, "sample_batch")
+    tag = f"batch.{src.landing_id(spark, data_dir, 'sample_batch')}"
+    if tag in staged.committed_tags(spark, store):
+        return staged.read(spark, store)
     violations = staged.run_once(
-        spark, f"{work}/violations", "check", lambda: audit.validate_batch_keys(batch, stored)
+        spark, f"{work}/violations", tag, lambda: audit.validate_batch_keys(batch, stored)
     )
     problems = violations.count()
     if problems:
         log.warning("batch rejected: %d key violations", problems)
         for row in violations.groupBy("reason").count().collect():
             log.warning("  %s: %d", row["reason"], row["count"])
-    elif "batch" not in staged.committed_tags(spark, store):
-        staged.append(batch, store, tag="batch")
+    else:
+        staged.append(batch, store, tag=tag)
     return staged.read(spark, store)
 
 

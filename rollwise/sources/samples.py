@@ -7,6 +7,9 @@ total, n``.  These readers map the stored column names onto those roles.
 
 from __future__ import annotations
 
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,16 +65,35 @@ SAMPLE_SCHEMA = T.StructType(
 )
 
 
+# Files whose schema is read at the same time.
+FOOTERS_AT_ONCE = 16
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where table ``name`` lives in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table and fail unless it has every declared column with
-    the declared type.  Only the file footer is consulted for the check."""
+    """Read a Parquet table and fail unless each of its files has every declared
+    column with the declared type.
+
+    Spark takes a table's schema from one file and reads a column that another
+    file lacks as NULL.  So the footer of every file is consulted, several at a
+    time; no rows are read.
+    """
     df = spark.read.parquet(path)
-    found = {f.name: f.dataType for f in df.schema.fields}
+    files = df.inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        schemas = pool.map(lambda file: spark.read.parquet(file).schema, files if len(files) > 1 else [])
+        for file, found in zip(files, schemas, strict=False):
+            _check_declared(file, found, schema)
+    _check_declared(path, df.schema, schema)
+    return df.select(*[F.col(f.name) for f in schema.fields])
+
+
+def _check_declared(path: str, actual: T.StructType, schema: T.StructType) -> None:
+    found = {f.name: f.dataType for f in actual.fields}
     problems = []
     for field in schema.fields:
         if field.name not in found:
@@ -83,13 +105,18 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             )
     if problems:
         raise ValueError(f"{path}: " + "; ".join(problems))
-    return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-def scan_table(spark: SparkSession, source: str) -> DataFrame:
-    """A whole table by catalog name, or by Parquet path when ``source``
-    contains a slash."""
-    return spark.read.parquet(source) if "/" in source else spark.table(source)
+def landing_id(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short name for the present contents of tables: it changes when their
+    files do, so a step recorded under it runs once for each landing."""
+    digest = hashlib.sha256()
+    for name in names:
+        root = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
+            digest.update(f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:16]
 
 
 def project_samples(df: DataFrame, series: str, time: str, value: str) -> DataFrame:

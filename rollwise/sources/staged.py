@@ -4,7 +4,8 @@ Parquet files cannot be changed in place, and overwriting a folder while a job
 reads it destroys the data.  A staged table is a folder of *entries*; every
 write goes to a brand-new entry and becomes visible only once Spark's commit
 has written its ``_SUCCESS`` marker.  An entry is named
-``<seq>-<kind>-<tag>-<nonce>``:
+``<seq>-<kind>-<tag>-<nonce>``, followed by ``-by_<column>`` for a partitioned
+table:
 
 * ``kind`` is ``base`` (a full copy that replaces what came before),
   ``append`` (rows added to the latest base) or ``patch`` (complete new
@@ -38,7 +39,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_ENTRY = re.compile(r"^(\d{10})-(base|append|patch)-([A-Za-z0-9_.=]+)-([0-9a-f]{8})$")
+_ENTRY = re.compile(r"^(\d{10})-(base|append|patch)-([A-Za-z0-9_.=]+)-([0-9a-f]{8})(?:-by_(\w+))?$")
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,7 @@ class Entry:
     kind: str
     tag: str
     path: str
+    partition_by: str | None = None
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,7 +69,7 @@ def _committed(spark: SparkSession, path: str) -> list[Entry]:
         name = status.getPath().getParent().getName()
         m = _ENTRY.match(name)
         if m:
-            entries.append(Entry(int(m.group(1)), m.group(2), m.group(3), f"{path.rstrip('/')}/{name}"))
+            entries.append(Entry(int(m.group(1)), m.group(2), m.group(3), f"{path.rstrip('/')}/{name}", m.group(5)))
     entries.sort(key=lambda e: (e.seq, e.path))
     return entries
 
@@ -120,9 +122,14 @@ def live_patches(spark: SparkSession, path: str) -> int:
     return sum(1 for e in _live(_committed(spark, path)) if e.kind == "patch")
 
 
-def has_table(spark: SparkSession, path: str) -> bool:
-    """Whether anything was ever committed at ``path``."""
-    return bool(_committed(spark, path))
+def partition_column(spark: SparkSession, path: str) -> str | None:
+    """The partition column of the table at ``path``; None if nothing was ever
+    committed there.  Every entry names it, so any one that is left will do."""
+    entries = _committed(spark, path)
+    named = [e.partition_by for e in entries if e.partition_by]
+    if entries and not named:
+        raise ValueError(f"{path}: its entries do not tell how the table is partitioned")
+    return named[-1] if named else None
 
 
 def committed_tags(spark: SparkSession, path: str) -> set[str]:
@@ -167,6 +174,8 @@ def _write(
             if m:
                 seq = max(seq, int(m.group(1)) + 1)
     name = f"{seq:010d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
+    if partition_by:
+        name += f"-by_{partition_by}"
     target = f"{path.rstrip('/')}/{name}"
     for side, rows in (sidecars or {}).items():
         rows.write.mode("errorifexists").parquet(f"{target}/_{side}")
@@ -181,7 +190,7 @@ def _write(
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(target)
-    return Entry(seq, kind, tag, target)
+    return Entry(seq, kind, tag, target, partition_by)
 
 
 def replace(

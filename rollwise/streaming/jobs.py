@@ -34,6 +34,9 @@ FILES_PER_TRIGGER = 1
 # Patches a stream lets pile up on its hourly table before folding them into
 # a new base, which keeps the listing each reader does short.
 COMPACT_AFTER = 100
+# Spark skips landing files this much older than the newest one it has seen.
+# Every reading counts, however late, so the limit lies beyond any outage.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
@@ -56,6 +59,7 @@ def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int = FI
     raw = (
         spark.readStream.schema(src.LANDED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing)
     )
     return raw.select(

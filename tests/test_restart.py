@@ -19,7 +19,7 @@ def test_chain_resumes_after_a_stop(spark, data_root, work_dir, tmp_path):
     clean_run = table(hourly.restart_safe_deployed_chain(spark, d, str(tmp_path / "clean")))
     # Stop after the first stage: only the samples were loaded.
     from rollwise.sources import samples as src
-    staged.run_once(spark, f"{work_dir}/samples", "load", lambda: src.landed_samples(spark, d))
+    staged.run_once(spark, f"{work_dir}/samples", f"load.{src.landing_id(spark, d, 'qos_samples')}", lambda: src.landed_samples(spark, d))
     assert table(hourly.restart_safe_deployed_chain(spark, d, work_dir)) == clean_run
     assert table(hourly.restart_safe_deployed_chain(spark, d, work_dir)) == clean_run
     assert staged.read(spark, f"{work_dir}/samples").count() == src.landed_samples(spark, d).count()
