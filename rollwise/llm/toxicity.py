@@ -6,8 +6,9 @@ alternatives, which form a lattice, and the Viterbi algorithm finds the path
 that a character language model of the corpus finds likeliest.
 
 The restored words then give evidence: how much more often a word, or the stem
-it starts with, occurs in toxic than in other labelled documents.  A logistic
-regression turns a document's strongest evidence into a score.
+it starts with, occurs in toxic than in other labelled documents.  One such word
+can make a text toxic, so its strongest words count, and a logistic regression
+turns their evidence into a score.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -165,12 +166,12 @@ def feature_counts(training: DataFrame, restorer: Restorer) -> dict[str, tuple[i
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method with a small ridge."""
-    x, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
+    """Slope and offset of a logistic regression, by Newton's method with a small ridge."""
+    x, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - y) + 1e-2 * weights
-        bend = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(weights))
+        bend = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
         weights -= np.linalg.solve(bend, slope)
     return weights
 
@@ -211,21 +212,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
                     own = [_evidence(counts[f][0] - toxic, counts[f][1] - 1 + toxic, share)
                            for word in restorer.words(token) for f in features(word) if f in counts]
                     found[token] = max(own, default=0.0)
-                rows.append([float(toxic), *_strongest(found.values())])
-            columns = np.array(rows).reshape(-1, EVIDENCE + 1)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.T], names=names)
+                rows.append([float(toxic), _strongest(found.values())])
+            columns = np.array(rows).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.T], names=["y", "x"])
 
-    names = ["y", *(f"x{i}" for i in range(EVIDENCE))]
-    weights = np.zeros(EVIDENCE + 1)
+    weights = np.zeros(2)
     if learnt:
-        measured = training.select("text", "toxic").mapInArrow(measure, ", ".join(f"{n} double" for n in names)).toArrow()
-        weights = _fit(np.column_stack([np.asarray(measured[n]) for n in names[1:]]), np.asarray(measured["y"]))
+        measured = training.select("text", "toxic").mapInArrow(measure, "y double, x double").toArrow()
+        weights = _fit(np.asarray(measured["x"]), np.asarray(measured["y"]))
     evidence = {f: e for f, n in counts.items() if (e := _evidence(*n, share)) > 0}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
-            rows = np.zeros((batch.num_rows, EVIDENCE))
+            found = np.zeros(batch.num_rows)
             for i, text in enumerate(batch.column(1)):
                 own = tokens(text.as_py() or "")
                 if len(known) > 400_000:
@@ -233,14 +233,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
                 for token in own.difference(known):
                     known[token] = max((evidence.get(f, 0.0) for w in restorer.words(token) for f in features(w)),
                                        default=0.0)
-                rows[i] = _strongest(map(known.__getitem__, own))
-            chance = 1 / (1 + np.exp(-(rows @ weights[:-1] + weights[-1]))) if learnt else rows[:, 0] * 0
+                found[i] = _strongest(map(known.__getitem__, own))
+            chance = 1 / (1 + np.exp(-(weights[0] * found + weights[1]))) if learnt else found * 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(chance)], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double")
 
 
-def _strongest(evidence) -> list[float]:
-    top = sorted((e for e in evidence if e > 0), reverse=True)[:EVIDENCE]
-    return top + [0.0] * (EVIDENCE - len(top))
+def _strongest(evidence: Iterable[float]) -> float:
+    """The evidence of the strongest words together, on the scale of one word."""
+    return math.log(1 + sum(math.exp(e) for e in sorted((e for e in evidence if e > 0), reverse=True)[:EVIDENCE]))
