@@ -270,3 +270,27 @@ def keyed_store_gap_report(stored: DataFrame, step_seconds: int = 300) -> DataFr
         "series", "first_ts", "last_ts", expected.alias("expected"), F.col("present").cast("long").alias("present"),
         (expected - F.col("present")).cast("long").alias("missing"),
     )
+
+
+def landed_gap_report(samples: DataFrame, cadence: DataFrame) -> DataFrame:
+    """Per series, the readings due at its own cadence in 2024 and how many of
+    them are missing.
+
+    ``cadence`` has (series, cadence_us).  Readings collapse to ticks before
+    they are counted, so a busy series costs each task no more than its ticks.
+    Series without a positive cadence keep a row without counts.
+    """
+    start = wall_clock("2024-01-01")
+    timed = samples.where(F.col("series").isNotNull() & (F.col("ts") >= start) & (F.col("ts") < wall_clock("2025-01-01")))
+    step = F.when(F.col("cadence_us") > 0, F.col("cadence_us"))
+    tick = F.floor(F.timestamp_diff("MICROSECOND", start, F.col("ts")) / step)
+    ticks = (
+        timed.join(cadence.select(F.col("series").cast("int").alias("series"), "cadence_us"), "series", "left")
+        .groupBy("series", tick.alias("tick")).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    )
+    expected = F.max("tick") - F.min("tick") + 1
+    present = F.when(F.count("tick") > 0, F.count("tick"))
+    return ticks.groupBy("series").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        expected.alias("expected"), present.alias("present"), (expected - present).alias("missing"),
+    )

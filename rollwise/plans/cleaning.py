@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.functions.measures import flag_exceeds
+from rollwise.functions.time import hour_of_day, wall_clock
 from rollwise.operators import outliers as ops
 from rollwise.operators import rollup
 from rollwise.operators.joins import join_derived
@@ -152,3 +153,32 @@ def cleaned_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame
     removed: the flagship question."""
     cleaned = ops.remove_outliers_by_series(src.landed_samples(spark, data_dir), 1).cleaned
     return rollup.profile_from_samples(cleaned)
+
+
+def server_profile_drift(spark: SparkSession, data_dir: str, tolerance: float = 2) -> DataFrame:
+    """Hours of day at which a server's typical reading moved by more than
+    ``tolerance`` from the first half of 2024 to the second, after cleaning."""
+    cleaned = ops.remove_outliers_by_series(src.landed_samples(spark, data_dir), 1).cleaned
+    first = (F.col("ts") >= wall_clock("2024-01-01")) & (F.col("ts") < wall_clock("2024-07-01"))
+    second = (F.col("ts") >= wall_clock("2024-07-01")) & (F.col("ts") < wall_clock("2025-01-01"))
+
+    def mean(period):
+        value = F.when(period, F.col("value"))
+        return F.when(F.count(value) > 0, F.sum(value).cast("double") / F.count(value))
+
+    profile = cleaned.where(F.col("series").isNotNull() & (first | second)).groupBy(
+        "series", hour_of_day("ts").alias("hour_of_day")
+    ).agg(mean(first).alias("first_average"), mean(second).alias("second_average"))
+    shift = F.col("second_average") - F.col("first_average")
+    return profile.withColumn("shift", shift).where(flag_exceeds("shift", tolerance))
+
+
+def hours_off_profile(spark: SparkSession, data_dir: str, distance: float = 10) -> DataFrame:
+    """Clock hours whose mean reading lies more than ``distance`` from the
+    server's typical reading at that hour of day."""
+    landed = src.landed_samples(spark, data_dir)
+    typical = rollup.profile_from_samples(ops.remove_outliers_by_series(landed, 1).cleaned)
+    hours = rollup.hourly_rollup(landed).withColumn("hour_of_day", hour_of_day("bucket"))
+    compared = hours.join(typical, ["series", "hour_of_day"]).withColumn("off", F.col("average") - F.col("average_value"))
+    return compared.where(flag_exceeds("off", distance)).select(
+        "series", "bucket", "average", F.col("average_value").alias("typical"), "n")

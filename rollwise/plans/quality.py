@@ -160,3 +160,10 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_store_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing 5-minute ticks per server in the keyed store."""
     return audit.keyed_store_gap_report(src.keyed_samples(spark, data_dir), 300)
+
+
+def landed_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings missing per server at the cadence it is set to report with."""
+    cadence = spark.read.parquet(src.table_path(data_dir, "server_cadence"))
+    cadence = cadence.select(F.col("server_id").alias("series"), "cadence_us")
+    return audit.landed_gap_report(src.landed_samples(spark, data_dir), cadence)

@@ -8,7 +8,7 @@ from importlib import resources
 import duckdb
 import pandas as pd
 
-TABLES = ("qos_samples", "keyed_samples", "sample_batch", "compact_hourly")
+TABLES = ("qos_samples", "keyed_samples", "sample_batch", "compact_hourly", "server_cadence")
 
 
 def sql_text(name: str) -> str:
