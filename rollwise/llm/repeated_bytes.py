@@ -139,8 +139,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED
     )
     place = F.struct("doc_id", "at")
     first = materialise(
-        windows.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where(F.col("first") != F.col("last")).select("content", "first"),
+        windows.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        .where("n > 1").select("content", "first"),
         "first_windows",
     )
     partly = windows.join(first, "content").where(place != F.col("first")).select(
