@@ -3,10 +3,13 @@
 One hash function orders all shingles, and each document keeps its smallest
 values, the bottom-k sketch.  Documents with the same shingle set are one class
 from the start.  Inverted lists of the retained values bring classes together:
-in every list the members are held against one leader, the class that shares
-most of its values, instead of against each other.  The joint sketch of a pair
-estimates its similarity, and what may reach the threshold is verified on the
-full shingle sets.
+in every list the members are first held against one leader, the class that
+shares most of its values.  The joint sketch of a pair estimates its similarity,
+and what may reach the threshold is verified on the full shingle sets.
+
+That joins most groups.  Where a list still holds several groups, two members
+may be alike without being like the leader, so the members outside the list's
+largest group are compared with all others, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +37,9 @@ SKETCH_SIZE = 32
 # fifths on average; it shares less than this part once in ten million pairs.
 LEAST_SHARED = 0.4
 
+# Shingles in a block of documents that one task compares: 8 MB of hashes.
+BLOCK_SHINGLES = 1 << 20
+
 
 def sketches(docs: DataFrame, words: int = SHINGLE_WORDS, size: int = SKETCH_SIZE) -> DataFrame:
     """(doc_id, n_shingles, set_key, sketch) for each row of ``docs``.
@@ -57,9 +64,9 @@ def sketches(docs: DataFrame, words: int = SHINGLE_WORDS, size: int = SKETCH_SIZ
     )
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``classes`` (id, sketch): each class with the leader of
-    every list it is in.
+def inverted_lists(classes: DataFrame) -> DataFrame:
+    """(value, id, leader) for ``classes`` (id, sketch): the lists each class is
+    in, with the leader of each list.
 
     A pair above the threshold shares many retained values, so the rarest ones
     of each class suffice as its index entries: leaving out one value less than
@@ -82,10 +89,7 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     )
     top = F.max(F.struct("n_shared", -F.col("id"))).alias("top")
     leader = lists.groupBy("value").agg(top).select("value", (-F.col("top.col2")).alias("leader"))
-    return (
-        lists.join(materialise(leader, "leaders"), "value")
-        .where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    )
+    return materialise(lists.join(materialise(leader, "leaders"), "value").select("value", "id", "leader"), "led_lists")
 
 
 def estimate(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:
@@ -97,8 +101,9 @@ def estimate(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:
     return F.size(F.array_intersect(joint, shared)) / F.size(joint)
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of ids that reach the threshold on full sets."""
+def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(id, shingles): the whole shingle sets, as bytes, of the documents in
+    ``ids`` (doc_id)."""
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,6 +114,13 @@ def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int)
                     names=["id", "shingles"],
                 )
 
+    return join_derived(docs.select("doc_id", "text"), ids, ["doc_id"], "left_semi").mapInArrow(
+        whole_sets, "id bigint, shingles binary")
+
+
+def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of ids that reach the threshold on full sets."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -119,9 +131,7 @@ def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(i).filter(pa.array(keep, pa.bool_())) for i in (0, 1)], names=["a", "b"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = join_derived(docs.select("doc_id", "text"), ids, ["doc_id"], "left_semi").mapInArrow(
-        whole_sets, "id bigint, shingles binary")
+    sets = full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words)
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -129,6 +139,80 @@ def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int)
     )
 
 
+def links_in_block(strays: pd.DataFrame, members: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
+    """Links from ``strays`` to ``members`` (id, component, shingles) of other
+    components, one for each component that a stray reaches."""
+    sets = [np.frombuffer(s, np.uint64) for s in members["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    ids, components = members["id"].to_numpy(), members["component"].to_numpy()
+    for stray, component, own in zip(strays["id"], strays["component"], strays["shingles"], strict=True):
+        own = np.frombuffer(own, np.uint64)
+        first, last = np.searchsorted(shingles, own), np.searchsorted(shingles, own, "right")
+        n = last - first
+        places = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        shared = np.bincount(owner[places], minlength=len(sets))
+        alike = (100 * shared >= percent * (len(own) + sizes - shared)) & (components != component)
+        _, one_each = np.unique(components[alike], return_index=True)
+        yield from ((stray, other) for other in ids[alike][one_each])
+
+
+def links_past_leaders(
+    docs: DataFrame, lists: DataFrame, components: DataFrame, words: int, percent: int
+) -> DataFrame:
+    """Links (a, b) between members of a list that its leader has not joined.
+
+    ``lists`` is (value, id, leader) and ``components`` is (node, component) of
+    the links found with leaders.  A list whose members are one component needs
+    no work.  In each other list, the members outside the largest component are
+    the strays; blocks of them meet blocks of all members.
+    """
+    grouped = (
+        lists.where("id != leader").join(components, F.col("id") == F.col("node"), "left")
+        .select("value", "id", F.coalesce("component", "id").alias("component"))
+    )
+    mixed = materialise(
+        grouped.groupBy("value", "component").agg(F.count("*").alias("n"))
+        .groupBy("value").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups"))
+        .where("groups > 1").select("value", F.col("top.component").alias("largest")),
+        "mixed_lists",
+    )
+    open_rows = materialise(grouped.join(mixed, "value"), "open_lists")
+    sets = materialise(full_sets(docs, open_rows.select(F.col("id").alias("doc_id")).distinct(), words), "open_sets")
+    stray = F.col("component") != F.col("largest")
+    size = F.octet_length("shingles") / 8
+    sized = open_rows.join(sets.select("id", size.alias("size")).dropDuplicates(["id"]), "id")
+    blocks = materialise(
+        sized.groupBy("value").agg(
+            F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+            F.ceil(F.sum(F.when(stray, F.col("size"))) / BLOCK_SHINGLES).cast("int").alias("stray_blocks")),
+        "blocks",
+    )
+    placed = open_rows.join(blocks, "value")
+
+    def own_block(n: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+
+    def every_block(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    columns = ["value", "id", "component"]
+    meeting = placed.where(stray).select(
+        *columns, F.lit(True).alias("stray"), own_block("stray_blocks").alias("i"), every_block("blocks").alias("j")
+    ).unionByName(placed.select(
+        *columns, F.lit(False).alias("stray"), own_block("blocks").alias("j"), every_block("stray_blocks").alias("i")))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        strays, members = block[block["stray"]], block[~block["stray"]]
+        found = links_in_block(strays, members, percent) if len(strays) and len(members) else ()
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return meeting.join(sets.dropDuplicates(["id"]), "id").groupBy("value", "i", "j").applyInPandas(
+        compare, "a bigint, b bigint")
+
+
 def group_near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
 ) -> DataFrame:
@@ -151,12 +235,15 @@ def group_near_duplicates(
         "classes",
     )
     sketch_of = classes.select("id", "sketch")
+    lists = inverted_lists(sketch_of)
     likely = (
-        candidate_pairs(sketch_of)
+        lists.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
         .join(sketch_of.toDF("a", "of_a"), "a").join(sketch_of.toDF("b", "of_b"), "b")
         .where(estimate(F.col("of_a"), F.col("of_b")) >= LEAST_SHARED).select("a", "b").distinct()
     )
-    links = verified_links(docs, materialise(likely, "pairs"), words, percent)
+    led = connected_components(verified_links(docs, materialise(likely, "pairs"), words, percent))
+    links = led.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
+        links_past_leaders(docs, lists, led, words, percent))
     # Copies hang on their class; only classes of several rows need a place for them.
     same = (
         found.where("n_shingles > 0 and doc_id is not null")

@@ -181,21 +181,40 @@ def _as_texts(text):
     return data, np.array([0, len(data)])
 
 
-@pytest.mark.parametrize("n", [4, 5])
-def test_near_duplicate_groups(unique, n):
+def near_duplicates_by_brute_force(texts, n):
+    """(set size, smallest id reached, kept) for each id of ``texts``."""
     sets = {}
-    for i, text in enumerate(TEXTS):
+    for i, text in texts.items():
         w = words(lower(text))
         sets[i] = {tuple(w[k:k + n]) for k in range(max(1, len(w) - n + 1))} if w else set()
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = min(group[a], group[b])
+    links = [(a, b) for a in sets for b in sets
+             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group, before = {i: i for i in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+@pytest.mark.parametrize("n", [4, 5])
+def test_near_duplicate_groups(unique, n):
     found = near_duplicates.group_near_duplicates(unique, words=n).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
-        i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == (
+        near_duplicates_by_brute_force(dict(enumerate(TEXTS)), n))
+
+
+@pytest.mark.parametrize("block", [500, 1 << 20])
+def test_near_duplicates_that_are_not_like_the_leader(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    # Copies of copies: each is like the one before it, but not like the first.
+    texts = {0: prose(7)}
+    for i in range(1, 60):
+        texts[i] = edited(texts[max(0, i - 1 - i % 3)], i, 2 + i % 4)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = near_duplicates.group_near_duplicates(docs, words=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == (
+        near_duplicates_by_brute_force(texts, 4))
 
 
 def test_benchmark_items_are_found_exact_and_changed(spark):
