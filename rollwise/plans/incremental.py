@@ -40,7 +40,8 @@ def batch_rollup(samples: DataFrame) -> DataFrame:
         F.sum("value").cast("long").alias("total"),
         F.count("value").alias("n"),
     )
-    last = F.max_by(F.struct("minimum", "maximum"), "batch_id")
+    # A struct, so that readings without a batch id count as the earliest batch.
+    last = F.max_by(F.struct("minimum", "maximum"), F.struct("batch_id"))
     return per_batch.groupBy("series", "bucket").agg(
         last.alias("_last"), F.sum("total").alias("total"), F.sum("n").alias("n")
     ).select(

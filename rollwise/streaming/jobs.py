@@ -27,10 +27,13 @@ from rollwise.functions.measures import mean_or_null, out_of_band
 from rollwise.functions.time import hour_bucket
 from rollwise.operators import rollup
 from rollwise.plans.hourly_store import compact_hourly, merge_into_hourly, read_hourly, seed_hourly
+from rollwise.plans.incremental import batch_rollup
 from rollwise.sources import samples as src
 from rollwise.sources import staged
 
-FILES_PER_TRIGGER = 1
+# Landing files, oldest first, that one micro-batch takes at most.  It always
+# takes one file at least.
+TRIGGER_BYTES = 16 << 30
 # Patches a stream lets pile up on its hourly table before folding them into
 # a new base, which keeps the listing each reader does short.
 COMPACT_AFTER = 100
@@ -54,11 +57,11 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     return child
 
 
-def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def landed_stream(spark: SparkSession, landing: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """The landing folder as a stream of samples with their landing columns."""
     raw = (
         spark.readStream.schema(src.LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", trigger_bytes)
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing)
     )
@@ -113,20 +116,23 @@ def _merge_once_per_epoch(
     return handle
 
 
-def sample_append(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+def sample_append(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, trigger_bytes: int = TRIGGER_BYTES
+) -> DataFrame:
     """Append landed readings to the keyless samples table at ``table`` through
     the file sink.  Every source row lands exactly once across restarts."""
-    rows = landed_stream(stream_session(spark), landing).select("series", "ts", "value")
+    rows = landed_stream(stream_session(spark), landing, trigger_bytes).select("series", "ts", "value")
     _run(rows.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
     return spark.read.parquet(table)
 
 
 def hourly_rollup(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, compact_after: int = COMPACT_AFTER
+    spark: SparkSession, landing: str, table: str, checkpoint: str, compact_after: int = COMPACT_AFTER,
+    trigger_bytes: int = TRIGGER_BYTES,
 ) -> DataFrame:
     """Keep the hourly rollup current: each micro-batch emits the buckets it
     changed, whole, and they replace their rows in the table."""
-    stream = landed_stream(stream_session(spark), landing)
+    stream = landed_stream(stream_session(spark), landing, trigger_bytes)
     buckets = (
         stream.filter(F.col("series").isNotNull() & F.col("ts").isNotNull())
         .groupBy("series", hour_bucket("ts").alias("bucket"))
@@ -147,30 +153,33 @@ def hourly_rollup(
 
 def accumulate(
     spark: SparkSession, landing: str, stored: DataFrame, table: str, checkpoint: str, extremes: str = "merge",
-    compact_after: int = COMPACT_AFTER,
+    compact_after: int = COMPACT_AFTER, trigger_bytes: int = TRIGGER_BYTES,
 ) -> DataFrame:
     """Add each micro-batch's hourly rollup onto the stored hourly table.
 
-    The table starts as ``stored``.  With ``extremes='merge'`` the result does
-    not depend on how rows fall into micro-batches; ``'replace'`` takes minimum
-    and maximum from the latest micro-batch, the classic additive rule.
+    The table starts as ``stored``.  ``extremes='merge'`` widens minimum and
+    maximum; ``'replace'`` takes them from the latest landing batch
+    (``batch_id``) that touched the bucket, the classic additive rule.  Neither
+    depends on how many landing files a micro-batch takes, as long as files
+    land in batch order and none splits a batch.
     """
     seed_hourly(spark, table, lambda: stored.select(*src.ROLLUP_COLUMNS))
-    stream = landed_stream(stream_session(spark), landing)
+    stream = landed_stream(stream_session(spark), landing, trigger_bytes)
     merge_batch = _merge_once_per_epoch(table, "accumulate", extremes, compact_after)
+    roll_up = batch_rollup if extremes == "replace" else rollup.hourly_rollup
 
     def add(batch: DataFrame, epoch: int) -> None:
-        merge_batch(rollup.hourly_rollup(batch), epoch)
+        merge_batch(roll_up(batch), epoch)
 
     _run(stream.writeStream.foreachBatch(add), checkpoint)
     return read_hourly(spark, table)
 
 
 def out_of_band_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       low: float = 30, high: float = 50) -> DataFrame:
+                       low: float = 30, high: float = 50, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """Running count per series of readings outside the band."""
     counts = (
-        landed_stream(stream_session(spark), landing)
+        landed_stream(stream_session(spark), landing, trigger_bytes)
         .filter(F.col("series").isNotNull())
         .groupBy("series")
         .agg(F.count_if(out_of_band("value", low, high)).alias("out_of_band"))
@@ -187,7 +196,8 @@ def out_of_band_counts(spark: SparkSession, landing: str, table: str, checkpoint
 
 
 def rollup_with_watermark(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, lateness: str = "1 hour"
+    spark: SparkSession, landing: str, table: str, checkpoint: str, lateness: str = "1 hour",
+    trigger_bytes: int = TRIGGER_BYTES,
 ) -> DataFrame:
     """Hourly rollup that closes a bucket ``lateness`` after its end and drops
     rows that land later than that.
@@ -201,7 +211,7 @@ def rollup_with_watermark(
     themselves are computed on the wall clock.
     """
     allowance = F.expr(f"INTERVAL {lateness}")
-    stream = landed_stream(stream_session(spark), landing).filter(
+    stream = landed_stream(stream_session(spark), landing, trigger_bytes).filter(
         F.col("series").isNotNull() & F.col("ts").isNotNull()
     )
     bucket = hour_bucket("ts")

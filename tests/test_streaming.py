@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from rollwise.operators import rollup
 from rollwise.streaming import jobs
 from tests.golden import samples
@@ -68,7 +70,8 @@ def test_accumulate_applies_each_batch_once(spark, tmp_path):
     assert table(out, cols) == table(expected, cols)
 
 
-def test_accumulate_with_replaced_extremes_applies_batches_in_turn(spark, tmp_path):
+@pytest.mark.parametrize("trigger_bytes", [1, jobs.TRIGGER_BYTES])
+def test_accumulate_with_replaced_extremes_applies_batches_in_turn(spark, tmp_path, trigger_bytes):
     from rollwise.operators import merge
 
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
@@ -76,7 +79,7 @@ def test_accumulate_with_replaced_extremes_applies_batches_in_turn(spark, tmp_pa
     batches = [landed_rows(b, start=b) for b in range(3)]
     for b, rows in enumerate(batches):
         land(spark, landing, b, rows)
-    out = jobs.accumulate(spark, landing, empty, f"{work}/hourly", f"{work}/cp", "replace")
+    out = jobs.accumulate(spark, landing, empty, f"{work}/hourly", f"{work}/cp", "replace", trigger_bytes=trigger_bytes)
     expected = empty
     for rows in batches:
         part = rollup.hourly_rollup(samples(spark, [(s, t, v) for s, v, t, _, _ in rows]))
@@ -85,7 +88,8 @@ def test_accumulate_with_replaced_extremes_applies_batches_in_turn(spark, tmp_pa
     assert table(out, cols) == table(expected, cols)
 
 
-def test_watermark_closes_buckets_and_drops_late_rows(spark, tmp_path):
+@pytest.mark.parametrize("trigger_bytes", [1, jobs.TRIGGER_BYTES])
+def test_watermark_closes_buckets_and_drops_late_rows(spark, tmp_path, trigger_bytes):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     hour = timedelta(hours=1)
 
@@ -98,9 +102,9 @@ def test_watermark_closes_buckets_and_drops_late_rows(spark, tmp_path):
     land(spark, landing, 0, on_time + [reading(T0 + timedelta(minutes=20), 5, T0 + 2 * hour)])
     land(spark, landing, 1, [reading(T0 + timedelta(minutes=10), 999, T0 + 9 * hour)])
     land(spark, landing, 2, [reading(T0 + 9 * hour, 1)])
-    out = jobs.rollup_with_watermark(spark, landing, f"{work}/hourly", f"{work}/cp", lateness="1 hour")
+    out = jobs.rollup_with_watermark(spark, landing, f"{work}/hourly", f"{work}/cp", lateness="1 hour", trigger_bytes=trigger_bytes)
     got = {r["bucket"]: (r["n"], r["total"]) for r in out.collect()}
     # Closed hours hold exactly their on-time readings; the late 999 is dropped.
     assert got[T0] == (3, 0 + 30 + 5)
-    assert all(got[T0 + k * hour] == (2, 2 * 10 * k + 30) for k in range(1, 6) if T0 + k * hour in got)
+    assert all(got[T0 + k * hour] == (2, 2 * 10 * k + 30) for k in range(1, 6))
     assert 999 not in {r["maximum"] for r in out.collect()}
