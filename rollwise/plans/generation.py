@@ -71,7 +71,7 @@ def generate_year_samples(spark: SparkSession, data_dir: str, work_dir: str | No
     """Create the samples table if absent and load a generated year into it."""
     work = work_folder(spark, "generate_year_samples", work_dir)
     table = f"{job_database(spark, work)}.samples"
-    load_samples(spark, table, generated_year(spark, data_dir))
+    load_samples(spark, table, generated_year(spark, data_dir), f"seed{SEED}")
     return spark.table(table).select("series", "ts", "value")
 
 
@@ -82,7 +82,8 @@ def deployed_clean_rollup(spark: SparkSession, data_dir: str, work_dir: str | No
     work = work_folder(spark, "deployed_clean_rollup", work_dir)
     db = job_database(spark, work)
     samples_table, hourly_table = f"{db}.samples", f"{db}.hourly"
-    load_samples(spark, samples_table, generated_year(spark, data_dir))
+    # A rerun starts from a fresh year instead of adding a second one.
+    catalog.overwrite_table(generated_year(spark, data_dir).select("series", "value", "ts"), samples_table)
     stored = spark.table(samples_table).select("series", "ts", "value")
     cleaning = outliers.remove_outliers_global(stored, 2)
     log.info("deployed_clean_rollup: %d rows flagged", cleaning.flagged_count())

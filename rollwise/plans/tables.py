@@ -22,6 +22,7 @@ SAMPLES_TABLE_SCHEMA = T.StructType(
         T.StructField("series", T.IntegerType()),
         T.StructField("value", T.IntegerType()),
         T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("load_id", T.StringType()),
     ]
 )
 PROFILE_SCHEMA = T.StructType(
@@ -40,11 +41,16 @@ def job_database(spark: SparkSession, work: str) -> str:
     return db
 
 
-def load_samples(spark: SparkSession, table: str, rows: DataFrame) -> int:
+def load_samples(spark: SparkSession, table: str, rows: DataFrame, load: str) -> int:
     """Create the keyless samples table if absent, append ``rows`` with no key
-    check and report the table's row count."""
-    catalog.create_table_if_absent(spark, table, SAMPLES_TABLE_SCHEMA)
-    catalog.append_rows(rows.select("series", "value", "ts"), table)
+    check and report the table's row count.
+
+    Each load is a partition of its own, named ``load``.  One that is there
+    already is left as it is, so a rerun adds no row twice.
+    """
+    catalog.create_table_if_absent(spark, table, SAMPLES_TABLE_SCHEMA, partition_by="load_id")
+    if spark.sql(f"SHOW PARTITIONS {catalog.quote(table)} PARTITION (load_id = '{load}')").isEmpty():
+        catalog.append_rows(rows.select("series", "value", "ts", F.lit(load).alias("load_id")), table)
     count = spark.table(table).count()
     log.info("%s holds %d rows", table, count)
     return count
@@ -55,7 +61,7 @@ def bulk_insert_samples(spark: SparkSession, data_dir: str, work_dir: str | None
     NULLs included."""
     work = work_folder(spark, "bulk_insert_samples", work_dir)
     table = f"{job_database(spark, work)}.samples"
-    load_samples(spark, table, src.landed_samples(spark, data_dir))
+    load_samples(spark, table, src.landed_samples(spark, data_dir), src.landing_id(spark, data_dir, "qos_samples"))
     return spark.table(table).select("series", "ts", "value")
 
 
@@ -64,8 +70,9 @@ def append_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     without any key check."""
     work = work_folder(spark, "append_rows", work_dir)
     table = f"{job_database(spark, work)}.samples"
-    load_samples(spark, table, src.keyed_samples(spark, data_dir))
-    load_samples(spark, table, src.keyed_samples(spark, data_dir, "sample_batch"))
+    for name in ("keyed_samples", "sample_batch"):
+        load = f"{name}.{src.landing_id(spark, data_dir, name)}"
+        load_samples(spark, table, src.keyed_samples(spark, data_dir, name), load)
     return spark.table(table).select("series", "ts", "value")
 
 

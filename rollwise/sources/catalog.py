@@ -32,13 +32,14 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def create_table_if_absent(spark: SparkSession, name: str, schema: T.StructType) -> bool:
+def create_table_if_absent(spark: SparkSession, name: str, schema: T.StructType, partition_by: str | None = None) -> bool:
     """Create an empty Parquet table with ``schema`` unless ``name`` exists.
     An existing table keeps its rows and schema.  Returns True when created."""
     if table_exists(spark, name):
         return False
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({columns}) USING parquet")
+    partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({columns}) USING parquet{partitioned}")
     return True
 
 

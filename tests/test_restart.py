@@ -1,6 +1,8 @@
 """Jobs rerun with the same work folder give the same tables."""
 
-from rollwise.plans import hourly, incremental
+import pytest
+
+from rollwise.plans import generation, hourly, incremental, tables
 from rollwise.sources import staged
 
 
@@ -37,3 +39,11 @@ def test_incremental_batches_apply_once(spark, data_root, work_dir):
     assert table(incremental.incremental_batch_accumulate(spark, d, work_dir)) == first
     refreshed = table(incremental.incremental_rollup_refresh(spark, d, work_dir + "_r"))
     assert table(incremental.incremental_rollup_refresh(spark, d, work_dir + "_r")) == refreshed
+
+
+@pytest.mark.parametrize("job", [
+    tables.bulk_insert_samples, tables.append_rows, generation.generate_year_samples, generation.deployed_clean_rollup])
+def test_loads_add_no_row_twice(spark, data_root, work_dir, job):
+    d = f"{data_root}/sf0.001"
+    first = job(spark, d, work_dir).count()
+    assert job(spark, d, work_dir).count() == first > 0
