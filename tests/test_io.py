@@ -27,6 +27,28 @@ def test_samples_round_trip(spark, data_root):
     assert rows(back) == rows(src.keyed_samples(spark, d))
 
 
+def test_times_stay_on_the_wall_clock_and_spread_over_tasks(spark):
+    """The days on which New York changes its clocks, in a JVM that runs there.
+    The skipped hour is left out: Derby shares the JVM and prints it shifted."""
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    text = [f"2024-{day} {hour:02d}:05:00.25" for day in ("03-10", "11-03") for hour in range(24)]
+    text.remove("2024-03-10 02:05:00.25")
+    made = spark.createDataFrame([(1, t) for t in text] + [(None, None)], "series int, ts string")
+    made = made.withColumn("ts", made.ts.cast("timestamp_ntz"))
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        u = url()
+        jdbc.write_jdbc(made, u, "times", mode="overwrite", properties=DRIVER)
+        back = jdbc.read_jdbc(spark, u, "times", DRIVER, spread_by="ts", num_partitions=8)
+        found = back.select("series", back.ts.cast("string")).collect()
+        per_task = [len(part) for part in back.rdd.glom().collect()]
+    finally:
+        zones.setDefault(before)
+    assert sorted(map(tuple, found), key=str) == sorted([(1, t) for t in text] + [(None, None)], key=str)
+    assert per_task == [7, 6, 5, *[6] * 5]
+
+
 def test_rollup_upsert_replaces_in_one_transaction(spark, data_root):
     d = f"{data_root}/sf0.001"
     u = url()
