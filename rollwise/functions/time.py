@@ -8,6 +8,8 @@ wall-clock fields instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,22 @@ def hour_bucket(ts: Column | str) -> Column:
     )
 
 
+def in_months(ts: Column | str, months: Iterable[tuple[int, int]]) -> Column:
+    """Whether ``ts`` lies in one of the (year, month) pairs, as ranges that a
+    Parquet scan can skip files by.  Adjacent months make one range."""
+    numbers = sorted({12 * year + month - 1 for year, month in months})
+    starts = [n for n in numbers if n - 1 not in numbers]
+    ends = [n + 1 for n in numbers if n + 1 not in numbers]
+
+    def first_day(n: int) -> Column:
+        return wall_clock(f"{n // 12:04d}-{n % 12 + 1:02d}-01")
+
+    t, found = _col(ts), F.lit(False)
+    for start, end in zip(starts, ends, strict=True):
+        found = found | ((t >= first_day(start)) & (t < first_day(end)))
+    return found
+
+
 def hour_of_day(ts: Column | str) -> Column:
     """Hour 0-23 of a wall-clock time."""
     return F.hour(_col(ts))

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.functions.time import hour_bucket
+from rollwise.functions.time import hour_bucket, in_months
 from rollwise.operators import rollup
-from rollwise.operators.joins import join_derived
+from rollwise.operators.joins import join_derived, materialize
 from rollwise.plans.common import log, work_folder
 from rollwise.plans.hourly import hourly_table
 from rollwise.plans.hourly_store import merge_into_hourly, read_hourly
@@ -55,10 +55,23 @@ def batch_rollup(samples: DataFrame) -> DataFrame:
     )
 
 
-def _pending(spark: SparkSession, landed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def pending_batches(spark: SparkSession, landed: DataFrame, path: str) -> tuple[DataFrame, DataFrame, int]:
+    """Readings of the batches not applied to the table at ``path`` yet, all ids
+    applied once these are, and how many are new.
+
+    The ids are listed first, from their column alone.  Their range then bounds
+    the scan of the readings, so a run that finds one new batch does not read
+    what earlier ones applied.
+    """
     done = _applied(spark, path)
-    pending = join_derived(landed, done, ["batch_id"], "left_anti")
-    return pending, done
+    ids = landed.select("batch_id").distinct()
+    fresh, count = materialize(ids.join(done, ids["batch_id"].eqNullSafe(done["batch_id"]), "left_anti"))
+    low, high, unnamed = fresh.agg(F.min("batch_id"), F.max("batch_id"), F.count_if(F.col("batch_id").isNull())).first()
+    new = F.col("batch_id").between(low, high)
+    if unnamed:
+        new = new | F.col("batch_id").isNull()
+    pending = join_derived(landed.where(new), done, ["batch_id"], "left_anti")
+    return pending, done.unionByName(fresh), count
 
 
 def incremental_batch_accumulate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -69,15 +82,12 @@ def incremental_batch_accumulate(spark: SparkSession, data_dir: str, work_dir: s
     path = f"{work}/hourly"
     hourly_table(spark, data_dir, work)
     landed = src.landed_samples(spark, data_dir, extra=("batch_id",))
-    pending, done = _pending(spark, landed, path)
-    new_ids = pending.select("batch_id").distinct()
-    fresh_ids = new_ids.checkpoint(eager=True)
-    count = fresh_ids.count()
+    pending, applied, count = pending_batches(spark, landed, path)
     log.info("incremental_batch_accumulate: %d new batches", count)
     if count:
         merge_into_hourly(
             spark, path, batch_rollup(pending), "accumulate", tag="accumulate",
-            sidecars={APPLIED: done.unionByName(fresh_ids)}, extremes="replace",
+            sidecars={APPLIED: applied}, extremes="replace",
         )
     return read_hourly(spark, path)
 
@@ -90,20 +100,20 @@ def incremental_rollup_refresh(spark: SparkSession, data_dir: str, work_dir: str
     path = f"{work}/hourly"
     hourly_table(spark, data_dir, work)
     landed = src.landed_samples(spark, data_dir, extra=("batch_id",))
-    pending, done = _pending(spark, landed, path)
-    fresh_ids = pending.select("batch_id").distinct().checkpoint(eager=True)
-    count = fresh_ids.count()
+    pending, applied, count = pending_batches(spark, landed, path)
     log.info("incremental_rollup_refresh: %d new batches", count)
     if count:
-        touched = (
+        touched, buckets = materialize(
             pending.filter(F.col("series").isNotNull() & F.col("ts").isNotNull())
             .select("series", hour_bucket("ts").alias("bucket"))
             .distinct()
         )
-        with_bucket = landed.withColumn("bucket", hour_bucket("ts"))
-        in_touched = join_derived(with_bucket, touched, ["series", "bucket"], "left_semi")
+        # Calendar months: a few values for each year, late rows included.
+        months = touched.select(F.year("bucket"), F.month("bucket")).distinct().collect()
+        with_bucket = landed.where(in_months("ts", months)).withColumn("bucket", hour_bucket("ts"))
+        in_touched = join_derived(with_bucket, touched, ["series", "bucket"], "left_semi", known_rows=buckets)
         fresh = rollup.hourly_rollup(in_touched.drop("bucket"))
         merge_into_hourly(
-            spark, path, fresh, "replace", tag="refresh", sidecars={APPLIED: done.unionByName(fresh_ids)}
+            spark, path, fresh, "replace", tag="refresh", sidecars={APPLIED: applied}
         )
     return read_hourly(spark, path)
