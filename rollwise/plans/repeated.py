@@ -14,7 +14,6 @@ row, so the loop ends.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,7 +24,7 @@ from rollwise.functions.measures import flag_exceeds
 from rollwise.operators import outliers as ops
 from rollwise.operators.joins import join_derived, materialize
 from rollwise.operators.zscore import moment_aggregates, scoring, statistics_from_moments
-from rollwise.plans.common import log, work_folder
+from rollwise.plans.common import log
 from rollwise.sources import samples as src
 
 
@@ -35,9 +34,7 @@ class RepeatedCleaning:
     rounds: DataFrame
 
 
-def repeated_removal(
-    samples: DataFrame, threshold: float = 1, work_dir: str | None = None
-) -> RepeatedCleaning:
+def repeated_removal(samples: DataFrame, threshold: float = 1) -> RepeatedCleaning:
     """Per-series removal at ``threshold``, repeated until a round removes no
     row.  Returns the rows left and, per round and series that lost rows, the
     rows flagged and removed.
@@ -54,39 +51,30 @@ def repeated_removal(
       are a fixed histogram.
 
     The readings are read three times in all, whatever the number of rounds:
-    to summarize keys, to extract the few rows that need key-level handling,
-    and to drop dead values and keys at the end.  The small tables are
+    to find the few keys with different values, to count the rest, and to drop
+    dead values and keys at the end.  Only count tables are stored; they are
     checkpointed every round, so each round's plan starts from them.
     """
     spark = samples.sparkSession
-    work = work_folder(spark, "repeated_removal", work_dir)
     rows = samples.select("series", "ts", "value")
     scorable = rows.filter(F.col("series").isNotNull())
-    keyed = scorable.filter(F.col("ts").isNotNull())
-    per_key = keyed.groupBy("series", "ts").agg(
+    per_key = scorable.filter(F.col("ts").isNotNull()).groupBy("series", "ts").agg(
         F.count(F.lit(1)).alias("n"), F.count("value").alias("nv"),
         F.min("value").alias("lo"), F.max("value").alias("hi"),
     )
-    keys = f"{work}/keys-{uuid.uuid4().hex}"  # a rerun starts afresh
-    per_key.write.parquet(keys)
-    per_key = spark.read.parquet(keys)
     single = (F.col("nv") == 0) | ((F.col("nv") == F.col("n")) & (F.col("lo") == F.col("hi")))
-    values = per_key.filter(single).groupBy("series", F.col("lo").alias("value")).agg(F.sum("n").alias("rows"))
-    values, _ = materialize(values)
-    mixed, mixed_count = materialize(per_key.filter(~single).select(*ops.KEY))
-    conflicted, _ = materialize(
-        join_derived(keyed, mixed, ops.KEY, "left_semi", known_rows=mixed_count)
-        .groupBy("series", "ts", "value").agg(F.count(F.lit(1)).alias("rows"))
-    )
-    timeless, _ = materialize(
-        scorable.filter(F.col("ts").isNull()).groupBy("series", "value").agg(F.count(F.lit(1)).alias("rows"))
+    mixed, mixed_count = materialize(per_key.filter(~single).select(*ops.KEY, F.lit(True).alias("mixed")))
+    counts, _ = materialize(
+        join_derived(scorable, mixed, ops.KEY, "left", known_rows=mixed_count)
+        .groupBy("series", "value", F.when(F.col("mixed"), F.col("ts")).alias("at"), F.col("ts").isNull().alias("timeless"))
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
+    values = counts.filter(F.col("at").isNull() & ~F.col("timeless")).select("series", "value", "rows")
+    conflicted = counts.filter(F.col("at").isNotNull()).select("series", F.col("at").alias("ts"), "value", "rows")
+    timeless = counts.filter("timeless").select("series", "value", "rows")
     # Series only drop out across rounds, so this count bounds every round's
     # statistics table and decides how it is joined.
-    series_count = (
-        values.select("series").unionByName(conflicted.select("series")).unionByName(timeless.select("series"))
-        .distinct().count()
-    )
+    series_count = counts.select("series").distinct().count()
     cached = []
     dead_values = [spark.createDataFrame([], "series int, value int")]
     dead_keys = [spark.createDataFrame([], "series int, ts timestamp_ntz")]
@@ -94,10 +82,10 @@ def repeated_removal(
     round_no = 0
     while True:
         round_no += 1
-        counts = values.unionByName(conflicted.groupBy("series", "value").agg(F.sum("rows").alias("rows")))
-        counts = counts.unionByName(timeless)
+        left = values.unionByName(conflicted.groupBy("series", "value").agg(F.sum("rows").alias("rows")))
+        left = left.unionByName(timeless)
         stats = statistics_from_moments(
-            counts.groupBy("series").agg(*moment_aggregates("value", weight="rows")), ["series"]
+            left.groupBy("series").agg(*moment_aggregates("value", weight="rows")), ["series"]
         )
         # The round's small tables are cached: they feed the report, the next
         # round's tables and the final delete.  Lost blocks are recomputed
@@ -125,6 +113,7 @@ def repeated_removal(
             .unionByName(part(flagged(timeless), F.col("rows"), zero))
             .groupBy("series")
             .agg(F.sum("flag").cast("long").alias("flagged"), F.sum("gone").cast("long").alias("removed"))
+            .checkpoint(eager=True)
         )
         removed = summary.agg(F.sum("removed")).first()[0] or 0
         log.info("round %d removed %d rows", round_no, removed)
@@ -154,13 +143,13 @@ def repeated_removal(
     return RepeatedCleaning(remaining=remaining, rounds=rounds)
 
 
-def outlier_removal_fixpoint(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def outlier_removal_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed samples left once repeated per-series cleaning at threshold 1
     removes nothing more; running it on its own output removes nothing."""
-    return repeated_removal(src.landed_samples(spark, data_dir), 1, work_dir).remaining
+    return repeated_removal(src.landed_samples(spark, data_dir), 1).remaining
 
 
-def outlier_round_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def outlier_round_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows flagged and removed per round and series of repeated per-series
     cleaning at threshold 1."""
-    return repeated_removal(src.landed_samples(spark, data_dir), 1, work_dir).rounds
+    return repeated_removal(src.landed_samples(spark, data_dir), 1).rounds
