@@ -90,11 +90,6 @@ class Cleaning:
         )
 
 
-def count_outliers(flagged: DataFrame) -> int:
-    """Number of flagged rows, repeats counted each time."""
-    return flagged.count()
-
-
 def count_outliers_by_series(flagged: DataFrame) -> DataFrame:
     """Flagged rows per series, largest count first."""
     return (
@@ -123,6 +118,32 @@ def remove_outliers(
     return Cleaning(cleaned=cleaned, flagged=flagged, flagged_keys=per_key)
 
 
+def summarize_keys(df: DataFrame, threshold: float = 1, nulls: str = "propagate") -> DataFrame:
+    """Per series and time: rows, flagged rows, and the readings' minimum,
+    maximum, total and count (``n``), with the per-series test.
+
+    A keyed delete removes whole keys, so a job that needs only aggregates of
+    the cleaned samples can drop the keys with flagged rows from here, instead
+    of joining the flagged keys back to the readings.  Rows of a hot key
+    collapse inside each task, before the shuffle.
+    """
+    scored = zscore_by_series(df.select("series", "ts", "value").filter(F.col("series").isNotNull()), nulls)
+    return scored.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(flag_exceeds("z_score", threshold)).alias("flagged"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
+        F.sum("value").alias("total"),
+        F.count("value").alias("n"),
+    )
+
+
+def cleaned_keys(df: DataFrame, threshold: float = 1, nulls: str = "propagate") -> DataFrame:
+    """The keys of ``summarize_keys`` that per-series removal leaves.  Rows
+    without a time are left out, as in every rollup."""
+    return summarize_keys(df, threshold, nulls).filter((F.col("flagged") == 0) & F.col("ts").isNotNull())
+
+
 def remove_outliers_global(df: DataFrame, threshold: float = 1, nulls: str = "propagate") -> Cleaning:
     """One keyed-delete pass against whole-table statistics."""
     return remove_outliers(df, "global", threshold, nulls)

@@ -27,11 +27,6 @@ CONFIGURED_ROLLUP_NAMES = {
 }
 
 
-def with_bucket(df: DataFrame, ts: str = "ts") -> DataFrame:
-    """Add ``bucket``, the start of each row's clock hour."""
-    return df.withColumn("bucket", hour_bucket(ts))
-
-
 def hourly_rollup(samples: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
     """Minimum, maximum, average, total and count per series and clock hour.
 
@@ -52,6 +47,18 @@ def hourly_rollup(samples: DataFrame, names: dict[str, str] | None = None) -> Da
     return out
 
 
+def rollup_from_keys(keys: DataFrame) -> DataFrame:
+    """The hourly rollup from measures per series and time (``series, ts,
+    minimum, maximum, total, n``) instead of single readings."""
+    agg = keys.groupBy("series", hour_bucket("ts").alias("bucket")).agg(
+        F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"),
+        F.sum("total").alias("total"),
+        F.sum("n").alias("n"),
+    )
+    return agg.withColumn("average", mean_or_null("total", "n")).select(*ROLLUP_COLUMNS)
+
+
 def hour_of_day_profile(rollup: DataFrame) -> DataFrame:
     """Count-weighted mean per series and hour of day across all buckets.
 

@@ -97,15 +97,16 @@ def statistics_from_moments(agg: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def group_statistics(df: DataFrame, by: list[str], value: str = "value") -> DataFrame:
+def group_statistics(df: DataFrame, by: list[str], value: str = "value", weight: str | None = None) -> DataFrame:
     """Per group: ``rows``, ``values`` (non-NULL), ``mean`` and ``stddev_pop``.
+    With ``weight``, each row stands for that many integer readings.
 
     Mean and deviation are NULL for a group without values; the deviation is 0
     for a single value.  Partial aggregation runs before the shuffle, so a group
     holding most of the rows costs one row per task in the exchange.
     """
     if _integral(df, value):
-        stats = statistics_from_moments(df.groupBy(*by).agg(*moment_aggregates(value)), by)
+        stats = statistics_from_moments(df.groupBy(*by).agg(*moment_aggregates(value, weight=weight)), by)
     else:
         v = F.when(~F.isnan(F.col(value)), F.col(value).cast("double"))
         stats = df.groupBy(*by).agg(

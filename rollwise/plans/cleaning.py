@@ -13,8 +13,9 @@ from rollwise.functions.measures import flag_exceeds
 from rollwise.functions.time import hour_of_day, wall_clock
 from rollwise.operators import outliers as ops
 from rollwise.operators import rollup
-from rollwise.operators.joins import join_derived
-from rollwise.operators.zscore import group_statistics, zscore_by_series as _zscore_by_series
+from rollwise.operators.joins import materialize
+from rollwise.operators.zscore import group_statistics, score_against, scoring, z_column
+from rollwise.operators.zscore import zscore_by_series as _zscore_by_series
 from rollwise.operators.zscore import zscore_global as _zscore_global
 from rollwise.plans.common import log, work_folder
 from rollwise.sources import samples as src
@@ -61,15 +62,23 @@ def outliers_by_series_omit_nulls(spark: SparkSession, data_dir: str, threshold:
 
 
 def count_outliers(spark: SparkSession, data_dir: str, threshold: float = 1) -> DataFrame:
-    """Flagged rows under the whole-table and the per-series test."""
+    """Flagged rows under the whole-table and the per-series test.
+
+    A score depends on a reading's series and value alone, so both tests run on
+    the number of rows of each such pair, and the readings are read once.
+    """
     samples = src.landed_samples(spark, data_dir)
-    parts = [
-        ops.outliers(ops.score(samples, scope), threshold).agg(
-            F.lit(mode).alias("mode"), F.count(F.lit(1)).alias("flagged")
-        )
-        for mode, scope in (("global", "global"), ("series", "series"))
-    ]
-    return parts[0].unionByName(parts[1])
+    pairs, _ = materialize(samples.groupBy("series", "value").agg(F.count(F.lit(1)).alias("rows")))
+
+    def flagged(mode: str, scored: DataFrame) -> DataFrame:
+        rows = F.sum(F.when(flag_exceeds("z_score", threshold), F.col("rows")))
+        return scored.agg(F.lit(mode).alias("mode"), F.coalesce(rows, F.lit(0)).alias("flagged"))
+
+    named = pairs.where(F.col("series").isNotNull())
+    by_series = scoring(group_statistics(named, ["series"], weight="rows"), ["series"])
+    overall = scoring(group_statistics(pairs, [], weight="rows"), [])
+    return flagged("global", pairs.crossJoin(F.broadcast(overall)).withColumn("z_score", z_column())).unionByName(
+        flagged("series", score_against(named, by_series)))
 
 
 def count_outliers_by_series(spark: SparkSession, data_dir: str, threshold: float = 1) -> DataFrame:
@@ -80,14 +89,12 @@ def count_outliers_by_series(spark: SparkSession, data_dir: str, threshold: floa
 def outlier_share_by_series(spark: SparkSession, data_dir: str, threshold: float = 1) -> DataFrame:
     """Per series: rows, flagged rows, rows removed by the keyed delete (flagged
     rows plus rows sharing their keys) and the removed share."""
-    samples = src.landed_samples(spark, data_dir)
-    scored = ops.score(samples, "series").withColumn("_flag", flag_exceeds("z_score", threshold))
-    keys = ops.flagged_keys(scored.filter("_flag")).withColumn("_hit", F.lit(True))
-    marked = join_derived(scored.filter(F.col("series").isNotNull()), keys, ops.KEY, "left")
-    agg = marked.groupBy("series").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if("_flag").alias("flagged"),
-        F.count_if(F.col("_hit").isNotNull()).alias("removed"),
+    keys = ops.summarize_keys(src.landed_samples(spark, data_dir), threshold)
+    removed = F.when((F.col("flagged") > 0) & F.col("ts").isNotNull(), F.col("rows")).otherwise(0)
+    agg = keys.groupBy("series").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("flagged").alias("flagged"),
+        F.sum(removed).alias("removed"),
     )
     return agg.withColumn("removed_share", F.col("removed").cast("double") / F.col("row_count"))
 
@@ -107,9 +114,7 @@ def _clean_and_write(
     if scope == "series":
         ordered = cleaning.flagged_by_series()
         staged.replace(ordered, f"{work}/flagged_by_series", tag="report")
-        # The whole report is the table just written; the log shows its head.
-        for row in ordered.limit(50).collect():
-            log.info("%s: series %s has %d flagged rows", job, row["series"], row["flagged"])
+        log.info("%s: flagged rows of each series are in %s/flagged_by_series", job, work)
     staged.replace(
         spark.createDataFrame([(scope, float(threshold), flagged)], "scope string, threshold double, flagged long"),
         f"{work}/flagged_count",
@@ -144,29 +149,28 @@ def remove_outliers_by_series(spark: SparkSession, data_dir: str, work_dir: str
 
 def cleaned_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup of what per-series cleaning at threshold 1 leaves."""
-    cleaned = ops.remove_outliers_by_series(src.landed_samples(spark, data_dir), 1).cleaned
-    return rollup.hourly_rollup(cleaned)
+    return rollup.rollup_from_keys(ops.cleaned_keys(src.landed_samples(spark, data_dir)))
 
 
 def cleaned_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's typical reading per hour of day once its outliers are
     removed: the flagship question."""
-    cleaned = ops.remove_outliers_by_series(src.landed_samples(spark, data_dir), 1).cleaned
-    return rollup.profile_from_samples(cleaned)
+    keys = ops.cleaned_keys(src.landed_samples(spark, data_dir))
+    return rollup.hour_of_day_profile(keys.withColumnRenamed("ts", "bucket"))
 
 
 def server_profile_drift(spark: SparkSession, data_dir: str, tolerance: float = 2) -> DataFrame:
     """Hours of day at which a server's typical reading moved by more than
     ``tolerance`` from the first half of 2024 to the second, after cleaning."""
-    cleaned = ops.remove_outliers_by_series(src.landed_samples(spark, data_dir), 1).cleaned
+    cleaned = ops.cleaned_keys(src.landed_samples(spark, data_dir))
     first = (F.col("ts") >= wall_clock("2024-01-01")) & (F.col("ts") < wall_clock("2024-07-01"))
     second = (F.col("ts") >= wall_clock("2024-07-01")) & (F.col("ts") < wall_clock("2025-01-01"))
 
     def mean(period):
-        value = F.when(period, F.col("value"))
-        return F.when(F.count(value) > 0, F.sum(value).cast("double") / F.count(value))
+        total, n = (F.sum(F.when(period, F.col(c))) for c in ("total", "n"))
+        return F.when(n > 0, total.cast("double") / n)
 
-    profile = cleaned.where(F.col("series").isNotNull() & (first | second)).groupBy(
+    profile = cleaned.where(first | second).groupBy(
         "series", hour_of_day("ts").alias("hour_of_day")
     ).agg(mean(first).alias("first_average"), mean(second).alias("second_average"))
     shift = F.col("second_average") - F.col("first_average")
@@ -177,7 +181,7 @@ def hours_off_profile(spark: SparkSession, data_dir: str, distance: float = 10)
     """Clock hours whose mean reading lies more than ``distance`` from the
     server's typical reading at that hour of day."""
     landed = src.landed_samples(spark, data_dir)
-    typical = rollup.profile_from_samples(ops.remove_outliers_by_series(landed, 1).cleaned)
+    typical = rollup.hour_of_day_profile(ops.cleaned_keys(landed).withColumnRenamed("ts", "bucket"))
     hours = rollup.hourly_rollup(landed).withColumn("hour_of_day", hour_of_day("bucket"))
     compared = hours.join(typical, ["series", "hour_of_day"]).withColumn("off", F.col("average") - F.col("average_value"))
     return compared.where(flag_exceeds("off", distance)).select(

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SAMPLE_ROLES = ("series", "ts", "value")
 ROLLUP_COLUMNS = ("series", "bucket", "minimum", "maximum", "average", "total", "n")
 
 # Declared schemas of the stored tables.
@@ -56,13 +55,6 @@ ROLLUP_SCHEMA = T.StructType(
         T.StructField("n", T.LongType()),
     ]
 )
-SAMPLE_SCHEMA = T.StructType(
-    [
-        T.StructField("series", T.IntegerType()),
-        T.StructField("ts", T.TimestampNTZType()),
-        T.StructField("value", T.IntegerType()),
-    ]
-)
 
 
 # Files whose schema is read at the same time.
@@ -180,16 +172,3 @@ def stored_rollup(hourly: DataFrame) -> DataFrame:
 def stored_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """``compact_hourly`` in rollup roles."""
     return stored_rollup(hourly_table(spark, data_dir))
-
-
-def as_hourly_table(rollup: DataFrame) -> DataFrame:
-    """A rollup in the stored hourly layout (32-bit average, total and count)."""
-    return rollup.select(
-        F.col("series").alias("server"),
-        F.col("bucket").alias("hour_start"),
-        F.col("minimum").cast("int").alias("minimum"),
-        F.col("maximum").cast("int").alias("maximum"),
-        F.col("average").cast("float").alias("average"),
-        F.col("total").cast("int").alias("total"),
-        F.col("n").cast("int").alias("sample_count"),
-    )

@@ -1,7 +1,11 @@
 """Physical plans stay on the JVM, push filters into the scan and do not
 shuffle the readings to join them with their statistics."""
 
-from rollwise.plans import cleaning, hourly, quality
+import pytest
+
+from rollwise.plans import cleaning, hourly, incremental, quality
+from rollwise.sources import samples as src
+from rollwise.sources import staged
 
 
 def plan(df) -> str:
@@ -33,6 +37,25 @@ def test_statistics_are_broadcast_not_shuffled(spark, data_root):
     assert "Window" not in text
 
 
+@pytest.mark.parametrize(
+    "job", [cleaning.cleaned_hourly_rollup, cleaning.cleaned_hour_of_day_profile, cleaning.outlier_share_by_series])
+def test_cleaned_aggregates_join_no_keys_back(spark, data_root, job):
+    text = plan(job(spark, f"{data_root}/sf0.001"))
+    assert "LeftAnti" not in text and text.count("BroadcastHashJoin") == 1
+
+
+def test_a_second_run_scans_only_new_batches(spark, data_root, work_dir):
+    landed = src.landed_samples(spark, f"{data_root}/sf0.001", extra=("batch_id",))
+    newest = landed.agg({"batch_id": "max"}).first()[0]
+    done = landed.where(landed.batch_id < newest).select("batch_id").distinct()
+    seed = spark.createDataFrame([], src.ROLLUP_SCHEMA)
+    staged.replace(seed, work_dir, sidecars={incremental.APPLIED: done})
+    pending, applied, count = incremental.pending_batches(spark, landed, work_dir)
+    assert f"GreaterThanOrEqual(batch_id,{newest})" in plan(pending)
+    assert (count, applied.count()) == (1, done.count() + 1)
+    assert pending.count() == landed.where(landed.batch_id == newest).count()
+
+
 def test_rollup_aggregates_before_the_shuffle(spark, data_root):
     text = plan(hourly.hourly_rollup(spark, f"{data_root}/sf0.001"))
     assert text.count("HashAggregate") >= 2 and "partial_" in text
