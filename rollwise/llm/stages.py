@@ -50,9 +50,10 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """The documents in the mix, with ``taken``: how many words to train on.
 
     A document is read ``taken // size`` times and then for the rest of its
-    words.
+    words.  Columns ``size`` and ``taken`` that the documents bring are replaced.
     """
     mix = source_mix.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(
         F.max("size").alias("size"), F.max("taken").alias("taken"))
     mixed = attach(docs, mix).where("_found is not null")
-    return mixed.select(*(docs[c] for c in docs.columns), F.col("_found.size").alias("size"), F.col("_found.taken").alias("taken"))
+    own = [docs[c] for c in docs.columns if c.lower() not in ("size", "taken")]
+    return mixed.select(*own, F.col("_found.size").alias("size"), F.col("_found.taken").alias("taken"))
