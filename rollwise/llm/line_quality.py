@@ -156,9 +156,7 @@ def keep_clean(docs: DataFrame) -> DataFrame:
         judged = pa.Table.from_batches(judge_lines(iter(rows.to_batches())))
         return pc.if_else(judged["kept"], judged["clean_text"], None).to_pandas()
 
-    text = F.col("_text")
-    sizes = {"n_chars": F.length(text).cast("bigint")} if "n_chars" in docs.columns else {}
-    return (
-        docs.withColumn("_text", cleaned("text")).where(text.isNotNull())
-        .withColumns({"text": text, **sizes}).select(*docs.columns)
-    )
+    # Spark repeats a deterministic function wherever its result is used.
+    judged = docs.withColumn("text", cleaned.asNondeterministic()("text")).where(F.col("text").isNotNull())
+    sizes = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
+    return judged.withColumns(sizes) if sizes else judged

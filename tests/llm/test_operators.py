@@ -92,6 +92,17 @@ def test_stages_keep_columns(spark, docs, stage):
     assert stage(spark, docs.limit(0), "").collect() == []
 
 
+def test_mixing_stage_replaces_columns_of_its_own_name(spark, unique):
+    mixed = stages.mix_to_targets(spark, unique, "")
+    assert mixed.columns == [*(c for c in unique.columns if c != "size"), "size", "taken"]
+    assert {r.doc_id: r.size for r in mixed.collect()}[0] == len(words(TEXTS[0]))
+
+
+def test_quality_stage_judges_each_text_once(spark, docs):
+    plan = stages.keep_quality(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_quality_stage_keeps_clean_documents_and_drops_menus(spark):
     menu = " | ".join(WORDS * 3)  # made up: a navigation bar
     rows = [(1, prose(1)), (2, menu), (3, prose(2) + "\n" + menu[:60]), (4, None)]
