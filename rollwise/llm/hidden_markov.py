@@ -1,14 +1,16 @@
 """A hidden Markov language model over words.
 
-Latent states emit words.  Frequent words are symbols of their own; all others
-fall into classes by their last byte, and within its class a word has the
-probability of its smoothed count.  So every text has an exact probability that
-sums to one over all texts, and the model's tables stay small whatever the
-vocabulary.
-
-Training repeats Baum-Welch: each task adds up the expected counts of its texts,
-Spark adds up the tasks, and the driver normalises the sums.  Scoring runs the
-scaled forward recursion over whole texts.
+Latent states emit words.  Every word that training texts have twice or more has
+emissions of its own; words seen once or never fall into classes by their last
+byte, and within its class a word has the probability of its smoothed count.  So
+every text has an exact probability that sums to one over all texts.
+
+Texts are kept in blocks, whose tokens are numbers of the block's own words.  The
+emissions are a table with a row for each word, and a block is joined with the
+rows of its words only, so neither a task nor the driver holds the vocabulary.
+
+Training repeats Baum-Welch over whole texts: each block gives the expected counts
+of its words and Spark adds them up.  Scoring runs the scaled forward recursion.
 """
 
 from __future__ import annotations
@@ -28,25 +30,33 @@ STATES = 4
 ROUNDS = 4
 SMOOTHING = 0.1
 
-# Words that make up at least this part of the training corpus are symbols of
-# their own, so there can be at most one over this many.
-LEAST_SHARE = 1 / 60_000
+# Words with this many occurrences in the training texts have their own emissions.
+LEAST_COUNT = 2
+
+# How a word divides over the states leans on how all words do, as much as this
+# many occurrences would.
+PRIOR_COUNT = 1.0
 
-# For training, texts are cut into sequences of this many words.
-SEQUENCE = 32
+# A block has about this many tokens, or a single longer text.
+BLOCK_TOKENS = 4_000_000
+
+# Texts of a block are worked on in groups of about this many tokens, and long
+# texts in pieces of PIECE tokens side by side.
+GROUP_TOKENS = 500_000
+PIECE = 512
 
 CLASSES = 256
 END = np.uint64(0)
 
+BLOCK_SCHEMA = ("block bigint, doc_ids array<bigint>, trains array<boolean>, sizes array<int>, tokens binary, "
+                "kinds array<tinyint>, words array<bigint>, counts array<int>")
 
-class Model(NamedTuple):
-    """Symbols are the classes 0-255, then ``words`` (sorted hashes) in order."""
 
-    words: np.ndarray
-    counts: np.ndarray  # of each symbol; of a class: smoothed, with its words' smoothing
+class Model(NamedTuple):
     start: np.ndarray  # (states,)
     move: np.ndarray  # (states, states)
-    emit: np.ndarray  # (symbols, states)
+    classes: np.ndarray  # (states, classes): emissions of the classes
+    words: DataFrame  # word, and its emissions s0, s1, ...
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,151 +68,276 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = find_words(lower)
     first = words.first + np.arange(len(words.first))
     at = np.arange(len(words.starts)) + np.repeat(np.arange(len(first) - 1), words.counts())
-    hashes, kinds = np.full(first[-1], END), np.zeros(first[-1], np.int64)
+    hashes, kinds = np.full(first[-1], END), np.zeros(first[-1], np.uint8)
     hashes[at] = word_hashes(lower, words)
     kinds[at] = lower.data[words.ends - 1]
     return hashes, kinds, first
 
 
-def count_words(train: DataFrame) -> DataFrame:
-    """(word, kind, n): occurrences of each token in the texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [tokens(texts)[:2] for _, texts in slices(from_arrow(batch.column(0)))]
-            if not found:
-                continue
-            hashes, kinds = (np.concatenate(x) for x in zip(*found, strict=True))
-            words, at, n = np.unique(hashes, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words.view(np.int64)), pa.array(kinds[at].astype(np.int32)), pa.array(n)],
-                names=["word", "kind", "n"])
-
-    counted = train.select("text").mapInArrow(count, "word bigint, kind int, n bigint")
-    return counted.groupBy("word").agg(F.first("kind").alias("kind"), F.sum("n").alias("n"))
-
-
-def symbols(model: Model, hashes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    if not len(model.words):
-        return kinds
-    at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
-    return np.where(model.words[at] == hashes, at + CLASSES, kinds)
-
-
-def expected_counts(model: Model, seen: np.ndarray) -> list[np.ndarray]:
-    """Baum-Welch sums over sequences of equal length, one in each row."""
-    n, length = seen.shape
-    forward = np.empty((length, n, len(model.start)))
-    scale = np.empty((length, n, 1))
-    now = model.start
-    for t in range(length):
-        now = (now if t == 0 else forward[t - 1] @ model.move) * model.emit[seen[:, t]]
-        scale[t] = now.sum(1, keepdims=True)
-        forward[t] = now / scale[t]
-    move, emit = np.zeros_like(model.move), np.zeros_like(model.emit)
-    behind = np.ones((n, len(model.start)))
-    for t in range(length - 1, -1, -1):
-        state = forward[t] * behind
-        for s in range(len(model.start)):
-            emit[:, s] += np.bincount(seen[:, t], state[:, s], len(emit))
-        if t:
-            ahead = model.emit[seen[:, t]] * behind / scale[t]
-            move += model.move * (forward[t - 1].T @ ahead)
-            behind = ahead @ model.move.T
-    return [state.sum(0), move, emit]
-
-
-def log_likelihoods(model: Model, seen: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each symbol sequence, all sequences at once."""
-    sizes = np.diff(first)
-    order = np.argsort(-sizes, kind="stable")
-    at, total = first[:-1][order], np.zeros(len(sizes))
-    active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max(initial=0)), "right")
-    state = np.broadcast_to(model.start, (len(sizes), len(model.start)))
-    for t, n in enumerate(active.tolist()):
-        state = (state[:n] if t == 0 else state[:n] @ model.move) * model.emit[seen[at[:n] + t]]
-        scale = state.sum(1)
-        state = state / scale[:, None]
-        total[:n] += np.log(scale)
-    out = np.empty(len(sizes))
-    out[order] = total
-    return out
-
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers by byte planes: the upper ones, mostly zeros, take no room once compressed."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
-def _encode(model: Model, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, symbols and first tokens of a whole batch of texts."""
-    hashes, seen, first = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-    for _, texts in slices(from_arrow(column)):
-        words, kinds, starts = tokens(texts)
-        hashes.append(words)
-        seen.append(symbols(model, words, kinds))
-        first.append(starts[1:] + first[-1][-1])
-    return np.concatenate(hashes), np.concatenate(seen), np.concatenate(first)
 
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
-def _sequences(seen: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
-    """Blocks of sequences of equal length that cover all texts."""
-    sizes = np.diff(first)
-    parts = -(-sizes // SEQUENCE)
-    text = np.repeat(np.arange(len(sizes)), parts)
-    start = first[text] + SEQUENCE * (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts))
-    length = np.minimum(SEQUENCE, first[text + 1] - start)
-    for size in np.unique(length):
-        starts = start[length == size]
-        for i in range(0, len(starts), 4096):
-            yield seen[starts[i:i + 4096, None] + np.arange(size)]
 
+def encode_texts(docs: DataFrame, is_training: Column) -> DataFrame:
+    """Blocks of texts: the tokens as numbers of the block's distinct words, and
+    for each of these its hash, class and occurrences in training texts."""
 
-def encode_texts(train: DataFrame, model: Model) -> DataFrame:
-    """The symbols of each text, so that training rounds need not read words."""
+    def block(number: int, parts: list[tuple]) -> pa.RecordBatch:
+        ids = pa.concat_arrays([part[0] for part in parts])
+        trains, sizes, hashes, kinds = (np.concatenate(x) for x in list(zip(*parts, strict=True))[1:])
+        words, at, seen = np.unique(hashes, return_index=True, return_inverse=True)
+        counts = np.bincount(seen[np.repeat(trains, sizes)], minlength=len(words))
+        row = [number, ids, pa.array(trains), pa.array(sizes.astype(np.int32)), _pack(seen), pa.array(kinds[at].view(np.int8)),
+               pa.array(words.view(np.int64)), pa.array(counts.astype(np.int32))]
+        return pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) if isinstance(x, pa.Array) else pa.array([x])
+             for x in row], names=[part.split()[0] for part in BLOCK_SCHEMA.split(", ")])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        number, parts, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            _, seen, first = _encode(model, batch.column(0))
-            yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(seen.astype(np.int32)))],
-                names=["symbols"])
+            ids, trains = batch.column(0), np.asarray(batch.column(2).to_numpy(zero_copy_only=False), bool)
+            for start, texts in slices(from_arrow(batch.column(1))):
+                hashes, kinds, first = tokens(texts)
+                n = len(first) - 1
+                parts.append((ids.slice(start, n), trains[start:start + n], np.diff(first), hashes, kinds))
+                size += len(hashes)
+                if size >= BLOCK_TOKENS:
+                    yield block(number, parts)
+                    number, parts, size = number + 1, [], 0
+        if parts:
+            yield block(number, parts)
+
+    trains = F.coalesce(is_training, F.lit(False)).alias("trains")
+    return docs.select(F.col("doc_id").cast("bigint"), "text", trains).mapInArrow(encode, BLOCK_SCHEMA)
+
+
+def block_words(blocks: DataFrame) -> DataFrame:
+    """(block, at, word, kind, count): the distinct words of each block."""
+    # An alias of its own keeps the column apart when blocks meet their words.
+    found = blocks.select(F.col("block").alias("block"), F.posexplode(F.arrays_zip("words", "kinds", "counts")).alias("at", "own"))
+    return found.select("block", "at", F.col("own.words").alias("word"), F.col("own.kinds").alias("kind"),
+                        F.col("own.counts").alias("count"))
+
+
+class Pieces:
+    """Token sequences side by side: first tokens, then second ones, and so on,
+    the longest sequence first."""
+
+    def __init__(self, starts: np.ndarray, sizes: np.ndarray):
+        self.order = np.argsort(-sizes, kind="stable")
+        starts, sizes = starts[self.order], sizes[self.order]
+        self.active = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes.max(initial=0)), "right")
+        self.first = np.concatenate([[0], np.cumsum(self.active)])
+        self.rank = np.arange(self.first[-1]) - np.repeat(self.first[:-1], self.active)
+        self.tokens = starts[self.rank] + np.repeat(np.arange(len(self.active)), self.active)
+        self.last = self.first[sizes - 1] + np.arange(len(sizes))
+
+    def steps(self) -> list[tuple[int, int]]:
+        return list(zip(self.first[:-1].tolist(), self.active.tolist(), strict=True))
+
+
+def _passages(move: np.ndarray, emitted: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """For each piece (to, from, piece): the weight of ending in one state after
+    another state came before the piece."""
+    states = len(move)
+    now = np.repeat(np.eye(states)[:, :, None], len(pieces.order), 2)
+    for at, n in pieces.steps():
+        ahead = (move.T @ now[:, :, :n].reshape(states, -1)).reshape(states, states, n) * emitted[:, None, at:at + n]
+        now[:, :, :n] = ahead / ahead.sum((0, 1))
+    out = np.empty_like(now)
+    out[:, :, pieces.order] = now
+    return out
 
-    return train.select("text").mapInArrow(encode, "symbols array<int>")
 
+class Recursion:
+    """Forward probabilities of whole texts, and the expected counts they give.
 
-def baum_welch(encoded: DataFrame, model: Model) -> Model:
-    """One round: expected counts from every text, added up by Spark."""
-    states = len(model.start)
+    ``emit`` (states, words) are emissions, ``seen`` the words of all texts in a
+    row and ``sizes`` the tokens of each text, at least one.  Texts over one piece
+    are cut; the states at each cut follow from the passages through whole pieces,
+    so the results are those of the uncut text.
+    """
 
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.zeros(states), np.zeros((states, states)), np.zeros_like(model.emit)]
-        for batch in batches:
-            texts = batch.column(0)
-            first = np.concatenate([[0], np.cumsum(np.asarray(texts.value_lengths()))])
-            for block in _sequences(np.asarray(texts.flatten()), first):
-                for total, part in zip(sums, expected_counts(model, block), strict=True):
-                    total += part
-        table = np.vstack([sums[0], sums[1], sums[2]])
-        rows = np.flatnonzero(table.any(1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rows.astype(np.int32)), *(pa.array(table[rows, s]) for s in range(states))],
-            names=["row", *(f"s{s}" for s in range(states))])
-
-    columns = [f"s{s}" for s in range(states)]
-    schema = ", ".join(["row int", *(f"{c} double" for c in columns)])
-    added = encoded.mapInArrow(expect, schema).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns))
-    found = added.toArrow()
-    table = np.zeros((1 + states + len(model.emit), states))
-    if found.num_rows:
-        table[np.asarray(found["row"])] = np.column_stack([np.asarray(found[c]) for c in columns])
-    start, move, emit = table[0] + 1, table[1:1 + states] + 1, table[1 + states:]
-    emit = emit + (model.counts / model.counts.sum())[:, None]
-    return model._replace(start=start / start.sum(), move=move / move.sum(1, keepdims=True), emit=emit / emit.sum(0))
-
-
-def first_model(words: np.ndarray, counts: np.ndarray, states: int) -> Model:
+    def __init__(self, start: np.ndarray, move: np.ndarray, emit: np.ndarray, seen: np.ndarray, sizes: np.ndarray):
+        self.move, self.emit, self.seen = move, emit, seen
+        parts = -(-sizes // PIECE)
+        self.text = np.repeat(np.arange(len(sizes)), parts)
+        self.head = np.cumsum(parts) - parts  # first piece of each text
+        number = np.arange(len(self.text)) - self.head[self.text]
+        starts = (np.cumsum(sizes) - sizes)[self.text] + PIECE * number
+        lengths = np.minimum(PIECE, sizes[self.text] - PIECE * number)
+        self.number = number
+        # States before each piece, and what follows it says about its last state.
+        self.before = np.zeros((len(move), len(number)))
+        self.behind = np.ones((len(move), len(number)))
+        self._join_pieces(start, starts, lengths, parts)
+        self.pieces = pieces = Pieces(starts, lengths)
+        self.emitted = np.take(emit, seen[pieces.tokens], 1)
+        self.forward, scale = np.empty_like(self.emitted), np.empty(len(pieces.tokens))
+        now = np.where(number == 0, start[:, None], move.T @ self.before)[:, pieces.order]
+        for at, n in pieces.steps():
+            now = (move.T @ now[:, :n] if at else now) * self.emitted[:, at:at + n]
+            scale[at:at + n] = now.sum(0)
+            now /= scale[at:at + n]
+            self.forward[:, at:at + n] = now
+        text = self.text[pieces.order][pieces.rank]
+        self.log_likelihood = np.bincount(text, np.log(scale), len(sizes))
+
+    def _join_pieces(self, start: np.ndarray, starts: np.ndarray, lengths: np.ndarray, parts: np.ndarray) -> None:
+        cut = np.flatnonzero(parts[self.text] > 1)
+        if not len(cut):
+            return
+        pieces = Pieces(starts[cut], lengths[cut])
+        emitted = np.take(self.emit, self.seen[pieces.tokens], 1)
+        passages = np.empty((len(self.move), len(self.move), len(self.text)))
+        passages[:, :, cut] = _passages(self.move, emitted, pieces)
+        # First pieces have no state before them.
+        opening = np.flatnonzero(parts > 1)
+        heads = Pieces(starts[self.head[opening]], lengths[self.head[opening]])
+        now = np.repeat(start[:, None], len(opening), 1)[:, heads.order]
+        emitted = np.take(self.emit, self.seen[heads.tokens], 1)
+        for at, n in heads.steps():
+            now = (self.move.T @ now if at else now) * emitted[:, at:at + n]
+            now /= now.sum(0)
+        self.before[:, self.head[opening[heads.order]] + 1] = now
+        for k in range(2, int(parts.max())):
+            at = self.head[parts > k] + k
+            ahead = np.einsum("tfn,fn->tn", passages[:, :, at - 1], self.before[:, at - 1])
+            self.before[:, at] = ahead / ahead.sum(0)
+        for k in range(int(parts.max()) - 2, -1, -1):
+            at = self.head[parts > k + 1] + k
+            back = np.einsum("tfn,tn->fn", passages[:, :, at + 1], self.behind[:, at + 1])
+            self.behind[:, at] = back / back.sum(0)
+
+    def expected_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts (states,), moves (states, states) and words (states, words)."""
+        pieces, move = self.pieces, self.move
+        backward = np.empty_like(self.forward)
+        backward[:, pieces.last] = self.behind[:, pieces.order]
+        steps = pieces.steps()
+        for (at, _), (later, n) in zip(steps[-2::-1], steps[:0:-1], strict=True):
+            back = move @ (self.emitted[:, later:later + n] * backward[:, later:later + n])
+            backward[:, at:at + n] = back / back.sum(0)
+        state = self.forward * backward
+        state /= state.sum(0)
+        words = np.stack([np.bincount(self.seen[pieces.tokens], s, self.emit.shape[1]) for s in state])
+        opens = self.number[pieces.order] == 0
+        n = len(opens)
+        # States before each token but a text's first.
+        follows = np.arange(n, len(pieces.tokens))
+        earlier = self.forward[:, follows - np.repeat(pieces.active[:-1], pieces.active[1:])]
+        earlier = np.concatenate([self.before[:, pieces.order[~opens]], earlier], 1)
+        follows = np.concatenate([np.flatnonzero(~opens), follows])
+        ahead = self.emitted[:, follows] * backward[:, follows]
+        earlier /= (earlier * (move @ ahead)).sum(0)
+        return state[:, :n][:, opens].sum(1), move * (earlier @ ahead.T), words
+
+
+def _groups(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Runs of whole texts of about GROUP_TOKENS tokens: their texts and tokens."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        first = int(ends[start] - sizes[start])
+        end = max(start + 1, int(np.searchsorted(ends, first + GROUP_TOKENS, "right")))
+        yield slice(start, end), slice(first, int(ends[end - 1]))
+        start = end
+
+
+def _lean(n, expected, share):
+    """Expected counts of a word seen ``n`` times, leant on the states' share of all words."""
+    return n * (expected + PRIOR_COUNT * share) / (n + PRIOR_COUNT)
+
+
+def _columns(states: int) -> list[str]:
+    return [f"s{s}" for s in range(states)]
+
+
+def _model(start: np.ndarray, move: np.ndarray, of_class: np.ndarray, classes: np.ndarray, words: DataFrame) -> Model:
+    """The model that expected counts give; those of a word add up to its occurrences."""
+    columns = _columns(len(start))
+    n = sum((F.col(c) for c in columns[1:]), F.col(columns[0]))
+    weight = n / (n + PRIOR_COUNT)
+    found = words.agg(*(F.sum(c) for c in columns), *(F.sum(weight * F.col(c)) for c in columns),
+                      F.sum(weight * PRIOR_COUNT)).first()
+    sums = np.array([x or 0.0 for x in found])
+    share = sums[:len(start)] + classes.sum(1) + SMOOTHING
+    share /= share.sum()
+    leant = _lean(of_class, classes, share[:, None])
+    norm = sums[len(start):-1] + share * sums[-1] + leant.sum(1)
+    own = [(_lean(n, F.col(c), float(share[s])) / float(norm[s])).alias(c) for s, c in enumerate(columns)]
+    return Model(start / start.sum(), move / move.sum(1, keepdims=True), leant / norm[:, None],
+                 words.select("word", *own))
+
+
+def first_model(counts: DataFrame, of_class: np.ndarray, states: int) -> Model:
     """States that start from the same word frequencies, each a little off."""
-    key = np.concatenate([np.arange(CLASSES, dtype=np.uint64), words])[:, None]
-    noise = mix(key * np.uint64(states) + np.arange(states, dtype=np.uint64)) >> np.uint64(11)
-    emit = counts[:, None] * (0.5 + noise.astype(float) / 2.0**53)
+    key = np.arange(CLASSES, dtype=np.uint64) * np.uint64(states) + np.arange(states, dtype=np.uint64)[:, None]
+    classes = 0.5 + (mix(key) >> np.uint64(11)).astype(float) / 2.0**53
+    noise = [0.5 + F.shiftrightunsigned(F.xxhash64("word", F.lit(s)), 11) / 2.0**53 for s in range(states)]
+    own = [(F.col("n") * x / sum(noise[1:], noise[0])).alias(c) for x, c in zip(noise, _columns(states), strict=True)]
     move = np.full((states, states), 0.2 / states) + np.eye(states) * 0.8
-    return Model(words, counts, np.full(states, 1 / states), move, emit / emit.sum(0))
+    return _model(np.ones(states), move, of_class, of_class * classes / classes.sum(0), counts.select("word", *own))
+
+
+def _block_emissions(classes: np.ndarray, kinds: np.ndarray, own: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Emissions (states, words) of a block's words, and which words share those of their class."""
+    emit, shared = np.take(classes, kinds, 1), np.ones(len(kinds), bool)
+    at = np.asarray(own["at"])
+    shared[at] = False
+    for s, column in enumerate(_columns(len(emit))):
+        emit[s, at] = np.asarray(own[column])
+    return emit, shared
+
+
+def _values(block: pa.Table, name: str) -> np.ndarray:
+    """The array of a block's only row."""
+    return block[name][0].values.to_numpy(zero_copy_only=False)
+
+
+def baum_welch(blocks: DataFrame, model: Model, of_class: np.ndarray) -> Model:
+    """One round: expected counts from every training text, added up by Spark."""
+    start, move, classes, words = model
+    states, columns = len(start), _columns(len(start))
+
+    def expect(block: pa.Table, own: pa.Table) -> pa.Table:
+        kinds, trains = _values(block, "kinds").view(np.uint8), _values(block, "trains").astype(bool)
+        sizes = _values(block, "sizes").astype(np.int64)
+        seen, sizes = _unpack(block["tokens"][0].as_py())[np.repeat(trains, sizes)], sizes[trains]
+        emit, shared = _block_emissions(classes, kinds, own)
+        starts, moves, found = np.zeros(states), np.zeros((states, states)), np.zeros_like(emit)
+        for texts, part in _groups(sizes):
+            counts = Recursion(start, move, emit, seen[part], sizes[texts]).expected_counts()
+            for total, more in zip((starts, moves, found), counts, strict=True):
+                total += more
+        by_class = np.stack([np.bincount(kinds[shared], x[shared], CLASSES) for x in found])
+        # The words are part 0; the start, the moves and the classes are parts 1, 2, ...
+        rest = np.concatenate([starts[:, None], moves.T, by_class], 1)
+        at, n = np.flatnonzero(~shared), rest.shape[1]
+        return pa.table({
+            "part": np.concatenate([np.zeros(len(at), np.int32), np.arange(1, n + 1, dtype=np.int32)]),
+            "word": np.concatenate([_values(block, "words")[at], np.zeros(n, np.int64)]),
+            **{c: np.concatenate([x[at], y]) for c, x, y in zip(columns, found, rest, strict=True)}})
+
+    learning = blocks.where(F.exists("trains", lambda t: t)).select(
+        "block", "trains", "sizes", "tokens", "kinds", "words")
+    own = block_words(blocks).where("count > 0").join(words, "word").select("block", "at", *columns)
+    schema = ", ".join(["part int, word bigint", *(f"{c} double" for c in columns)])
+    added = materialise(
+        learning.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(expect, schema)
+        .groupBy("part", "word").agg(*(F.sum(c).alias(c) for c in columns)), "expected_counts")
+    found = added.where("part > 0").toArrow()
+    table = np.zeros((states, 1 + states + CLASSES))
+    table[:, np.asarray(found["part"]) - 1] = np.stack([np.asarray(found[c]) for c in columns])
+    return _model(table[:, 0] + 1, table[:, 1:1 + states].T + 1, of_class, table[:, 1 + states:],
+                  added.where("part = 0").select("word", *columns))
 
 
 def score_texts(
@@ -210,7 +345,7 @@ def score_texts(
     is_training: Column,
     states: int = STATES,
     rounds: int = ROUNDS,
-    least_share: float = LEAST_SHARE,
+    least_count: int = LEAST_COUNT,
 ) -> DataFrame:
     """Train on the rows where ``is_training`` holds, and score all rows.
 
@@ -224,58 +359,43 @@ def score_texts(
     columns are not read.  Without training rows every word is unknown.  An
     empty table gives an empty result.
     """
-    train = docs.where(is_training)
-    counts = materialise(count_words(train), "word_counts")
+    blocks = materialise(encode_texts(docs, is_training), "blocks")
+    counts = materialise(
+        block_words(blocks).where("count > 0").groupBy("word")
+        .agg(F.first("kind").alias("kind"), F.sum("count").alias("n")), "word_counts")
     n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = F.col("n") >= max(2.0, least_share * n_train)
-    head = counts.where(frequent).select("word", "n").toArrow()
-    rest = counts.where(~frequent).groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow()
-    words = np.asarray(head["word"]).astype(np.int64).view(np.uint64)
-    order = np.argsort(words)
+    rest = counts.where(F.col("n") < least_count).groupBy("kind").agg(
+        F.sum("n").alias("n"), F.count("*").alias("v")).toArrow()
     of_class = np.full(CLASSES, SMOOTHING)
     if rest.num_rows:
-        of_class[np.asarray(rest["kind"])] += np.asarray(rest["n"]) + SMOOTHING * np.asarray(rest["v"])
-    model = first_model(words[order], np.concatenate([of_class, np.asarray(head["n"])[order]]), states)
-    encoded = materialise(encode_texts(train, model), "symbols")
+        of_class[np.asarray(rest["kind"]).view(np.uint8)] += np.asarray(rest["n"]) + SMOOTHING * np.asarray(rest["v"])
+    model = first_model(counts.where(F.col("n") >= least_count), of_class, states)
     for _ in range(rounds if n_train else 0):
-        model = baum_welch(encoded, model)
+        model = baum_welch(blocks, model, of_class)
 
-    base = np.concatenate([np.zeros(CLASSES), np.log10(model.counts[CLASSES:] + SMOOTHING)])
-    within = np.concatenate([np.log10(of_class), np.zeros(len(words))])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            hashes, seen, first = _encode(model, batch.column(1))
-            known = np.concatenate([[0], np.cumsum(seen >= CLASSES)])[first]
-            sums = [np.diff(np.concatenate([[0.0], np.cumsum(x[seen])])[first]) for x in (base, within)]
-            rare = seen < CLASSES
-            rare_first = np.concatenate([[0], np.cumsum(rare)])[first].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + batch.num_rows)), batch.column(0).cast(pa.int64()),
-                 pa.array(np.diff(first)), pa.array(np.diff(known)), pa.array(sums[0]),
-                 pa.array(log_likelihoods(model, seen, first) / np.log(10) - sums[1]),
-                 pa.ListArray.from_arrays(pa.array(rare_first), pa.array(hashes[rare].view(np.int64)))],
-                names=["row", "doc_id", "n_tokens", "n_frequent", "base", "hidden", "rare"])
-            row += batch.num_rows
-
-    # Row numbers are given once and kept in the written table.
-    scored = materialise(docs.select("doc_id", "text").mapInArrow(
-        score, "row bigint, doc_id bigint, n_tokens bigint, n_frequent bigint, base double, hidden double, "
-               "rare array<bigint>"), "scored")
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(counts.where(~frequent).select("word", "n"), "word", "left")
-        .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_log"),
-                            F.count("n").alias("n_rare"))
-    )
+    start, move, classes, words = model
     total = float(np.log10(n_train + SMOOTHING * (n_distinct + 1)))
-    rare_log = F.coalesce("rare_log", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(n_train).cast("bigint").alias("train_tokens"),
-        (F.col("base") + rare_log - F.col("n_tokens") * total).alias("base_score"),
-        (F.col("hidden") + rare_log).alias("score"),
-    )
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        kinds, sizes = _values(block, "kinds").view(np.uint8), _values(block, "sizes").astype(np.int64)
+        seen, n = _unpack(block["tokens"][0].as_py()), np.zeros(len(kinds))
+        n[np.asarray(known["at"])] = np.asarray(known["n"])
+        emit, shared = _block_emissions(classes, kinds, known.filter(known["s0"].is_valid()))
+        base = np.log10(n + SMOOTHING)
+        # A word's part of its class.
+        emit[:, shared] *= ((n + SMOOTHING) / of_class[kinds])[shared]
+        first = np.cumsum(sizes) - sizes
+        hidden = [Recursion(start, move, emit, seen[part], sizes[texts]).log_likelihood for texts, part in _groups(sizes)]
+        return pa.table({
+            "doc_id": block["doc_ids"][0].values, "n_tokens": sizes,
+            "n_known": np.add.reduceat((n > 0)[seen].astype(np.int64), first),
+            "base_score": np.add.reduceat(base[seen], first) - sizes * total,
+            "score": np.concatenate(hidden) / np.log(10)})
+
+    known = block_words(blocks).join(counts.select("word", "n").join(words, "word", "left"), "word").select(
+        "block", "at", "n", *_columns(states))
+    scored = blocks.select("block", "doc_ids", "sizes", "tokens", "kinds").groupBy("block").cogroup(
+        known.groupBy("block")).applyInArrow(
+        score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(n_train).cast("bigint").alias("train_tokens"),
+                         "base_score", "score")

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -274,6 +275,38 @@ def test_likelihood_base_and_gain_on_held_out_texts(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 15 * len(held_out)
 
 
+def test_likelihood_learns_words_that_are_a_small_part_of_the_corpus(spark):
+    def topic(i, sets):  # two sets of 300 words with the same endings
+        draw = random.Random(i)
+        return " ".join(f"{draw.choice(sets)}{draw.randrange(300)}x" for _ in range(60))
+
+    rows = [*((i, topic(i, "ab"[i % 2])) for i in range(220)), *((1000 + i, topic(i, "ab")) for i in range(20)),
+            *((2000 + i, "filler " * 100_000) for i in range(15))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    scored = hidden_markov.score_texts(docs, F.expr("doc_id < 200 or doc_id >= 2000"), states=3, rounds=15)
+    gain = {r.doc_id: r.score - r.base_score for r in scored.collect()}
+    assert sum(gain[i] for i in range(200, 220)) > sum(gain[i] for i in range(1000, 1020)) + 5 * 20
+
+
+def test_likelihood_of_a_long_text_does_not_depend_on_its_pieces(monkeypatch):
+    draw = np.random.default_rng(1)
+    start, move, emit = (x / x.sum(-1, keepdims=True) for x in (draw.random(3), draw.random((3, 3)), draw.random((3, 9))))
+    sizes = np.array([1, 50, 7, 8, 22, 14])
+    seen = draw.integers(0, 9, sizes.sum())
+    whole = hidden_markov.Recursion(start, move, emit, seen, sizes)
+    monkeypatch.setattr(hidden_markov, "PIECE", 7)
+    cut = hidden_markov.Recursion(start, move, emit, seen, sizes)
+    assert cut.log_likelihood == pytest.approx(whole.log_likelihood)
+    for a, b in zip(cut.expected_counts(), whole.expected_counts(), strict=True):
+        assert a == pytest.approx(b)
+    # By hand for one text.
+    state = start * emit[:, seen[1]]
+    for word in seen[2:51]:
+        state = state @ move * emit[:, word]
+    assert whole.log_likelihood[1] == pytest.approx(math.log(state.sum()))
+    assert whole.expected_counts()[1].sum() == pytest.approx(sizes.sum() - len(sizes))
+
+
 def test_disguised_words_score_like_plain_ones(spark):
     rude = ["blortik", "snargle", "fumdrip"]  # invented insults
     rows = [(i, edited(prose(i, 48), i, 1) + (f" {rude[i % 3]} {rude[(i + 1) % 3]}" if i % 4 == 0 else ""))
