@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from rollwise.llm import (
     chat_format,
     decontamination,
+    fingerprints,
     hidden_markov,
     license_scan,
     line_dedup,
     line_quality,
     near_duplicates,
+    phrases,
+    ranked_search,
     repeated_bytes,
     source_mix,
     toxicity,
@@ -104,3 +107,18 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents"), words=4)
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document, before and after an edit."""
+    return fingerprints.compare_with_edits(_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
