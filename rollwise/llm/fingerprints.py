@@ -36,7 +36,7 @@ SIZE_MASK = (1 << 59) - 1
 LAYOUT = [(SIZE_MASK, 1), *[(MASK, ONES)] * (WHOLE + COUNTS)]
 
 # So many neighbouring ids are put in order together.
-NEIGHBOURS = 4096
+NEIGHBOURS = 512
 
 # Rows of two numbers that one task may put in order.
 SORTED_IN_ONE_TASK = 1_000_000
@@ -100,8 +100,8 @@ def likeness(a: Column, b: Column) -> Column:
     strays = F.array(F.struct(_strays(a).alias("a"), _strays(b).alias("b")))
     cosine = F.transform(strays, lambda s: F.try_divide(
         dot(s["a"], s["b"]), F.sqrt(dot(s["a"], s["a"]) * dot(s["b"], s["b"]))))[0]
-    return F.when(a == b, 1.0).when(a.isNotNull() & b.isNotNull(), F.coalesce(
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)), F.lit(0.0)))
+    cosine = F.coalesce(cosine, F.lit(0.0))  # no pairs, nothing in common
+    return F.when(a == b, 1.0).when(a.isNotNull() & b.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))
 
 
 def _next_firsts(firsts: DataFrame) -> DataFrame:
