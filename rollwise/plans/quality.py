@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwise.functions.measures import out_of_band
 from rollwise.functions.time import hour_bucket as bucket_of
 from rollwise.operators import audit, rollup
+from rollwise.operators.episodes import episodes
 from rollwise.operators.outliers import delete_by_keys as delete_keys
 from rollwise.sources import samples as src
 
@@ -167,3 +169,9 @@ def landed_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cadence = spark.read.parquet(src.table_path(data_dir, "server_cadence"))
     cadence = cadence.select(F.col("server_id").alias("series"), "cadence_us")
     return audit.landed_gap_report(src.landed_samples(spark, data_dir), cadence)
+
+
+def out_of_band_episodes(spark: SparkSession, data_dir: str, low: int = 30, high: int = 50) -> DataFrame:
+    """Per server, the episodes during which its readings stayed outside the band:
+    when each began and ended, and how far it went."""
+    return episodes(src.landed_samples(spark, data_dir), out_of_band("value", low, high))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollwise.operators import audit, outliers, rollup
+from rollwise.operators.keyed_load import resolve_landed
 from rollwise.plans.common import database_name, log, work_folder
 from rollwise.sources import catalog
 from rollwise.sources import samples as src
@@ -104,6 +105,30 @@ def append_keyed_samples(spark: SparkSession, data_dir: str, work_dir: str | Non
     return staged.read(spark, store)
 
 
+def landed_to_keyed_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the landed readings into the keyed store, one for each server and time.
+
+    The new readings and the rows that were not loaded become visible together:
+    the latter are the table ``quarantine`` beside the load's rows.  A rerun finds
+    the load there and changes nothing; a run that stops before the end leaves the
+    store as it was.  Returns the whole store under its own column names.
+    """
+    work = work_folder(spark, "landed_to_keyed_store", work_dir)
+    store = f"{work}/keyed_store"
+    stored = staged.run_once(spark, store, "seed", lambda: src.keyed_samples(spark, data_dir))
+    tag = f"landed.{src.landing_id(spark, data_dir, 'qos_samples')}"
+    if tag not in staged.committed_tags(spark, store):
+        load = resolve_landed(src.landed_samples(spark, data_dir, ("received_at", "batch_id")), stored)
+        staged.append(load.new.select(*stored.columns), store, tag, {"quarantine": load.rejected})
+        stored = staged.read(spark, store)
+    return stored.select(F.col("series").alias("table_id"), F.col("value").alias("samplevalue"), F.col("ts").alias("sampletime"))
+
+
+def quarantined_rows(spark: SparkSession, work_dir: str) -> DataFrame | None:
+    """What the latest load into the keyed store of ``work_dir`` left out, and why."""
+    return staged.read_sidecar(spark, f"{work_dir.rstrip('/')}/keyed_store", "quarantine")
+
+
 def snapshot_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replace ``original_data`` and ``cleaned_data`` with independent copies
     of the landed table and return both, tagged."""

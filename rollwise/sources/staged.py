@@ -211,9 +211,9 @@ def patch(
     return _write(df, path, "patch", tag, sidecars, partition_by, cluster_by)
 
 
-def append(df: DataFrame, path: str, tag: str = "append") -> Entry:
+def append(df: DataFrame, path: str, tag: str = "append", sidecars: dict | None = None) -> Entry:
     """Add ``df``'s rows to the table once they are fully written."""
-    return _write(df, path, "append", tag)
+    return _write(df, path, "append", tag, sidecars)
 
 
 def read_sidecar(spark: SparkSession, path: str, name: str) -> DataFrame | None:

@@ -43,7 +43,9 @@ def test_stream_reads_files_much_older_than_the_newest(spark, tmp_path):
     query = (stream.writeStream.format("memory").queryName("old_files")
              .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
-    assert spark.table("old_files").count() == 3
+    count = spark.table("old_files").count()
+    spark.catalog.dropTempView("old_files")
+    assert count == 3
 
 
 def test_each_landing_accumulates_once(spark, tmp_path):
