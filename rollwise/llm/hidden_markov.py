@@ -6,8 +6,9 @@ byte, and within its class a word has the probability of its smoothed count.  So
 every text has an exact probability that sums to one over all texts.
 
 Texts are kept in blocks, whose tokens are numbers of the block's own words.  The
-emissions are a table with a row for each word, and a block is joined with the
-rows of its words only, so neither a task nor the driver holds the vocabulary.
+vocabulary is cut into ranges of word hashes, one row of packed numbers each, and a
+range sends every block the emissions of that block's words only, so neither a task
+nor the driver holds the vocabulary.
 
 Training repeats Baum-Welch over whole texts: each block gives the expected counts
 of its words and Spark adds them up.  Scoring runs the scaled forward recursion.
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.llm.tables import materialise
-from rollwise.llm.text_arrays import Texts, find_words, from_arrow, lower_ascii, mix, slices, word_hashes
+from rollwise.llm.text_arrays import Texts, find_words, from_arrow, lower_ascii, mix, slices, word_hashes, xxhash64
 
 STATES = 4
 ROUNDS = 4
@@ -45,6 +46,9 @@ BLOCK_TOKENS = 4_000_000
 GROUP_TOKENS = 500_000
 PIECE = 512
 
+# A range of words is in about this many places of all blocks' vocabularies.
+RANGE_WORDS = 500_000
+
 CLASSES = 256
 END = np.uint64(0)
 
@@ -52,11 +56,17 @@ BLOCK_SCHEMA = ("block bigint, doc_ids array<bigint>, trains array<boolean>, siz
                 "kinds array<tinyint>, words array<bigint>, counts array<int>")
 
 
+RANGE_SCHEMA = ("part bigint, blocks array<bigint>, sizes array<bigint>, places binary, n binary, expected binary, "
+                "sums array<double>")
+EXPECTED_TYPES = {"part": pa.int64(), "block": pa.int64(), "found": pa.binary(), "rest": pa.list_(pa.float64())}
+
+
 class Model(NamedTuple):
     start: np.ndarray  # (states,)
     move: np.ndarray  # (states, states)
     classes: np.ndarray  # (states, classes): emissions of the classes
-    words: DataFrame  # word, and its emissions s0, s1, ...
+    share: np.ndarray  # (states,): part of all words that each state emits
+    norm: np.ndarray  # (states,): turns a word's counts into its emissions
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,12 +129,71 @@ def encode_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text", trains).mapInArrow(encode, BLOCK_SCHEMA)
 
 
-def block_words(blocks: DataFrame) -> DataFrame:
-    """(block, at, word, kind, count): the distinct words of each block."""
-    # An alias of its own keeps the column apart when blocks meet their words.
-    found = blocks.select(F.col("block").alias("block"), F.posexplode(F.arrays_zip("words", "kinds", "counts")).alias("at", "own"))
-    return found.select("block", "at", F.col("own.words").alias("word"), F.col("own.kinds").alias("kind"),
-                        F.col("own.counts").alias("count"))
+def _by_word(packed: bytes, states: int) -> np.ndarray:
+    """(states, words) from packed 32-bit floats."""
+    return np.frombuffer(packed, np.float32).reshape(states, -1)
+
+
+def word_ranges(blocks: DataFrame, bits: int, states: int, least_count: int) -> DataFrame:
+    """The vocabulary, one row for each range of word hashes (their top ``bits``).
+
+    A row has each word's occurrences in training texts (``n``), its first
+    ``expected`` counts by state, and ``places``: which of the range's words each
+    block has, in the order of the block.  ``counted`` are the words and
+    occurrences of the range, then those of its rare words by class.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, number in enumerate(batch.column(0).to_pylist()):
+                words, kinds, counts = (batch.column(k)[i].values.to_numpy(zero_copy_only=False) for k in (1, 2, 3))
+                ranges = words.view(np.uint64) >> np.uint64(64 - bits) if bits else np.zeros(len(words), np.uint64)
+                own, first = np.unique(ranges, return_index=True)
+                ends = [*first[1:], len(words)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own.astype(np.int64)), pa.array(np.full(len(own), number)),
+                     *(pa.array([x[a:b].tobytes() for a, b in zip(first, ends, strict=True)]) for x in (words, kinds, counts))],
+                    names=["part", "block", "words", "kinds", "counts"])
+
+    def merge(lists: pa.Table) -> pa.Table:
+        words, kinds, counts = (
+            np.frombuffer(b"".join(lists[c].to_pylist()), t)
+            for c, t in (("words", np.uint64), ("kinds", np.uint8), ("counts", np.int32)))
+        sizes = np.array([len(x) // 8 for x in lists["words"].to_pylist()], np.int32)
+        words, at, places = np.unique(words, return_index=True, return_inverse=True)
+        n = np.bincount(places, counts, len(words)).astype(np.int64)
+        # States start from the same word frequencies, each a little off.
+        noise = 0.5 + np.stack([xxhash64(words, s) >> np.uint64(11) for s in range(states)]).astype(float) / 2.0**53
+        rare = (n > 0) & (n < least_count)
+        kinds = kinds[at][rare]
+        counted = np.concatenate([
+            [(n > 0).sum(), n.sum()], np.bincount(kinds, minlength=CLASSES), np.bincount(kinds, n[rare], CLASSES)])
+        expected = n * noise / noise.sum(0)
+        return pa.table({
+            "part": lists["part"][:1], "blocks": [lists["block"].to_pylist()], "sizes": [sizes.tolist()],
+            "places": [places.astype(np.int32).tobytes()], "n": [n.tobytes()],
+            "expected": [expected.astype(np.float32).tobytes()], "sums": [_own_sums(n, expected, least_count)],
+            "counted": [counted.astype(float)]})
+
+    lists = blocks.select("block", "words", "kinds", "counts").mapInArrow(
+        cut, "part bigint, block bigint, words binary, kinds binary, counts binary")
+    return lists.groupBy("part").applyInArrow(merge, RANGE_SCHEMA + ", counted array<double>")
+
+
+def _own_sums(n: np.ndarray, expected: np.ndarray, least_count: int) -> np.ndarray:
+    """What a range's own words add to the sums that the model needs: expected counts
+    by state, the same with each word's weight, and the weights."""
+    own = n >= least_count
+    weight = n[own] / (n[own] + PRIOR_COUNT)
+    return np.concatenate([expected[:, own].sum(1), expected[:, own] @ weight, [weight.sum() * PRIOR_COUNT]])
+
+
+def _added(rows: DataFrame, column: str, size: int) -> np.ndarray:
+    """Arrays of ``size`` numbers added up by Spark."""
+    found = rows.select(F.posexplode(column).alias("at", "x")).groupBy("at").agg(F.sum("x").alias("x")).toArrow()
+    out = np.zeros(size)
+    out[np.asarray(found["at"])] = np.asarray(found["x"])
+    return out
 
 
 class Pieces:
@@ -256,45 +325,54 @@ def _lean(n, expected, share):
     return n * (expected + PRIOR_COUNT * share) / (n + PRIOR_COUNT)
 
 
-def _columns(states: int) -> list[str]:
-    return [f"s{s}" for s in range(states)]
-
-
-def _model(start: np.ndarray, move: np.ndarray, of_class: np.ndarray, classes: np.ndarray, words: DataFrame) -> Model:
+def _model(start: np.ndarray, move: np.ndarray, of_class: np.ndarray, classes: np.ndarray, sums: np.ndarray) -> Model:
     """The model that expected counts give; those of a word add up to its occurrences."""
-    columns = _columns(len(start))
-    n = sum((F.col(c) for c in columns[1:]), F.col(columns[0]))
-    weight = n / (n + PRIOR_COUNT)
-    found = words.agg(*(F.sum(c) for c in columns), *(F.sum(weight * F.col(c)) for c in columns),
-                      F.sum(weight * PRIOR_COUNT)).first()
-    sums = np.array([x or 0.0 for x in found])
-    share = sums[:len(start)] + classes.sum(1) + SMOOTHING
+    states = len(start)
+    share = sums[:states] + classes.sum(1) + SMOOTHING
     share /= share.sum()
     leant = _lean(of_class, classes, share[:, None])
-    norm = sums[len(start):-1] + share * sums[-1] + leant.sum(1)
-    own = [(_lean(n, F.col(c), float(share[s])) / float(norm[s])).alias(c) for s, c in enumerate(columns)]
-    return Model(start / start.sum(), move / move.sum(1, keepdims=True), leant / norm[:, None],
-                 words.select("word", *own))
+    norm = sums[states:-1] + share * sums[-1] + leant.sum(1)
+    return Model(start / start.sum(), move / move.sum(1, keepdims=True), leant / norm[:, None], share, norm)
 
 
-def first_model(counts: DataFrame, of_class: np.ndarray, states: int) -> Model:
-    """States that start from the same word frequencies, each a little off."""
+def first_model(ranges: DataFrame, of_class: np.ndarray, states: int) -> Model:
     key = np.arange(CLASSES, dtype=np.uint64) * np.uint64(states) + np.arange(states, dtype=np.uint64)[:, None]
     classes = 0.5 + (mix(key) >> np.uint64(11)).astype(float) / 2.0**53
-    noise = [0.5 + F.shiftrightunsigned(F.xxhash64("word", F.lit(s)), 11) / 2.0**53 for s in range(states)]
-    own = [(F.col("n") * x / sum(noise[1:], noise[0])).alias(c) for x, c in zip(noise, _columns(states), strict=True)]
     move = np.full((states, states), 0.2 / states) + np.eye(states) * 0.8
-    return _model(np.ones(states), move, of_class, of_class * classes / classes.sum(0), counts.select("word", *own))
+    return _model(np.ones(states), move, of_class, of_class * classes / classes.sum(0), _added(ranges, "sums", 2 * states + 1))
 
 
-def _block_emissions(classes: np.ndarray, kinds: np.ndarray, own: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Emissions (states, words) of a block's words, and which words share those of their class."""
-    emit, shared = np.take(classes, kinds, 1), np.ones(len(kinds), bool)
-    at = np.asarray(own["at"])
-    shared[at] = False
-    for s, column in enumerate(_columns(len(emit))):
-        emit[s, at] = np.asarray(own[column])
-    return emit, shared
+def block_emissions(ranges: DataFrame, model: Model, least_count: int) -> DataFrame:
+    """(block, part, emit, n): what the words of each block that are in one range
+    emit, not a number for words that share the emissions of their class."""
+    states = len(model.start)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                part, blocks, sizes, places, n, expected = (batch.column(k)[row].as_py() for k in range(6))
+                n, places = np.frombuffer(n, np.int64), np.frombuffer(places, np.int32)
+                emit = (_lean(n, _by_word(expected, states), model.share[:, None]) / model.norm[:, None]).astype(np.float32)
+                emit[:, n < least_count] = np.nan
+                end = 0
+                for block, size in zip(blocks, sizes, strict=True):
+                    own, end = places[end:end + size], end + size
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([x]) for x in (block, part, emit[:, own].tobytes(), n[own].tobytes())],
+                        names=["block", "part", "emit", "n"])
+
+    return ranges.select("part", "blocks", "sizes", "places", "n", "expected").mapInArrow(
+        look_up, "block bigint, part bigint, emit binary, n binary")
+
+
+def _emissions(classes: np.ndarray, kinds: np.ndarray, own: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """Emissions (states, words) of a block's words, which of them share those of
+    their class, and the ranges in the order of the words."""
+    own = own.sort_by("part")
+    emit = np.concatenate([_by_word(x, len(classes)) for x in own["emit"].to_pylist()], 1).astype(float)
+    shared = np.isnan(emit[0])
+    emit[:, shared] = np.take(classes, kinds[shared], 1)
+    return emit, shared, own
 
 
 def _values(block: pa.Table, name: str) -> np.ndarray:
@@ -302,42 +380,55 @@ def _values(block: pa.Table, name: str) -> np.ndarray:
     return block[name][0].values.to_numpy(zero_copy_only=False)
 
 
-def baum_welch(blocks: DataFrame, model: Model, of_class: np.ndarray) -> Model:
-    """One round: expected counts from every training text, added up by Spark."""
-    start, move, classes, words = model
-    states, columns = len(start), _columns(len(start))
+def baum_welch(blocks: DataFrame, ranges: DataFrame, model: Model, of_class: np.ndarray,
+               least_count: int) -> tuple[DataFrame, Model]:
+    """One round: expected counts from every training text, added up for each range."""
+    start, move, classes = model[:3]
+    states = len(start)
 
     def expect(block: pa.Table, own: pa.Table) -> pa.Table:
+        if not block.num_rows:  # a block without training texts
+            return pa.table({c: pa.array([], t) for c, t in EXPECTED_TYPES.items()})
         kinds, trains = _values(block, "kinds").view(np.uint8), _values(block, "trains").astype(bool)
         sizes = _values(block, "sizes").astype(np.int64)
         seen, sizes = _unpack(block["tokens"][0].as_py())[np.repeat(trains, sizes)], sizes[trains]
-        emit, shared = _block_emissions(classes, kinds, own)
+        emit, shared, own = _emissions(classes, kinds, own)
         starts, moves, found = np.zeros(states), np.zeros((states, states)), np.zeros_like(emit)
         for texts, part in _groups(sizes):
             counts = Recursion(start, move, emit, seen[part], sizes[texts]).expected_counts()
             for total, more in zip((starts, moves, found), counts, strict=True):
                 total += more
         by_class = np.stack([np.bincount(kinds[shared], x[shared], CLASSES) for x in found])
-        # The words are part 0; the start, the moves and the classes are parts 1, 2, ...
-        rest = np.concatenate([starts[:, None], moves.T, by_class], 1)
-        at, n = np.flatnonzero(~shared), rest.shape[1]
+        rest = np.concatenate([starts[:, None], moves.T, by_class], 1).ravel()
+        ends = np.cumsum([len(x) // 8 for x in own["n"].to_pylist()])
+        found = [x.astype(np.float32).tobytes() for x in np.split(found, ends[:-1], 1)]
+        n = len(found)
         return pa.table({
-            "part": np.concatenate([np.zeros(len(at), np.int32), np.arange(1, n + 1, dtype=np.int32)]),
-            "word": np.concatenate([_values(block, "words")[at], np.zeros(n, np.int64)]),
-            **{c: np.concatenate([x[at], y]) for c, x, y in zip(columns, found, rest, strict=True)}})
-
-    learning = blocks.where(F.exists("trains", lambda t: t)).select(
-        "block", "trains", "sizes", "tokens", "kinds", "words")
-    own = block_words(blocks).where("count > 0").join(words, "word").select("block", "at", *columns)
-    schema = ", ".join(["part int, word bigint", *(f"{c} double" for c in columns)])
-    added = materialise(
-        learning.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(expect, schema)
-        .groupBy("part", "word").agg(*(F.sum(c).alias(c) for c in columns)), "expected_counts")
-    found = added.where("part > 0").toArrow()
-    table = np.zeros((states, 1 + states + CLASSES))
-    table[:, np.asarray(found["part"]) - 1] = np.stack([np.asarray(found[c]) for c in columns])
-    return _model(table[:, 0] + 1, table[:, 1:1 + states].T + 1, of_class, table[:, 1 + states:],
-                  added.where("part = 0").select("word", *columns))
+            "part": pa.array([*own["part"].to_pylist(), None], pa.int64()), "block": pa.array([*own["block"].to_pylist(), None], pa.int64()),
+            "found": pa.array([*found, None], pa.binary()), "rest": pa.array([*[None] * n, rest], pa.list_(pa.float64()))})
+
+    def add(row: pa.Table, counts: pa.Table) -> pa.Table:
+        blocks, sizes, places, n = (row[c][0].as_py() for c in ("blocks", "sizes", "places", "n"))
+        n, places = np.frombuffer(n, np.int64), np.frombuffer(places, np.int32)
+        first = dict(zip(blocks, np.cumsum(sizes) - sizes, strict=True))
+        expected = np.zeros((states, len(n)))
+        for block, found in zip(counts["block"].to_pylist(), counts["found"].to_pylist(), strict=True):
+            found = _by_word(found, states)
+            # A block has each word once.
+            expected[:, places[first[block]:first[block] + found.shape[1]]] += found
+        new = {"expected": [expected.astype(np.float32).tobytes()], "sums": [_own_sums(n, expected, least_count)]}
+        return pa.table({c: new.get(c, row[c]) for c in row.column_names})
+
+    learning = blocks.where(F.exists("trains", lambda t: t)).select("block", "trains", "sizes", "tokens", "kinds")
+    found = materialise(
+        learning.groupBy("block").cogroup(block_emissions(ranges, model, least_count).groupBy("block"))
+        .applyInArrow(expect, "part bigint, block bigint, found binary, rest array<double>"), "expected_counts")
+    rest = _added(found.where("part is null"), "rest", states * (1 + states + CLASSES)).reshape(states, -1)
+    ranges = materialise(
+        ranges.groupBy("part").cogroup(found.where("part is not null").select("part", "block", "found").groupBy("part"))
+        .applyInArrow(add, RANGE_SCHEMA), "ranges")
+    return ranges, _model(rest[:, 0] + 1, rest[:, 1:1 + states].T + 1, of_class, rest[:, 1 + states:],
+                          _added(ranges, "sums", 2 * states + 1))
 
 
 def score_texts(
@@ -360,27 +451,25 @@ def score_texts(
     empty table gives an empty result.
     """
     blocks = materialise(encode_texts(docs, is_training), "blocks")
-    counts = materialise(
-        block_words(blocks).where("count > 0").groupBy("word")
-        .agg(F.first("kind").alias("kind"), F.sum("count").alias("n")), "word_counts")
-    n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rest = counts.where(F.col("n") < least_count).groupBy("kind").agg(
-        F.sum("n").alias("n"), F.count("*").alias("v")).toArrow()
-    of_class = np.full(CLASSES, SMOOTHING)
-    if rest.num_rows:
-        of_class[np.asarray(rest["kind"]).view(np.uint8)] += np.asarray(rest["n"]) + SMOOTHING * np.asarray(rest["v"])
-    model = first_model(counts.where(F.col("n") >= least_count), of_class, states)
+    n_words = blocks.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    bits = max(0, n_words // RANGE_WORDS).bit_length()
+    ranges = materialise(word_ranges(blocks, bits, states, least_count), "ranges")
+    counted = _added(ranges, "counted", 2 * CLASSES + 2)
+    n_distinct, n_train = (int(x) for x in counted[:2])
+    of_class = SMOOTHING + counted[2 + CLASSES:] + SMOOTHING * counted[2:2 + CLASSES]
+    ranges = ranges.drop("counted")
+    model = first_model(ranges, of_class, states)
     for _ in range(rounds if n_train else 0):
-        model = baum_welch(blocks, model, of_class)
+        ranges, model = baum_welch(blocks, ranges, model, of_class, least_count)
 
-    start, move, classes, words = model
+    start, move, classes = model[:3]
     total = float(np.log10(n_train + SMOOTHING * (n_distinct + 1)))
 
-    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+    def score(block: pa.Table, own: pa.Table) -> pa.Table:
         kinds, sizes = _values(block, "kinds").view(np.uint8), _values(block, "sizes").astype(np.int64)
-        seen, n = _unpack(block["tokens"][0].as_py()), np.zeros(len(kinds))
-        n[np.asarray(known["at"])] = np.asarray(known["n"])
-        emit, shared = _block_emissions(classes, kinds, known.filter(known["s0"].is_valid()))
+        seen = _unpack(block["tokens"][0].as_py())
+        emit, shared, own = _emissions(classes, kinds, own)
+        n = np.frombuffer(b"".join(own["n"].to_pylist()), np.int64)
         base = np.log10(n + SMOOTHING)
         # A word's part of its class.
         emit[:, shared] *= ((n + SMOOTHING) / of_class[kinds])[shared]
@@ -392,10 +481,8 @@ def score_texts(
             "base_score": np.add.reduceat(base[seen], first) - sizes * total,
             "score": np.concatenate(hidden) / np.log(10)})
 
-    known = block_words(blocks).join(counts.select("word", "n").join(words, "word", "left"), "word").select(
-        "block", "at", "n", *_columns(states))
     scored = blocks.select("block", "doc_ids", "sizes", "tokens", "kinds").groupBy("block").cogroup(
-        known.groupBy("block")).applyInArrow(
+        block_emissions(ranges, model, least_count).groupBy("block")).applyInArrow(
         score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(n_train).cast("bigint").alias("train_tokens"),
                          "base_score", "score")

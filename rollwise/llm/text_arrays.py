@@ -95,6 +95,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def xxhash64(values: np.ndarray, number: int) -> np.ndarray:
+    """What Spark's ``xxhash64(value, number)`` gives for a bigint and an int."""
+    a, b, c, d, e = (np.uint64(p) for p in (
+        11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261))
+
+    def turned(x: np.ndarray, bits: int) -> np.ndarray:
+        return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+    def spread(x: np.ndarray) -> np.ndarray:
+        x = (x ^ (x >> np.uint64(33))) * b
+        x = (x ^ (x >> np.uint64(29))) * c
+        return x ^ (x >> np.uint64(32))
+
+    first = (e + np.uint64(42 + 8)) ^ (turned(values * b, 31) * a)
+    second = (spread(turned(first, 27) * a + d) + e + np.uint64(4)) ^ (np.full(1, number, np.uint64) * a)
+    return spread(turned(second, 23) * b + c)
+
+
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _powers: dict[int, np.ndarray] = {}
 

@@ -22,6 +22,7 @@ from rollwise.llm import (
     repeated_bytes,
     source_mix,
     stages,
+    text_arrays,
     toxicity,
 )
 
@@ -322,3 +323,9 @@ def test_digest_of_a_set_does_not_depend_on_its_place(unique):
     found = near_duplicates.sketches(unique, 5).where("doc_id in (0, 6)").collect()
     assert found[0].set_key == found[1].set_key
     assert len(found[0].set_key) == hashlib.blake2b(digest_size=16).digest_size
+
+
+def test_hash_is_that_of_spark(spark):
+    values = np.array([0, 1, 2**63 - 1, 7**20 % 2**62], np.uint64)
+    table = spark.createDataFrame([(int(v),) for v in values], "v bigint").select(F.xxhash64("v", F.lit(3)))
+    assert text_arrays.xxhash64(values, 3).view(np.int64).tolist() == [r[0] for r in table.collect()]
