@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollwise.llm.tables import materialise
+from rollwise.llm.tables import materialise, release
 from rollwise.llm.text_arrays import Texts, find_words, from_arrow, lower_ascii, mix, slices, word_hashes, xxhash64
 
 STATES = 4
@@ -382,7 +382,10 @@ def _values(block: pa.Table, name: str) -> np.ndarray:
 
 def baum_welch(blocks: DataFrame, ranges: DataFrame, model: Model, of_class: np.ndarray,
                least_count: int) -> tuple[DataFrame, Model]:
-    """One round: expected counts from every training text, added up for each range."""
+    """One round: expected counts from every training text, added up for each range.
+
+    The new ranges replace the given ones, which are deleted.
+    """
     start, move, classes = model[:3]
     states = len(start)
 
@@ -424,11 +427,12 @@ def baum_welch(blocks: DataFrame, ranges: DataFrame, model: Model, of_class: np.
         learning.groupBy("block").cogroup(block_emissions(ranges, model, least_count).groupBy("block"))
         .applyInArrow(expect, "part bigint, block bigint, found binary, rest array<double>"), "expected_counts")
     rest = _added(found.where("part is null"), "rest", states * (1 + states + CLASSES)).reshape(states, -1)
-    ranges = materialise(
-        ranges.groupBy("part").cogroup(found.where("part is not null").select("part", "block", "found").groupBy("part"))
+    added = materialise(
+        ranges.drop("counted").groupBy("part").cogroup(found.where("part is not null").select("part", "block", "found").groupBy("part"))
         .applyInArrow(add, RANGE_SCHEMA), "ranges")
-    return ranges, _model(rest[:, 0] + 1, rest[:, 1:1 + states].T + 1, of_class, rest[:, 1 + states:],
-                          _added(ranges, "sums", 2 * states + 1))
+    release(found, ranges)
+    return added, _model(rest[:, 0] + 1, rest[:, 1:1 + states].T + 1, of_class, rest[:, 1 + states:],
+                          _added(added, "sums", 2 * states + 1))
 
 
 def score_texts(
@@ -457,7 +461,6 @@ def score_texts(
     counted = _added(ranges, "counted", 2 * CLASSES + 2)
     n_distinct, n_train = (int(x) for x in counted[:2])
     of_class = SMOOTHING + counted[2 + CLASSES:] + SMOOTHING * counted[2:2 + CLASSES]
-    ranges = ranges.drop("counted")
     model = first_model(ranges, of_class, states)
     for _ in range(rounds if n_train else 0):
         ranges, model = baum_welch(blocks, ranges, model, of_class, least_count)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollwise.llm.tables import attach, materialise
+from rollwise.llm.tables import attach, materialise, release
 from rollwise.llm.text_arrays import SLICE_BYTES, Texts, from_arrow, prefix_sums, range_hashes, slices
 from rollwise.operators.joins import join_derived
 
@@ -121,13 +121,14 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED
     # Written before the join, so that Spark can split a seed with very many runs.
     again = materialise(runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "seeds")
     runs = materialise(runs.join(again, "seed"), "runs")
+    release(again)
     place = F.struct("doc_id", "at", "size")
     classes = materialise(
         runs.groupBy("seed", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")), "classes")
-    later = (
+    later = materialise(
         runs.join(classes.where("n > 1").select("seed", "content", "first"), ["seed", "content"])
-        .where(place != F.col("first")).select("doc_id", "at", "size")
-    )
+        .where(place != F.col("first")).select("doc_id", "at", "size"), "later_runs")
+    release(runs)
     mixed = classes.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
     unclear = (
         classes.join(mixed, "seed").select("first.*")
@@ -137,6 +138,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED
         single_windows(join_derived(docs, unclear, ["doc_id"], "inner").select("doc_id", "text", "runs"), window),
         "windows",
     )
+    release(classes)
     place = F.struct("doc_id", "at")
     first = materialise(
         windows.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n"))
@@ -146,8 +148,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED
     partly = windows.join(first, "content").where(place != F.col("first")).select(
         "doc_id", "at", F.lit(window).alias("size"))
     packed = F.shiftleft(F.col("at").cast("bigint"), 16) + F.col("size")
-    return materialise(
+    spans = materialise(
         later.unionByName(partly).groupBy("doc_id").agg(F.collect_list(packed).alias("spans")), "spans")
+    release(windows, first, later)
+    return spans
 
 
 def merge_spans(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
