@@ -19,7 +19,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-MODULES = ("quality", "cleaning", "hourly", "tables", "generation", "repeated", "incremental")
+MODULES = ("quality", "cleaning", "hourly", "tables", "generation", "repeated", "incremental", "configured")
 
 
 def find_job(name: str):

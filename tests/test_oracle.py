@@ -6,10 +6,10 @@ from importlib import resources
 
 import pytest
 
-from rollwise.plans import cleaning, generation, hourly, incremental, quality, tables
+from rollwise.plans import cleaning, configured, generation, hourly, incremental, quality, tables
 from tests import oracle
 
-MODULES = (quality, cleaning, hourly, tables, generation, incremental)
+MODULES = (quality, cleaning, hourly, tables, generation, incremental, configured)
 ORDERED = {"count_outliers_by_series", "preview_rollup", "rollup_with_preview"}
 SLOW = {"generate_time_grid", "generate_samples", "generate_year_samples", "deployed_clean_rollup"}
 
