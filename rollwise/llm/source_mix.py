@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollwise.llm.tables import materialise
+from rollwise.llm.tables import materialise, text_key
 from rollwise.llm.text_arrays import find_words, from_arrow, mix, prefix_sums, range_hashes, slices
 
 WEIGHTS = (1, 2, 3)
@@ -26,13 +26,14 @@ MAX_EPOCHS = 3
 # Documents of a source are ordered within buckets of about this many.
 BUCKET_ROWS = 20_000
 
-DRAWS = "doc_id bigint, source string, size bigint, text_key bigint, sample_key double"
+DRAWS = "doc_id bigint, source string, text_key bigint, size bigint, quality double, sample_key double"
 
 
 def draw_keys(docs: DataFrame, seed: int) -> DataFrame:
     """Size in words and sampling key of each document.
 
-    The quality weight is the share of letters in the text, between 0.05 and 1.
+    The quality weight is the share of letters in the text in hundredths, between
+    0.05 and 1.
     The draw is a hash of the id, the text and the seed, so reruns agree.
     """
     letters = np.zeros(256, np.int64)
@@ -44,21 +45,40 @@ def draw_keys(docs: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             ids = np.asarray(batch.column(0).cast(pa.int64()).fill_null(-1)).astype(np.uint64)
             parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0))]
-            for _, texts in slices(from_arrow(batch.column(2))):
+            for _, texts in slices(from_arrow(batch.column(3))):
                 total = [np.concatenate([[0], np.cumsum(t[texts.data])])[texts.offsets] for t in (letters, visible)]
                 share = np.diff(total[0]) / np.maximum(1, np.diff(total[1]))
                 hashes = range_hashes(prefix_sums(texts.data), texts.offsets[:-1], texts.offsets[1:])
-                parts.append((find_words(texts).counts(), hashes, np.clip(share, 0.05, 1.0)))
+                parts.append((find_words(texts).counts(), hashes, np.clip(share.round(2), 0.05, 1.0)))
             sizes, hashes, quality = (np.concatenate(p) for p in zip(*parts, strict=True))
             random = mix(mix(ids + np.uint64(seed)) ^ hashes)
             uniform = ((random >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), batch.column(1), pa.array(sizes, pa.int64()),
-                 pa.array(hashes.view(np.int64)), pa.array(-np.log(uniform) / quality)],
-                names=["doc_id", "source", "size", "text_key", "sample_key"],
+                [batch.column(0).cast(pa.int64()), *batch.columns[1:3], pa.array(sizes, pa.int64()),
+                 pa.array(quality), pa.array(-np.log(uniform) / quality)],
+                names=["doc_id", "source", "text_key", "size", "quality", "sample_key"],
             )
 
-    return docs.select("doc_id", "source", "text").mapInArrow(draw, DRAWS)
+    return docs.select("doc_id", "source", text_key().alias("text_key"), "text").mapInArrow(draw, DRAWS)
+
+
+def source_qualities(drawn: DataFrame) -> DataFrame:
+    """(weighed_source, qualities): how many documents of a source have each weight,
+    of which there are under a hundred."""
+    counted = drawn.groupBy("source", "quality").agg(F.count("*").alias("n"))
+    return counted.groupBy(F.col("source").alias("weighed_source")).agg(
+        F.array_sort(F.collect_list(F.struct("quality", "n"))).alias("qualities"))
+
+
+def share_below(sample_key: Column, qualities: Column) -> Column:
+    """The share of a source's documents whose key is expected to be smaller.
+
+    A key is exponential with the document's weight as its rate, so the source's
+    keys follow a mixture of as many distributions as it has weights.
+    """
+    below = F.aggregate(
+        qualities, F.lit(0.0), lambda total, q: total + q["n"] * (1 - F.exp(-sample_key * q["quality"])))
+    return below / F.aggregate(qualities, F.lit(0.0), lambda total, q: total + q["n"])
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -100,7 +120,7 @@ def mix_sources(
     """Words taken from each row of ``docs`` (doc_id, source, text).
 
     Returns doc_id, source, size, source_size, target, taken (words, repeats
-    counted) and text_key, a hash of the text.  Running sums are taken within
+    counted) and text_key, which tells apart texts that share a doc_id.  Running sums are taken within
     buckets of the sampling key, and the buckets' own sums carry them on, so a
     source of any size is spread over many tasks.
 
@@ -118,9 +138,13 @@ def mix_sources(
         .withColumn("buckets", F.ceil(F.col("source_rows") / bucket_rows))
         .withColumnRenamed("source", "of_source")
     )
-    # The key's own distribution function spreads documents over the buckets.
-    bucket = F.floor((1 - F.exp(-F.col("sample_key"))) * F.col("buckets"))
-    placed = drawn.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("bucket", bucket)
+    # Buckets follow the order of the keys and get about as many documents each.
+    bucket = F.floor(share_below(F.col("sample_key"), F.col("qualities")) * F.col("buckets"))
+    targets = targets.join(source_qualities(drawn), F.col("of_source").eqNullSafe(F.col("weighed_source")))
+    placed = (
+        drawn.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
+        .withColumn("bucket", bucket).drop("qualities")
+    )
     before = Window.partitionBy("in_source").orderBy("in_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = (
         placed.groupBy(F.col("source").alias("in_source"), F.col("bucket").alias("in_bucket"))

@@ -11,13 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.llm import decontamination, line_dedup, line_quality, near_duplicates, source_mix
-from rollwise.llm.tables import attach
-
-
-def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
-    """``docs`` with another text, and ``n_chars`` to match where there is one."""
-    sizes = {"n_chars": F.length(text).cast("bigint")} if "n_chars" in columns else {}
-    return docs.withColumns({"text": text, **sizes}).select(*columns)
+from rollwise.llm.tables import match_rows
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,9 +20,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages that earlier ones have."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
-    return _with_text(cleaned, F.col("deduplicated.text"), docs.columns)
+    """All documents, without passages that earlier ones have.  Rows without a
+    doc_id stay as they are; ``n_chars``, where there is one, follows the text."""
+    text = F.col("deduplicated.text")
+    changed = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return line_dedup.mark_repeated_lines(docs).select(
+        *[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,10 +47,12 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """The documents in the mix, with ``taken``: how many words to train on.
 
     A document is read ``taken // size`` times and then for the rest of its
-    words.  Columns ``size`` and ``taken`` that the documents bring are replaced.
+    words.  Rows without a doc_id or source are mixed like all others, rows that
+    are equal share their words evenly, and texts without words go.  Columns
+    ``size`` and ``taken`` that the documents bring are replaced.
     """
-    mix = source_mix.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(
-        F.max("size").alias("size"), F.max("taken").alias("taken"))
-    mixed = attach(docs, mix).where("_found is not null")
-    own = [docs[c] for c in docs.columns if c.lower() not in ("size", "taken")]
-    return mixed.select(*own, F.col("_found.size").alias("size"), F.col("_found.taken").alias("taken"))
+    mix = source_mix.mix_sources(docs).groupBy("doc_id", "source", "text_key").agg(
+        F.max("size").alias("size"), F.floor(F.sum("taken") / F.count("*")).alias("taken"))
+    own = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() not in ("size", "taken")]
+    return match_rows(docs, mix.where("taken > 0"), ["doc_id", "source"], "inner").select(
+        *own, "found.size", "found.taken")

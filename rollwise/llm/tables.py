@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.session import new_work_dir
@@ -54,3 +54,24 @@ def attach(docs: DataFrame, found: DataFrame, key: str = "doc_id") -> DataFrame:
     values = [c for c in found.columns if c != key]
     packed = found.select(F.col(key).alias("_key"), F.struct(*values).alias("_found"))
     return docs.join(packed, docs[key] == packed["_key"], "left").drop("_key")
+
+
+def text_key() -> Column:
+    """Tells apart rows that share a doc_id but not their text."""
+    return F.xxhash64("text")
+
+
+def match_rows(docs: DataFrame, found: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Each row of ``docs`` as the struct ``doc``, beside its row of ``found`` as the
+    struct ``found``.
+
+    ``found`` has one row for each ``text_key`` and value of the columns ``keys``; a
+    null key matches a null key.  The structs keep columns of the same name apart,
+    whatever the documents bring.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), text_key().alias("of_text"))
+    facts = found.select(F.struct("*").alias("found"))
+    same = F.col("of_text") == F.col("found.text_key")
+    for key in keys:
+        same &= F.col(f"doc.{key}").eqNullSafe(F.col(f"found.{key}"))
+    return rows.join(facts, same, how).select("doc", "found")
