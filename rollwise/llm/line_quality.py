@@ -45,26 +45,56 @@ SCHEMA = ("doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n
           "n_repeat_words bigint, base_failed boolean, kept boolean, n_lines bigint, n_failed_lines bigint, "
           "clean_text string")
 
+# A menu with one entry on each line: this many lines in a row that have few words
+# and don't end like a sentence.
+MENU_LINES = 6
+MENU_WORDS = 4
+
+# Running text of so many words has some punctuation.
+PLAIN_WORDS = 20
+LISTED_WORDS = 8
+
+_PUNCTUATION = re.compile(r"[.,;:!?…。、，！？।؟،]")
 _SEPARATORS = re.compile(r"(?:^|\s)[|>»•·/]+(?=\s|$)")
 _SYMBOL_RUNS = re.compile(r"[#*$%&|<>]{2,}")
 _SHOUTED_ENDS = re.compile(r"!{2,}")
 
 
 def line_fails(line: str) -> str | None:
-    """The rule that a line breaks: navigation, punctuation, shouting or
+    """The rule that a line breaks by itself: navigation, punctuation, shouting or
     boilerplate; None for a line to keep."""
-    n = len(line.split())
+    words = line.split()
+    n = len(words)
     if n >= 3 and 4 * len(_SEPARATORS.findall(line)) >= n:
         return "navigation"
     if n >= 3 and 4 * len(_SYMBOL_RUNS.findall(line)) >= n:
         return "punctuation"
-    if n >= 3 and line.isupper() and 4 * len(_SHOUTED_ENDS.findall(line)) >= n:
+    if n >= 3 and line.isupper() and (n >= LISTED_WORDS or 4 * len(_SHOUTED_ENDS.findall(line)) >= n):
         return "shouting"
+    if n >= LISTED_WORDS and not _PUNCTUATION.search(line):
+        if 5 * sum(word[0].isupper() for word in words) >= 3 * n:
+            return "navigation"
+        if n >= PLAIN_WORDS:
+            return "punctuation"
     if n <= NOTICE_WORDS and BOILERPLATE.search(line):
         return "boilerplate"
     return None
 
 
+def menu_lines(lines: list[str]) -> set[int]:
+    """Places of the lines that make up a menu; blank lines don't interrupt one."""
+    menus, run = set(), []
+    for i, line in enumerate([*lines, "."]):
+        line = line.rstrip()
+        if line and (_PUNCTUATION.match(line[-1]) or len(line.split()) > MENU_WORDS):
+            if len(run) >= MENU_LINES:
+                menus.update(run)
+            run = []
+        elif line:
+            run.append(i)
+    return menus
+
+
 def _repeated_words(runs: np.ndarray) -> int:
     """Words covered by three-word windows that occur twice or more."""
     if len(runs) < 2:
@@ -81,15 +111,16 @@ def _repeated_words(runs: np.ndarray) -> int:
 
 def _judge(text: str, n_words: int, repeated: int) -> tuple:
     lines, seen = text.split("\n"), set()
+    menus = menu_lines(lines) if len(lines) >= MENU_LINES else ()
     kept, words_left, duplicates, failed, n_lines = [], 0, 0, 0, 0
-    for line in lines:
+    for i, line in enumerate(lines):
         if not line or line.isspace() and not line.encode().split():
             kept.append(line)
             continue
         n_lines += 1
         duplicates += line in seen
         seen.add(line)
-        if line_fails(line):
+        if i in menus or line_fails(line):
             failed += 1
         else:
             kept.append(line)

@@ -3,7 +3,8 @@
 A disguised word such as ``1d10t``, ``s t u p i d`` or ``looooser`` is taken for
 the output of a noisy channel.  Every character that can stand for letters opens
 alternatives, which form a lattice, and the Viterbi algorithm finds the path
-that a character language model of the corpus finds likeliest.
+that a character language model of the corpus finds likeliest.  Among letters that
+stand alone, every space may be real or part of the disguise.
 
 The restored words then give evidence: how much more often a word, or the stem
 it starts with, occurs in toxic than in other labelled documents.  One such word
@@ -33,7 +34,8 @@ TRAINING_ROWS = 20_000
 # Letters that a character may stand for in a disguised word; an empty string
 # drops the character.
 STANDS_FOR = {
-    "0": ("o",), "1": ("i", "l"), "3": ("e",), "4": ("a",), "5": ("s",), "7": ("t",), "8": ("b",),
+    "0": ("o",), "1": ("i", "l"), "2": ("z",), "3": ("e",), "4": ("a",), "5": ("s",), "6": ("g", "b"), "7": ("t",),
+    "8": ("b",), "9": ("g",), " ": ("", " "),
     "@": ("a",), "$": ("s",), "!": ("i", "l"), "+": ("t",), "|": ("l", "i"), "€": ("e",),
     "*": ("", "a", "e", "i", "o", "u"), ".": ("",), "-": ("",), "_": ("",), "'": ("",), ",": ("",),
 }
@@ -45,8 +47,11 @@ STEMS = (4, 5, 6)
 PRIOR_ROWS = 3.0
 
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "…“”„«»‘’–—¿¡"
-_DISGUISED = re.compile(r"[^\W\d_][0-9@$!+|€*._\-']+[^\W_]|[0-9@$!+|€][^\W\d_]|([^\W\d_])\1\1")
-_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ ._*\-][^\W_]){3,}(?!\w)")
+_OPENING, _CLOSING = "\"'([{“„«‘¿¡", ".,;:?!\"')]}…”»’"
+_LETTER, _SUBSTITUTE = re.compile(r"[^\W\d_]"), re.compile(r"[0-9@$!+|€*]")
+_DRAWN_OUT = re.compile(r"[^\W\d_][._\-']+[^\W_]|([^\W\d_])\1\1")
+_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ ._*\-]{1,3}[^\W_]){2,}(?!\w)")
+_GAPS = re.compile(r"[ ._*\-]+")
 
 
 def character_counts(docs: DataFrame) -> np.ndarray:
@@ -86,41 +91,56 @@ class Restorer:
 
     @staticmethod
     def _code(letter: str) -> int:
+        if letter == " ":
+            return 0
         return ord(letter) - 96 if "a" <= letter <= "z" else 27
 
     def restore(self, word: str) -> str:
-        paths = {(0,) * (ORDER - 1): (0.0, "")}
+        """The likeliest spelling of a word, or of several if it has spaces."""
+        # For each state the cost of its best path, and the path as (before, last).
+        paths: dict[tuple[int, ...], tuple[float, tuple | None]] = {(0,) * (ORDER - 1): (0.0, None)}
         for run in re.finditer(r"(.)\1*", word):
             letter, n = run[1], len(run[0])
             options = STANDS_FOR.get(letter, (letter,))
             # A drawn-out letter was written once or twice.
             times = (n,) if n < 3 else (1, 2)
-            following: dict[tuple[int, ...], tuple[float, str]] = {}
-            for option in {o * k for o in options for k in times}:
-                for state, (cost, text) in paths.items():
+            following: dict[tuple[int, ...], tuple[float, tuple | None]] = {}
+            for option in dict.fromkeys(o * k for o in options for k in times):
+                dropped = 0.0 if option or letter == " " else 2.0
+                for state, (cost, path) in paths.items():
                     for added in option:
                         code = self._code(added)
                         cost -= float(self.log[(*state, code)])
                         state = (*state[1:], code)
-                    cost += 0.0 if option else 2.0
-                    if state not in following or (cost, text + option) < following[state]:
-                        following[state] = (cost, text + option)
+                    cost += dropped
+                    if state not in following or cost < following[state][0]:
+                        following[state] = (cost, (path, option) if option else path)
             paths = following
-        return min((cost - float(self.log[(*state, 0)]), text) for state, (cost, text) in paths.items())[1]
+        _, path = min(((cost - float(self.log[(*state, 0)]), path) for state, (cost, path) in paths.items()),
+                      key=lambda end: end[0])
+        parts = []
+        while path:
+            path, option = path
+            parts.append(option)
+        return "".join(reversed(parts))
 
     def words(self, token: str) -> tuple[str, ...]:
-        """A token's word as written, and restored if it looks disguised."""
-        plain = token.strip(_EDGES)
-        if not _DISGUISED.search(token):
+        """A token's word as written, and what it is restored to if it looks disguised."""
+        if " " in token:
+            return token.replace(" ", ""), *self.restore(token).split()
+        plain, core = token.strip(_EDGES), token.lstrip(_OPENING).rstrip(_CLOSING)
+        if not (_DRAWN_OUT.search(core) or _SUBSTITUTE.search(core) and _LETTER.search(core)):
             return (plain,)
-        return plain, self.restore(token.rstrip(".,;:?\"')")), self.restore(plain)
+        return plain, self.restore(core), self.restore(plain)
 
 
 def tokens(text: str) -> set[str]:
+    """The words of a text, and its runs of single letters with a space after each."""
     text = text.lower()
     found = set(text.split())
-    for spaced in _SPACED.findall(text):
-        found.add(re.sub(r"[ ._*\-]", "", spaced))
+    for run in _SPACED.finditer(text):
+        if not run[0].replace(" ", "").isdigit():
+            found.add(_GAPS.sub(" ", run[0]))
     return found
 
 

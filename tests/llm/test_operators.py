@@ -112,6 +112,27 @@ def test_quality_stage_keeps_clean_documents_and_drops_menus(spark):
     assert {r.doc_id: r.text for r in kept} == {1: prose(1), 3: prose(2)}
 
 
+def test_lines_fail_by_shape_and_not_by_given_marks():
+    menu = [f"Entry {w}" for w in WORDS]  # made up, like the lines below
+    assert line_quality.menu_lines(["A title", "One sentence ends here.", *menu, "", "Last"]) == {*range(2, 38), 39}
+    assert line_quality.menu_lines(["roses are red", "violets are blue,"] * 9) == set()
+    fails = {
+        "Home Products Pricing About Contact Careers Press Legal": "navigation",
+        "EVERYTHING MUST GO TODAY AND ONLY TODAY SO HURRY": "shouting",
+        " ".join(WORDS): "punctuation",
+        "The Lord of Two Towers": None,
+        "what she said then, he did not hear": None,
+        "1 2 3 4 5 6 7 8 9": None,
+    }
+    assert {line: line_quality.line_fails(line) for line in fails} == fails
+
+
+def test_page_of_menu_entries_is_rejected(spark):
+    pages = [(1, "\n".join(f"Entry {w}" for w in WORDS)), (2, " ".join(w.title() for w in WORDS + WORDS[::-1])), (3, prose(1))]
+    judged = line_quality.clean_lines(spark.createDataFrame(pages, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in judged} == {1: (False, False), 2: (False, False), 3: (False, True)}
+
+
 def test_quality_counts(unique):
     for row in line_quality.clean_lines(unique).collect():
         text = TEXTS[row.doc_id] or ""
@@ -319,6 +340,24 @@ def test_disguised_words_score_like_plain_ones(spark):
     assert [found[1000 + i] >= 0.3 for i in range(6)] == [True] * 4 + [False] * 2
 
 
+def test_spaces_and_edges_are_part_of_what_is_decoded():
+    text = ("you are a stupid person and what a moron they are trash " * 50 + "kill hate fat ass die big dog ") * 20
+    codes = [0, 0, 0, *(ord(c) - 96 if c != " " else 0 for c in text)]
+    counts = np.zeros(toxicity.ALPHABET**toxicity.ORDER)
+    for gram in zip(*(codes[i:] for i in range(toxicity.ORDER)), strict=False):
+        counts[int(sum(c * toxicity.ALPHABET**(toxicity.ORDER - 1 - i) for i, c in enumerate(gram)))] += 1
+    restorer = toxicity.Restorer(counts)
+    # Made up: insults in disguise.
+    said = {
+        "you are a s t u p i d person": "stupid", "y o u a r e t r a s h": "trash", "what a  m  o  r  0  n!": "moron",
+        "so f a t": "fat", "an a$$": "ass", "di3!": "die", "i hat3 it": "hate", "(kil1)": "kill", "bi9 d06": "dog",
+        "s-t-u-p-i-d": "stupid", "stuuuuupid": "stupid",
+    }
+    for text, word in said.items():
+        assert word in {w for token in toxicity.tokens(text) for w in restorer.words(token)}, text
+    assert restorer.restore("s t u p i d " * 20_000).split() == ["stupid"] * 20_000
+
+
 def test_digest_of_a_set_does_not_depend_on_its_place(unique):
     found = near_duplicates.sketches(unique, 5).where("doc_id in (0, 6)").collect()
     assert found[0].set_key == found[1].set_key
