@@ -26,6 +26,10 @@ SAMPLES_TABLE_SCHEMA = T.StructType(
         T.StructField("load_id", T.StringType()),
     ]
 )
+# Buckets of the samples table that reports group by server and time; more for
+# larger tables, so that a bucket stays at a few hundred megabytes.
+BUCKETS = 16
+
 PROFILE_SCHEMA = T.StructType(
     [
         T.StructField("hour_of_day", T.IntegerType()),
@@ -173,3 +177,36 @@ def snapshot_clean_profile(spark: SparkSession, data_dir: str, work_dir: str | N
     catalog.overwrite_table(cleaning.cleaned, cleaned_name)
     catalog.overwrite_table(rollup.hourly_rollup(spark.table(cleaned_name)), f"{db}.hourly")
     return refresh_profile_table(spark, f"{db}.profile", spark.table(f"{db}.hourly"))
+
+
+def summarize_cleaning(samples: DataFrame) -> DataFrame:
+    """Per server: its readings, how many of them per-series cleaning at threshold 1
+    removes, and the lowest, highest and mean reading of the rest.
+
+    On a table bucketed by series and time no reading is shuffled.
+    """
+    keys = outliers.summarize_keys(samples)
+    removed = (F.col("flagged") > 0) & F.col("ts").isNotNull()
+
+    def kept(column: str):
+        return F.when(~removed, F.col(column))
+
+    return keys.groupBy("series").agg(
+        F.sum("rows").alias("row_count"),
+        F.coalesce(F.sum(F.when(removed, F.col("rows"))), F.lit(0)).alias("removed"),
+        F.min(kept("minimum")).alias("minimum"),
+        F.max(kept("maximum")).alias("maximum"),
+        F.try_divide(F.sum(kept("total")).cast("double"), F.sum(kept("n"))).alias("average"),
+    )
+
+
+def bucketed_cleaning_summary(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
+    """Store the landed samples bucketed by server and time, and report from that
+    copy what cleaning leaves of each server.  Later keyed reports on the table
+    ``keyed_copy`` are spared the shuffle as well."""
+    work = work_folder(spark, "bucketed_cleaning_summary", work_dir)
+    table = f"{job_database(spark, work)}.keyed_copy"
+    catalog.write_bucketed(src.landed_samples(spark, data_dir), table, outliers.KEY, buckets)
+    return summarize_cleaning(spark.table(table))

@@ -89,6 +89,16 @@ def overwrite_table(df: DataFrame, name: str) -> None:
     spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(name)}")
 
 
+def write_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int) -> None:
+    """Store ``df`` as the table ``name``, with the rows of a key in one bucket.
+
+    Grouping or joining the table by all of ``keys`` then needs no shuffle of its
+    rows.  Buckets can't be split, so this suits keys with few rows each.
+    """
+    rows = df.repartition(buckets, *keys)
+    rows.write.format("parquet").bucketBy(buckets, *keys).mode("overwrite").saveAsTable(name)
+
+
 def snapshot_table(source: DataFrame, *targets: str) -> None:
     """Replace each target with an independent copy of ``source``.
 
