@@ -46,6 +46,9 @@ EVIDENCE = 3  # strongest words of a document that count
 STEMS = (4, 5, 6)
 PRIOR_ROWS = 3.0
 
+# Words that a task remembers the spellings of.
+REMEMBERED = 200_000
+
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "…“”„«»‘’–—¿¡"
 _OPENING, _CLOSING = "\"'([{“„«‘¿¡", ".,;:?!\"')]}…”»’"
 _LETTER, _SUBSTITUTE = re.compile(r"[^\W\d_]"), re.compile(r"[0-9@$!+|€*]")
@@ -88,6 +91,7 @@ class Restorer:
             lower = table.sum(axis=tuple(range(ORDER - 1 - order)))
             share = (lower + 5 * share) / (lower.sum(-1, keepdims=True) + 5)
         self.log = np.log(share).astype(np.float32)
+        self._spellings: dict[str, tuple[str, ...]] = {}
 
     @staticmethod
     def _code(letter: str) -> int:
@@ -126,6 +130,14 @@ class Restorer:
 
     def words(self, token: str) -> tuple[str, ...]:
         """A token's word as written, and what it is restored to if it looks disguised."""
+        found = self._spellings.get(token)
+        if found is None:
+            if len(self._spellings) >= REMEMBERED:
+                self._spellings.clear()
+            found = self._spellings[token] = self._read(token)
+        return found
+
+    def _read(self, token: str) -> tuple[str, ...]:
         if " " in token:
             return token.replace(" ", ""), *self.restore(token).split()
         plain, core = token.strip(_EDGES), token.lstrip(_OPENING).rstrip(_CLOSING)
