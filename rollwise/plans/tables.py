@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from rollwise.operators import audit, outliers, rollup
 from rollwise.operators.keyed_load import resolve_landed
 from rollwise.plans.common import database_name, log, work_folder
+from rollwise.session import task_count
 from rollwise.sources import catalog
 from rollwise.sources import samples as src
 from rollwise.sources import staged
@@ -26,8 +27,7 @@ SAMPLES_TABLE_SCHEMA = T.StructType(
         T.StructField("load_id", T.StringType()),
     ]
 )
-# Buckets of the samples table that reports group by server and time; more for
-# larger tables, so that a bucket stays at a few hundred megabytes.
+# Buckets, at least, of the samples table that reports group by server and time.
 BUCKETS = 16
 
 PROFILE_SCHEMA = T.StructType(
@@ -201,12 +201,16 @@ def summarize_cleaning(samples: DataFrame) -> DataFrame:
 
 
 def bucketed_cleaning_summary(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, buckets: int = BUCKETS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store the landed samples bucketed by server and time, and report from that
     copy what cleaning leaves of each server.  Later keyed reports on the table
-    ``keyed_copy`` are spared the shuffle as well."""
+    ``keyed_copy`` are spared the shuffle as well.
+
+    One task groups one bucket, so a larger table gets more of them unless
+    ``buckets`` sets their number."""
     work = work_folder(spark, "bucketed_cleaning_summary", work_dir)
     table = f"{job_database(spark, work)}.keyed_copy"
-    catalog.write_bucketed(src.landed_samples(spark, data_dir), table, outliers.KEY, buckets)
+    samples = src.landed_samples(spark, data_dir)
+    catalog.write_bucketed(samples, table, outliers.KEY, buckets or task_count(samples, BUCKETS))
     return summarize_cleaning(spark.table(table))

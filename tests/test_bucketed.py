@@ -2,8 +2,9 @@
 
 from datetime import datetime, timedelta
 
+from rollwise import session
 from rollwise.plans import tables
-from rollwise.sources import catalog
+from rollwise.sources import catalog, samples
 
 T0 = datetime(2024, 5, 1)
 SCHEMA = "series int, ts timestamp_ntz, value int"
@@ -31,3 +32,19 @@ def test_summary_by_hand_and_without_a_shuffle_of_readings(spark, work_dir):
 
     catalog.write_bucketed(readings.where("series = 3"), table, ["series", "ts"], 4)
     assert spark.table(table).count() == 2
+
+
+def test_a_larger_table_gets_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 40)
+    rows = [(i % 3, i % 7, T0 + timedelta(minutes=i), T0 + timedelta(minutes=i), i // 10) for i in range(1000)]
+    spark.createDataFrame(rows, samples.LANDED_SCHEMA).write.parquet(samples.table_path(str(tmp_path), "qos_samples"))
+
+    def buckets(**given) -> tuple[str, list]:
+        work = str(tmp_path / f"work{len(given)}")
+        report = tables.bucketed_cleaning_summary(spark, str(tmp_path), work, **given)
+        about = spark.sql(f"DESCRIBE FORMATTED {tables.job_database(spark, work)}.keyed_copy")
+        return about.where("col_name = 'Num Buckets'").first()["data_type"], sorted(map(tuple, report.collect()))
+
+    many, few = buckets(), buckets(buckets=2)
+    assert (many[0], few[0]) == ("25", "2")
+    assert many[1] == few[1] and sum(row[1] for row in many[1]) == 1000
