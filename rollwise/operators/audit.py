@@ -1,6 +1,7 @@
 """Slices, counts and data-quality reports over samples and rollups.
 
-Every report aggregates with partial aggregation before its shuffle; multi-level
+Reports aggregate with partial aggregation before their shuffle, except where
+nearly every row has a key of its own (``duplicate_sample_keys``); multi-level
 reports (distinct rows, then distinct keys, then series) chain aggregates so
 that a hot series or key is combined inside each task before it is exchanged.
 """
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 from rollwise.functions.measures import out_of_band
 from rollwise.functions.time import wall_clock
 from rollwise.operators.joins import join_derived
+from rollwise.session import task_count
 from rollwise.sources.samples import ROLLUP_COLUMNS
 
 SAMPLE_KEY = ["series", "ts"]
 ROLLUP_KEY = ["series", "bucket"]
+# Tasks that share the copies of one key.
+HOT_KEY_PARTS = 16
 
 
 # Slices ---------------------------------------------------------------------
@@ -146,9 +150,20 @@ def data_quality_counts(
 
 def duplicate_sample_keys(samples: DataFrame) -> DataFrame:
     """Keys ``(series, ts)`` held by two or more rows, with the number of rows
-    and of distinct non-NULL readings; ``conflicting`` when they disagree."""
-    rows = samples.filter(F.col("series").isNotNull() & F.col("ts").isNotNull())
-    per_value = rows.groupBy("series", "ts", "value").agg(F.count(F.lit(1)).alias("c"))
+    and of distinct non-NULL readings; ``conflicting`` when they disagree.
+
+    Few rows share a key, so combining them before a shuffle would only fill the
+    memory of the tasks that scan.  The rows are dealt out first instead, to more
+    tasks for a larger table.  Any further columns of ``samples`` part the copies
+    of a hot key, which then meet as one row for each part.
+    """
+    tasks = task_count(samples, samples.sparkSession.sparkContext.defaultParallelism)
+    reading = [*SAMPLE_KEY, "value"]
+    others = [F.col(c) for c in samples.columns if c not in reading]
+    part = F.pmod(F.hash(*others), F.lit(HOT_KEY_PARTS)) if others else F.lit(0)
+    rows = samples.filter(F.col("series").isNotNull() & F.col("ts").isNotNull()).select(*reading, part.alias("part"))
+    parts = rows.repartition(tasks, *reading, "part").groupBy(*reading, "part").agg(F.count(F.lit(1)).alias("c"))
+    per_value = parts.repartition(tasks, *SAMPLE_KEY).groupBy(*reading).agg(F.sum("c").alias("c"))
     per_key = per_value.groupBy("series", "ts").agg(
         F.sum("c").alias("row_count"), F.count("value").alias("distinct_values")
     )

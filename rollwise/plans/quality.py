@@ -118,7 +118,7 @@ def data_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Server-and-time keys held by several landed rows, with their distinct readings."""
-    return audit.duplicate_sample_keys(src.landed_samples(spark, data_dir))
+    return audit.duplicate_sample_keys(src.landed_samples(spark, data_dir, ("batch_id",)))
 
 
 def out_of_band_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

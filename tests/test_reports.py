@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from rollwise import session
 from rollwise.operators import audit, rollup
 from tests.golden import samples
 
@@ -40,3 +41,15 @@ def test_rollup_keeps_decimal_totals(spark):
                                "series int, ts timestamp_ntz, value decimal(10,2)")
     row = rollup.hourly_rollup(df).first()
     assert row["total"] == Decimal("3.75") and row["average"] == 1.875
+
+
+def test_duplicate_keys_go_to_more_tasks_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    single = [(1, T0 + timedelta(minutes=i), i, i) for i in range(700)]
+    hot = [(2, T0, i % 3 or None, i) for i in range(300)]
+    df = spark.createDataFrame([*single, *hot, (1, T0, 0, 0), (None, T0, 1, 0), (None, T0, 1, 0)],
+                               "series int, ts timestamp_ntz, value int, batch_id long")
+    for rows in (df, df.drop("batch_id")):
+        report = audit.duplicate_sample_keys(rows)
+        assert set(map(tuple, report.collect())) == {(1, T0, 2, 1, False), (2, T0, 300, 2, True)}
+        assert report.rdd.getNumPartitions() == 21
