out_of_band_episodes: shuffle the readings once

Symptom: finding episodes shuffled nearly every reading twice, by time and then by day, and read the second shuffle twice.
Evidence: on 7.0 million readings it wrote 236 MB of shuffle data and read 367 MB, at 567 CPU seconds per GB of input; one task held up to 235 MB.
Fix: readings are dealt out by series and day at once, and every later step works in place. Times at which the condition fails no longer make groups of their own, and all runs take one path instead of two. If very many readings share a time, they are still combined before they are shuffled; a count decides that.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 893 -> 530 s, shuffle 2.56 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 1.01 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 1141 -> 570 MB; at 6 GB of input CPU 4076 -> 2084 s, shuffle 15.41 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 7.95 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 1107 -> 1007 MB; with hot keys, at 1 GB of input CPU 886 -> 562 s, shuffle 2.56 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 1.01 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 1141 -> 570 MB.

@@ -1,8 +1,8 @@
 """Episodes: how long a condition held in a series without a break.
 
 An episode needs a series in time order, but one series may hold a third of all
-readings, so a series is never one task.  Readings are reduced to one row for each
-time and dealt out by series and day.  Each day finds its own runs in order.  Only
+readings, so a series is never one task.  Readings are dealt out by series and day
+and reduced to one row for each time.  Each day finds its own runs in order.  Only
 runs at either end of a day can go on in another day; those few rows are put in
 order for the whole series and joined up.
 """
@@ -12,23 +12,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollwise.session import deal_out
+
 MEASURES = ("start_ts", "end_ts", "readings", "minimum", "maximum")
 
 
 def _day_runs(times: DataFrame) -> DataFrame:
     """One row for each day's stretch between two times at which the condition
-    fails, numbered from 0 if the day starts with it; ``last`` ends the day."""
-    order = Window.partitionBy("series", "day").orderBy("ts")
+    fails, numbered from 0 if the day starts with it; ``last`` ends the day.
+    Stretches in which it never holds are left out, but for the last."""
+    day = Window.partitionBy("series", "day")
     fails = F.when(F.col("holds"), 0).otherwise(1)
-    stretches = times.withColumn("stretch", F.sum(fails).over(order)).groupBy("series", "day", "stretch").agg(
+    stretches = times.withColumn("stretch", F.sum(fails).over(day.orderBy("ts"))).withColumn(
+        "last", F.col("stretch") == F.max("stretch").over(day))
+    return stretches.where("holds or last").groupBy("series", "day", "stretch", "last").agg(
         F.min(F.when(F.col("holds"), F.col("ts"))).alias("start_ts"),
         F.max(F.when(F.col("holds"), F.col("ts"))).alias("end_ts"),
         F.count_if("holds").alias("readings"),
         F.min(F.when(F.col("holds"), F.col("minimum"))).alias("minimum"),
         F.max(F.when(F.col("holds"), F.col("maximum"))).alias("maximum"),
     )
-    latest = F.max("stretch").over(Window.partitionBy("series", "day"))
-    return stretches.withColumn("last", F.col("stretch") == latest)
 
 
 def episodes(df: DataFrame, holds: Column) -> DataFrame:
@@ -40,25 +43,25 @@ def episodes(df: DataFrame, holds: Column) -> DataFrame:
     NULL series, time or value are ignored, and repeated rows change nothing.
     """
     known = df.where("series is not null and ts is not null and value is not null")
-    times = known.groupBy("series", "ts").agg(
+    dealt = deal_out(known, F.col("series"), F.to_date("ts"))
+    times = dealt.groupBy("series", F.to_date("ts").alias("day"), "ts").agg(
         F.max(holds).alias("holds"), F.min("value").alias("minimum"), F.max("value").alias("maximum")
-    ).withColumn("day", F.to_date("ts"))
+    )
     runs = _day_runs(times)
+    # NULL for the runs to join up; any other run stays with those of its day.
     at_an_end = (F.col("stretch") == 0) | F.col("last")
-    inner = runs.where(~at_an_end & (F.col("readings") > 0)).select("series", *MEASURES)
+    runs = runs.withColumn("within", F.when(~at_an_end, F.col("day")))
 
     # The row before a day's first stretch is the last one of the day before it.
-    order = Window.partitionBy("series").orderBy("day", "stretch")
+    order = Window.partitionBy("series", "within").orderBy("day", "stretch")
     goes_on = (F.col("stretch") == 0) & (F.lag("readings").over(order) > 0)
-    outer = (
-        runs.where(at_an_end)
-        .withColumn("goes_on", F.coalesce(goes_on, F.lit(False)))
+    return (
+        runs.withColumn("goes_on", F.coalesce(goes_on, F.lit(False)))
         .withColumn("episode", F.sum(F.when(F.col("goes_on"), 0).otherwise(1)).over(order))
-        .groupBy("series", "episode")
+        .groupBy("series", "within", "episode")
         .agg(
             F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("readings").alias("readings"),
             F.min("minimum").alias("minimum"), F.max("maximum").alias("maximum"),
         )
-        .where("readings > 0")
+        .where("readings > 0").select("series", *MEASURES)
     )
-    return inner.unionByName(outer.select("series", *MEASURES))

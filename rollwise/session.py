@@ -7,7 +7,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Largest number of rows a job broadcasts after counting them.  Key and
 # statistics rows are a few dozen bytes, so this stays well under the memory
@@ -25,6 +26,22 @@ def task_count(df: DataFrame, least: int) -> int:
     return max(least, -(-df.count() // ROWS_PER_TASK))
 
 
+def deal_out(df: DataFrame, *by: Column) -> DataFrame:
+    """``df`` with the rows that agree in ``by`` in one task, so that grouping by
+    these and further columns needs no other shuffle.
+
+    This suits rows that nearly all have a key of their own, which combining
+    before a shuffle does not reduce.  If very many rows share a key (an unset
+    clock stamps 1970-01-01), their task would get far more than the others.  Then
+    ``df`` comes back as it is, and each grouping combines rows before it shuffles
+    them.
+    """
+    tasks = task_count(df, df.sparkSession.sparkContext.defaultParallelism)
+    per_task = df.groupBy(F.pmod(F.hash(*by), F.lit(tasks)).alias("task")).agg(F.count(F.lit(1)).alias("rows"))
+    largest = per_task.agg(F.max("rows")).first()[0] or 0
+    return df.repartition(tasks, *by) if largest <= 2 * ROWS_PER_TASK else df
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 

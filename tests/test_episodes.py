@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+from rollwise import session
 from rollwise.functions.measures import out_of_band
 from rollwise.operators.episodes import episodes
 from tests.golden import samples
@@ -53,3 +54,21 @@ def test_band_ends_days_without_readings_and_midnight(spark):
         (1, T0 + 3 * day, T0 + 9 * day, 3, 29, 52),
         (1, T0 + 12 * day + timedelta(hours=1), T0 + 12 * day + timedelta(hours=1), 1, 7, 7)]
     assert found(spark, []) == []
+
+
+def shuffles(df):
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.count("Exchange hashpartitioning"), text.count("REPARTITION_BY_NUM")
+
+
+def test_readings_are_shuffled_once_unless_many_share_a_time(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    single = [(i % 7, T0 + timedelta(hours=i), 20 + i % 40) for i in range(900)]
+    even = episodes(samples(spark, single), out_of_band("value"))
+    assert shuffles(even) == (2, 1)  # the readings, then the runs that were found
+    assert sorted(map(tuple, even.collect())) == walk(single)
+    # An unset clock: these are combined before any shuffle, so no task gets them all.
+    hot = [*single, *[(1, datetime(1970, 1, 1), 60 + i % 3) for i in range(500)]]
+    crowded = episodes(samples(spark, hot), out_of_band("value"))
+    assert shuffles(crowded)[1] == 0
+    assert sorted(map(tuple, crowded.collect())) == walk(hot)
