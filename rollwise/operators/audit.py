data_quality_counts: shuffle the landed rows once

Symptom: the report shuffled every landed row whole and then nearly as many keys, though few rows repeat and combining them first saved nothing.
Evidence: on 7.0 million readings it wrote and read 237 MB of shuffle data, at 252 CPU seconds per GB of input; one task held up to 151 MB.
Fix: rows are dealt out by series and time at once, so repeated rows and repeated keys are both counted where they lie. If very many rows share a key, they are still combined before they are shuffled; a count decides that.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 528 -> 477 s, shuffle 2.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.99 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 1993 -> 1842 s, shuffle 15.99 -> 10.27 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 5.91 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 527 -> 519 s, shuffle 2.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.01 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -1,7 +1,8 @@
 """Slices, counts and data-quality reports over samples and rollups.
 
 Reports aggregate with partial aggregation before their shuffle, except where
-nearly every row has a key of its own (``duplicate_sample_keys``); multi-level
+nearly every row has a key of its own (``duplicate_sample_keys``,
+``data_quality_counts``); multi-level
 reports (distinct rows, then distinct keys, then series) chain aggregates so
 that a hot series or key is combined inside each task before it is exchanged.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from rollwise.functions.measures import out_of_band
 from rollwise.functions.time import wall_clock
 from rollwise.operators.joins import join_derived
-from rollwise.session import task_count
+from rollwise.session import deal_out, task_count
 from rollwise.sources.samples import ROLLUP_COLUMNS
 
 SAMPLE_KEY = ["series", "ts"]
@@ -108,11 +109,14 @@ def data_quality_counts(
     repeated rows, repeated keys, out-of-band readings and times before
     ``epoch_start`` (unset clocks report 1970).
 
-    Three chained aggregates: identical rows, then keys, then series.  Each
-    level combines inside its tasks before the exchange.
+    Three chained aggregates: identical rows, then keys, then series.  The rows
+    are dealt out by key first, so only the counts per series are shuffled again.
+    If very many rows share a key, each level combines inside its tasks before its
+    own exchange instead.
     """
     full = ["series", "ts", "value", "received_at", "batch_id"]
-    rows = landed.groupBy(*full).agg(F.count(F.lit(1)).alias("c"))
+    dealt = deal_out(landed, F.col("series"), F.col("ts"), held=3)
+    rows = dealt.groupBy(*full).agg(F.count(F.lit(1)).alias("c"))
     keys = rows.groupBy("series", "ts").agg(
         F.sum("c").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -26,7 +26,7 @@ def task_count(df: DataFrame, least: int) -> int:
     return max(least, -(-df.count() // ROWS_PER_TASK))
 
 
-def deal_out(df: DataFrame, *by: Column) -> DataFrame:
+def deal_out(df: DataFrame, *by: Column, held: int = 1) -> DataFrame:
     """``df`` with the rows that agree in ``by`` in one task, so that grouping by
     these and further columns needs no other shuffle.
 
@@ -35,11 +35,14 @@ def deal_out(df: DataFrame, *by: Column) -> DataFrame:
     clock stamps 1970-01-01), their task would get far more than the others.  Then
     ``df`` comes back as it is, and each grouping combines rows before it shuffles
     them.
+
+    Groupings in one task feed each other, so more than one may hold a row at a
+    time.  With ``held`` times as many tasks they need no more memory.
     """
-    tasks = task_count(df, df.sparkSession.sparkContext.defaultParallelism)
+    tasks = held * task_count(df, df.sparkSession.sparkContext.defaultParallelism)
     per_task = df.groupBy(F.pmod(F.hash(*by), F.lit(tasks)).alias("task")).agg(F.count(F.lit(1)).alias("rows"))
     largest = per_task.agg(F.max("rows")).first()[0] or 0
-    return df.repartition(tasks, *by) if largest <= 2 * ROWS_PER_TASK else df
+    return df.repartition(tasks, *by) if largest * held <= 2 * ROWS_PER_TASK else df
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -53,3 +53,26 @@ def test_duplicate_keys_go_to_more_tasks_as_the_table_grows(spark, monkeypatch):
         report = audit.duplicate_sample_keys(rows)
         assert set(map(tuple, report.collect())) == {(1, T0, 2, 1, False), (2, T0, 300, 2, True)}
         assert report.rdd.getNumPartitions() == 21
+
+
+def test_quality_counts_shuffle_rows_once_unless_many_share_a_key(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    ddl = "series int, ts timestamp_ntz, value int, received_at timestamp_ntz, batch_id long"
+    single = [(1, T0 + timedelta(minutes=i), 40, T0, i) for i in range(700)]
+    odd = [
+        (1, T0, 40, T0, 0),         # the first row again
+        (1, T0, 99, T0, 0),         # its key with another reading
+        (1, None, None, T0, 1), (1, None, None, T0, 1), (1, None, 20, T0, 1),
+        (None, None, 51, T0, 1), (None, T0, 50, T0, 1), (None, T0, None, None, None),
+    ]
+    no_series = (None, 3, 1, 1, 0, 1, 1, 0)
+    even = audit.data_quality_counts(spark.createDataFrame([*single, *odd], ddl))
+    text = even._jdf.queryExecution().executedPlan().toString()
+    assert (text.count("Exchange hashpartitioning"), text.count("REPARTITION_BY_NUM")) == (2, 1)
+    assert set(map(tuple, even.collect())) == {(1, 705, 2, 3, 2, 2, 2, 0), no_series}
+    # An unset clock: these are combined before any shuffle, so no task gets them all.
+    hot = [(1, datetime(1970, 1, 1), 40, T0, i % 200) for i in range(400)]
+    crowded = audit.data_quality_counts(spark.createDataFrame([*single, *odd, *hot], ddl))
+    assert "REPARTITION_BY_NUM" not in crowded._jdf.queryExecution().executedPlan().toString()
+    assert set(map(tuple, crowded.collect())) == {(1, 1105, 2, 3, 202, 401, 2, 400), no_series}
+    assert audit.data_quality_counts(spark.createDataFrame([], ddl)).collect() == []
