cleaned_hourly_rollup: shuffle the readings once

Symptom: the rollup of cleaned readings shuffled nearly every reading by its time and then most of them again by clock hour.
Evidence: on 7.0 million readings it wrote and read 153 MB of shuffle data, at 281 CPU seconds per GB of input; one task held up to 126 MB.
Fix: tested readings are dealt out by series and day at once, so both the cleaning by time and the grouping by hour work in place. The start of an hour is worked out once per bucket, no longer for each time. If very many readings share a time, they are still combined before they are shuffled; a count decides that.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 553 -> 516 s, shuffle 1.70 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.77 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 738 -> 403 MB; at 6 GB of input CPU 2274 -> 2042 s, shuffle 11.93 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 6.55 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 534 -> 534 s, shuffle 1.70 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.77 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 738 -> 403 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rollwise.functions.measures import flag_exceeds
 from rollwise.operators.joins import join_derived, materialize
 from rollwise.operators.zscore import zscore_by_series, zscore_global
+from rollwise.session import deal_out
 
 KEY = ["series", "ts"]
 
@@ -118,7 +119,9 @@ def remove_outliers(
     return Cleaning(cleaned=cleaned, flagged=flagged, flagged_keys=per_key)
 
 
-def summarize_keys(df: DataFrame, threshold: float = 1, nulls: str = "propagate") -> DataFrame:
+def summarize_keys(
+    df: DataFrame, threshold: float = 1, nulls: str = "propagate", by_day: bool = False
+) -> DataFrame:
     """Per series and time: rows, flagged rows, and the readings' minimum,
     maximum, total and count (``n``), with the per-series test.
 
@@ -126,11 +129,20 @@ def summarize_keys(df: DataFrame, threshold: float = 1, nulls: str = "propagate"
     the cleaned samples can drop the keys with flagged rows from here, instead
     of joining the flagged keys back to the readings.  Rows of a hot key
     collapse inside each task, before the shuffle.
+
+    With ``by_day`` the keys also have their ``day``, and those of a series' day
+    are in one task: grouping by series, day and more needs no further shuffle.
     """
-    scored = zscore_by_series(df.select("series", "ts", "value").filter(F.col("series").isNotNull()), nulls)
-    return scored.groupBy(*KEY).agg(
+    samples = df.select("series", "ts", "value").filter(F.col("series").isNotNull())
+    tested = zscore_by_series(samples, nulls).select(*KEY, "value", flag_exceeds("z_score", threshold).alias("flag"))
+    key = KEY
+    if by_day:
+        tested = deal_out(tested, F.col("series"), F.to_date("ts"), held=2, counted=samples)
+        tested = tested.withColumn("day", F.to_date("ts"))
+        key = ["series", "day", "ts"]
+    return tested.groupBy(*key).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(flag_exceeds("z_score", threshold)).alias("flagged"),
+        F.count_if("flag").alias("flagged"),
         F.min("value").alias("minimum"),
         F.max("value").alias("maximum"),
         F.sum("value").alias("total"),
@@ -138,10 +150,12 @@ def summarize_keys(df: DataFrame, threshold: float = 1, nulls: str = "propagate"
     )
 
 
-def cleaned_keys(df: DataFrame, threshold: float = 1, nulls: str = "propagate") -> DataFrame:
+def cleaned_keys(
+    df: DataFrame, threshold: float = 1, nulls: str = "propagate", by_day: bool = False
+) -> DataFrame:
     """The keys of ``summarize_keys`` that per-series removal leaves.  Rows
     without a time are left out, as in every rollup."""
-    return summarize_keys(df, threshold, nulls).filter((F.col("flagged") == 0) & F.col("ts").isNotNull())
+    return summarize_keys(df, threshold, nulls, by_day).filter((F.col("flagged") == 0) & F.col("ts").isNotNull())
 
 
 def remove_outliers_global(df: DataFrame, threshold: float = 1, nulls: str = "propagate") -> Cleaning:

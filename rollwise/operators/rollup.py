@@ -49,14 +49,21 @@ def hourly_rollup(samples: DataFrame, names: dict[str, str] | None = None) -> Da
 
 def rollup_from_keys(keys: DataFrame) -> DataFrame:
     """The hourly rollup from measures per series and time (``series, ts,
-    minimum, maximum, total, n``) instead of single readings."""
-    agg = keys.groupBy("series", hour_bucket("ts").alias("bucket")).agg(
+    minimum, maximum, total, n``) instead of single readings.
+
+    Keys that lie together by series and ``day`` are grouped where they are.  The
+    bucket's start is worked out once for each bucket, not for each key.
+    """
+    day = F.col("day") if "day" in keys.columns else F.to_date("ts").alias("day")
+    agg = keys.groupBy("series", day, hour_of_day("ts").alias("hour")).agg(
+        F.min("ts").alias("ts"),
         F.min("minimum").alias("minimum"),
         F.max("maximum").alias("maximum"),
         F.sum("total").alias("total"),
         F.sum("n").alias("n"),
     )
-    return agg.withColumn("average", mean_or_null("total", "n")).select(*ROLLUP_COLUMNS)
+    buckets = agg.withColumn("bucket", hour_bucket("ts")).withColumn("average", mean_or_null("total", "n"))
+    return buckets.select(*ROLLUP_COLUMNS)
 
 
 def hour_of_day_profile(rollup: DataFrame) -> DataFrame:

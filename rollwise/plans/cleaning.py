@@ -149,7 +149,7 @@ def remove_outliers_by_series(spark: SparkSession, data_dir: str, work_dir: str
 
 def cleaned_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup of what per-series cleaning at threshold 1 leaves."""
-    return rollup.rollup_from_keys(ops.cleaned_keys(src.landed_samples(spark, data_dir)))
+    return rollup.rollup_from_keys(ops.cleaned_keys(src.landed_samples(spark, data_dir), by_day=True))
 
 
 def cleaned_hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:

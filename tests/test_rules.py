@@ -4,7 +4,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from rollwise.operators import audit, outliers
+from rollwise import session
+from rollwise.operators import audit, outliers, rollup
 from rollwise.operators.zscore import zscore_by_series
 from tests.golden import samples
 
@@ -91,3 +92,23 @@ def test_validate_batch_keys(spark):
 def test_bad_null_mode(spark):
     with pytest.raises(ValueError):
         zscore_by_series(series_of(spark, [1, 2]), nulls="drop")
+
+
+def test_rollup_of_cleaned_keys_shuffles_readings_once_unless_many_share_a_time(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    single = [(i % 3, T0 + timedelta(minutes=11 * i), 30 + i * 7 % 40) for i in range(900)]
+    odd = [
+        *single[:5], (0, T0, 500), (1, T0 + timedelta(minutes=11), 30),   # repeats and conflicts
+        (4, T0, None), (4, T0, 3), (4, T0 + timedelta(hours=1), None),    # not scored
+        (1, None, 40), (1, None, 500), (None, T0, 40), (5, datetime(1969, 12, 31, 23, 59), 1),
+    ]
+    # An unset clock: these are combined before any shuffle, so no task gets them all.
+    hot = [(2, datetime(1970, 1, 1), 50)] * 700
+    for rows, shuffles in ((single + odd, (1, 1)), (single + odd + hot, (2, 0)), ([], (1, 1))):
+        df = samples(spark, rows)
+        got = rollup.rollup_from_keys(outliers.cleaned_keys(df, by_day=True))
+        # The statistics of each series are stored before; only what follows is planned here.
+        text = got._jdf.queryExecution().executedPlan().toString()
+        assert (text.count("Exchange hashpartitioning"), text.count("REPARTITION_BY_NUM")) == shuffles
+        kept = rollup.hourly_rollup(outliers.remove_outliers_by_series(df).cleaned)
+        assert sorted(map(str, got.collect())) == sorted(map(str, kept.collect()))
