out_of_band_episodes: group only a crowded time apart

Symptom: when very many readings share one time, as an unset clock makes them, all readings went back to being shuffled twice.
Evidence: with a fifth of 7.0 million readings at one time of one server, it wrote and read 222 MB of shuffle data and used 72 CPU seconds; one task held up to 168 MB.
Fix: only the readings dealt to the same task as the crowded time are combined before their shuffle. All others are still shuffled once, now to twice as many tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 893 -> 530 s, shuffle 2.56 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 1.01 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 1141 -> 570 MB; at 6 GB of input CPU 4076 -> 2084 s, shuffle 15.41 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 7.95 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 1107 -> 1007 MB; with hot keys, at 1 GB of input CPU 886 -> 562 s, shuffle 2.56 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 1.01 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 1141 -> 570 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollwise.session import deal_out
+from rollwise.session import group_in_place
 
 MEASURES = ("start_ts", "end_ts", "readings", "minimum", "maximum")
 
@@ -43,11 +43,13 @@ def episodes(df: DataFrame, holds: Column) -> DataFrame:
     NULL series, time or value are ignored, and repeated rows change nothing.
     """
     known = df.where("series is not null and ts is not null and value is not null")
-    dealt = deal_out(known, F.col("series"), F.to_date("ts"))
-    times = dealt.groupBy("series", F.to_date("ts").alias("day"), "ts").agg(
-        F.max(holds).alias("holds"), F.min("value").alias("minimum"), F.max("value").alias("maximum")
-    )
-    runs = _day_runs(times)
+
+    def runs_of(rows: DataFrame) -> DataFrame:
+        return _day_runs(rows.groupBy("series", F.to_date("ts").alias("day"), "ts").agg(
+            F.max(holds).alias("holds"), F.min("value").alias("minimum"), F.max("value").alias("maximum")
+        ))
+
+    runs = group_in_place(known, [F.col("series"), F.to_date("ts")], runs_of, held=2)
     # NULL for the runs to join up; any other run stays with those of its day.
     at_an_end = (F.col("stretch") == 0) | F.col("last")
     runs = runs.withColumn("within", F.when(~at_an_end, F.col("day")))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,36 @@ def deal_out(df: DataFrame, *by: Column, held: int = 1, counted: DataFrame | Non
     return df.repartition(tasks, *by) if largest * held <= 2 * ROWS_PER_TASK else df
 
 
+def group_in_place(
+    df: DataFrame,
+    by: list[Column],
+    group: Callable[[DataFrame], DataFrame],
+    held: int = 1,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """``group(df)`` for a ``group`` whose every step groups by ``by`` and more.
+
+    Rows that agree in ``by`` are dealt to one task first, so no step shuffles them
+    again.  This suits rows that nearly all have a key of their own, which combining
+    before a shuffle does not reduce.  Where very many share a key (an unset clock
+    stamps 1970-01-01), a task would get far more rows than the others.  The rows of
+    such tasks are grouped apart, where each step combines them before it shuffles.
+
+    Steps in one task feed each other, so more than one may hold a row at a time.
+    With ``held`` times as many tasks they need no more memory.  ``counted`` has the
+    same rows as ``df`` before a costly step, such as a join.
+    """
+    counted = df if counted is None else counted
+    tasks = held * task_count(counted, df.sparkSession.sparkContext.defaultParallelism)
+    task = F.pmod(F.hash(*by), F.lit(tasks))
+    per_task = counted.groupBy(task.alias("task")).agg(F.count(F.lit(1)).alias("rows"))
+    crowded = [r["task"] for r in per_task.where(F.col("rows") * held > 2 * ROWS_PER_TASK).collect()]
+    if not crowded:
+        return group(df.repartition(tasks, *by))
+    apart = task.isin(crowded)
+    return group(df.where(~apart).repartition(tasks, *by)).unionByName(group(df.where(apart)))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 

@@ -58,17 +58,17 @@ def test_band_ends_days_without_readings_and_midnight(spark):
 
 def shuffles(df):
     text = df._jdf.queryExecution().executedPlan().toString()
-    return text.count("Exchange hashpartitioning"), text.count("REPARTITION_BY_NUM")
+    return text.count("Exchange hashpartitioning"), text.count("REPARTITION_BY_NUM"), text.count("Union")
 
 
 def test_readings_are_shuffled_once_unless_many_share_a_time(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     single = [(i % 7, T0 + timedelta(hours=i), 20 + i % 40) for i in range(900)]
     even = episodes(samples(spark, single), out_of_band("value"))
-    assert shuffles(even) == (2, 1)  # the readings, then the runs that were found
+    assert shuffles(even) == (2, 1, 0)  # the readings, then the runs that were found
     assert sorted(map(tuple, even.collect())) == walk(single)
-    # An unset clock: these are combined before any shuffle, so no task gets them all.
+    # An unset clock: these are combined before their shuffle, so no task gets them all.
     hot = [*single, *[(1, datetime(1970, 1, 1), 60 + i % 3) for i in range(500)]]
     crowded = episodes(samples(spark, hot), out_of_band("value"))
-    assert shuffles(crowded)[1] == 0
+    assert shuffles(crowded) == (4, 1, 1)
     assert sorted(map(tuple, crowded.collect())) == walk(hot)
