data_quality_counts: group only a crowded key apart

Symptom: when very many rows share a server and time, as an unset clock makes them, all rows went back to being shuffled twice.
Evidence: with a fifth of 7.0 million readings at one time of one server, it wrote and read 209 MB of shuffle data and used 47 CPU seconds; one task held up to 185 MB.
Fix: only the rows dealt to the same task as the crowded key are combined before their shuffle. All others are still shuffled once.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 528 -> 477 s, shuffle 2.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.99 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 1993 -> 1842 s, shuffle 15.99 -> 10.27 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 5.91 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 527 -> 519 s, shuffle 2.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.01 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollwise.functions.measures import out_of_band
 from rollwise.functions.time import wall_clock
 from rollwise.operators.joins import join_derived
-from rollwise.session import deal_out, task_count
+from rollwise.session import group_in_place, task_count
 from rollwise.sources.samples import ROLLUP_COLUMNS
 
 SAMPLE_KEY = ["series", "ts"]
@@ -111,18 +111,21 @@ def data_quality_counts(
 
     Three chained aggregates: identical rows, then keys, then series.  The rows
     are dealt out by key first, so only the counts per series are shuffled again.
-    If very many rows share a key, each level combines inside its tasks before its
-    own exchange instead.
+    Where very many rows share a key, each level combines inside its tasks before
+    its own exchange instead.
     """
     full = ["series", "ts", "value", "received_at", "batch_id"]
-    dealt = deal_out(landed, F.col("series"), F.col("ts"), held=3)
-    rows = dealt.groupBy(*full).agg(F.count(F.lit(1)).alias("c"))
-    keys = rows.groupBy("series", "ts").agg(
-        F.sum("c").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("c")).otherwise(0)).alias("null_values"),
-        F.sum(F.when(out_of_band("value", low, high), F.col("c")).otherwise(0)).alias("out_of_band"),
-    )
+
+    def keys_of(part: DataFrame) -> DataFrame:
+        rows = part.groupBy(*full).agg(F.count(F.lit(1)).alias("c"))
+        return rows.groupBy("series", "ts").agg(
+            F.sum("c").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("c")).otherwise(0)).alias("null_values"),
+            F.sum(F.when(out_of_band("value", low, high), F.col("c")).otherwise(0)).alias("out_of_band"),
+        )
+
+    keys = group_in_place(landed, [F.col("series"), F.col("ts")], keys_of, held=3)
     return keys.groupBy("series").agg(
         F.sum("rows").alias("row_count"),
         F.sum("null_values").alias("null_values"),

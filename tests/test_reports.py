@@ -70,9 +70,10 @@ def test_quality_counts_shuffle_rows_once_unless_many_share_a_key(spark, monkeyp
     text = even._jdf.queryExecution().executedPlan().toString()
     assert (text.count("Exchange hashpartitioning"), text.count("REPARTITION_BY_NUM")) == (2, 1)
     assert set(map(tuple, even.collect())) == {(1, 705, 2, 3, 2, 2, 2, 0), no_series}
-    # An unset clock: these are combined before any shuffle, so no task gets them all.
+    # An unset clock: these are combined before their shuffle, so no task gets them all.
     hot = [(1, datetime(1970, 1, 1), 40, T0, i % 200) for i in range(400)]
     crowded = audit.data_quality_counts(spark.createDataFrame([*single, *odd, *hot], ddl))
-    assert "REPARTITION_BY_NUM" not in crowded._jdf.queryExecution().executedPlan().toString()
+    text = crowded._jdf.queryExecution().executedPlan().toString()
+    assert (text.count("Exchange hashpartitioning"), text.count("REPARTITION_BY_NUM")) == (4, 1)
     assert set(map(tuple, crowded.collect())) == {(1, 1105, 2, 3, 202, 401, 2, 400), no_series}
     assert audit.data_quality_counts(spark.createDataFrame([], ddl)).collect() == []
