cleaned_hourly_rollup: group only a crowded time apart

Symptom: when very many readings share one time, as an unset clock makes them, all readings went back to being shuffled twice.
Evidence: with a fifth of 7.0 million readings at one time of one server, it wrote and read 146 MB of shuffle data and used 52 CPU seconds; one task held up to 186 MB.
Fix: only the readings dealt to the same task as the crowded time are combined before their shuffle. All others are still shuffled once.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 553 -> 516 s, shuffle 1.70 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.77 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 738 -> 403 MB; at 6 GB of input CPU 2274 -> 2042 s, shuffle 11.93 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 6.55 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 534 -> 534 s, shuffle 1.70 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.77 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 738 -> 403 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rollwise.functions.measures import flag_exceeds
 from rollwise.operators.joins import join_derived, materialize
 from rollwise.operators.zscore import zscore_by_series, zscore_global
-from rollwise.session import deal_out
+from rollwise.session import group_in_place
 
 KEY = ["series", "ts"]
 
@@ -131,22 +131,27 @@ def summarize_keys(
     collapse inside each task, before the shuffle.
 
     With ``by_day`` the keys also have their ``day``, and those of a series' day
-    are in one task: grouping by series, day and more needs no further shuffle.
+    lie in one task, so that a job can group them by series, day and more in place.
     """
     samples = df.select("series", "ts", "value").filter(F.col("series").isNotNull())
     tested = zscore_by_series(samples, nulls).select(*KEY, "value", flag_exceeds("z_score", threshold).alias("flag"))
-    key = KEY
-    if by_day:
-        tested = deal_out(tested, F.col("series"), F.to_date("ts"), held=2, counted=samples)
-        tested = tested.withColumn("day", F.to_date("ts"))
-        key = ["series", "day", "ts"]
-    return tested.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("flag").alias("flagged"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-        F.sum("value").alias("total"),
-        F.count("value").alias("n"),
+
+    def keys_of(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if("flag").alias("flagged"),
+            F.min("value").alias("minimum"),
+            F.max("value").alias("maximum"),
+            F.sum("value").alias("total"),
+            F.count("value").alias("n"),
+        )
+
+    if not by_day:
+        return keys_of(tested, *KEY)
+    return group_in_place(
+        tested, [F.col("series"), F.to_date("ts")],
+        lambda rows: keys_of(rows.withColumn("day", F.to_date("ts")), "series", "day", "ts"),
+        held=2, counted=samples,
     )
 
 

@@ -27,27 +27,6 @@ def task_count(df: DataFrame, least: int) -> int:
     return max(least, -(-df.count() // ROWS_PER_TASK))
 
 
-def deal_out(df: DataFrame, *by: Column, held: int = 1, counted: DataFrame | None = None) -> DataFrame:
-    """``df`` with the rows that agree in ``by`` in one task, so that grouping by
-    these and further columns needs no other shuffle.
-
-    This suits rows that nearly all have a key of their own, which combining
-    before a shuffle does not reduce.  If very many rows share a key (an unset
-    clock stamps 1970-01-01), their task would get far more than the others.  Then
-    ``df`` comes back as it is, and each grouping combines rows before it shuffles
-    them.
-
-    Groupings in one task feed each other, so more than one may hold a row at a
-    time.  With ``held`` times as many tasks they need no more memory.  ``counted``
-    has the same rows as ``df`` before a costly step, such as a join.
-    """
-    counted = df if counted is None else counted
-    tasks = held * task_count(counted, df.sparkSession.sparkContext.defaultParallelism)
-    per_task = counted.groupBy(F.pmod(F.hash(*by), F.lit(tasks)).alias("task")).agg(F.count(F.lit(1)).alias("rows"))
-    largest = per_task.agg(F.max("rows")).first()[0] or 0
-    return df.repartition(tasks, *by) if largest * held <= 2 * ROWS_PER_TASK else df
-
-
 def group_in_place(
     df: DataFrame,
     by: list[Column],

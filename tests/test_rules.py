@@ -102,9 +102,9 @@ def test_rollup_of_cleaned_keys_shuffles_readings_once_unless_many_share_a_time(
         (4, T0, None), (4, T0, 3), (4, T0 + timedelta(hours=1), None),    # not scored
         (1, None, 40), (1, None, 500), (None, T0, 40), (5, datetime(1969, 12, 31, 23, 59), 1),
     ]
-    # An unset clock: these are combined before any shuffle, so no task gets them all.
+    # An unset clock: these are combined before their shuffle, so no task gets them all.
     hot = [(2, datetime(1970, 1, 1), 50)] * 700
-    for rows, shuffles in ((single + odd, (1, 1)), (single + odd + hot, (2, 0)), ([], (1, 1))):
+    for rows, shuffles in ((single + odd, (1, 1)), (single + odd + hot, (3, 1)), ([], (1, 1))):
         df = samples(spark, rows)
         got = rollup.rollup_from_keys(outliers.cleaned_keys(df, by_day=True))
         # The statistics of each series are stored before; only what follows is planned here.
